@@ -1,0 +1,162 @@
+"""Per-key stateful stream operators that emit one row per input row.
+
+Spark's streaming aggregation emits one row per key per micro-batch.  A keyed
+running sum instead gives every input row the key's total so far, so it is
+built on ``applyInPandasWithState``: each key's rows of a micro-batch are sorted
+by their order column and accumulated on top of the key's state, which Spark
+keeps in the checkpoint and restores after a restart.  Totals never expire
+unless a timeout is asked for.
+
+One key's rows of one micro-batch are handled by one task, so a hot key costs at
+most one micro-batch share of its rows per task; cap micro-batches with
+``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(batches), ignore_index=True)
+    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def _running_traffic_fn(key, batches, state: GroupState):
+    pdf = _rows(batches, ["seq"])
+    if state.exists:
+        total, first_time, count = state.get
+    else:
+        total, first_time, count = 0.0, int(pdf["time"].iloc[0]), 0
+    running = np.cumsum(np.concatenate([[total], pdf["traffic"].to_numpy(dtype="float64")]))[1:]
+    counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
+    state.update((float(running[-1]), int(first_time), int(counts[-1])))
+    yield pd.DataFrame(
+        {
+            "seq": pdf["seq"].astype("int64"),
+            "time": np.full(len(pdf), first_time, dtype="int64"),
+            "domain": pdf["domain"],
+            "traffic": running,
+            "n": counts,
+        }
+    )
+
+
+def running_traffic_stream(records: DataFrame) -> DataFrame:
+    """``seq, time, domain, traffic, n``: one running record per access record.
+
+    ``traffic`` is the domain's total so far, ``time`` the time of its first record
+    and ``n`` its record count so far (the latest record of a domain has the largest).
+    """
+    return records.select("seq", "time", "domain", "traffic").groupBy("domain").applyInPandasWithState(
+        _running_traffic_fn,
+        "seq long, time long, domain string, traffic double, n long",
+        "total double, first_time long, n long",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def _running_words_fn(key, batches, state: GroupState):
+    pdf = _rows(batches, ["line_id", "pos"])
+    count = state.get[0] if state.exists else 0
+    counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
+    state.update((int(counts[-1]),))
+    yield pd.DataFrame(
+        {"line_id": pdf["line_id"].astype("int64"), "pos": pdf["pos"].astype("int32"), "word": pdf["word"], "count": counts}
+    )
+
+
+def running_word_count_stream(words: DataFrame) -> DataFrame:
+    """``line_id, pos, word, count``: every word occurrence with the word's count so far."""
+    return words.select("line_id", "pos", "word").groupBy("word").applyInPandasWithState(
+        _running_words_fn,
+        "line_id long, pos int, word string, count long",
+        "count long",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def _sequence_fn(key, batches, state: GroupState):
+    pdf = _rows(batches, ["txn_id"])
+    n, total = state.get if state.exists else (0, 0.0)
+    amounts = pdf["amount"].to_numpy(dtype="float64", na_value=np.nan)
+    running = total + np.cumsum(np.nan_to_num(amounts, nan=0.0))
+    counts = n + np.arange(1, len(pdf) + 1, dtype="int64")
+    state.update((int(counts[-1]), float(running[-1])))
+    yield pd.DataFrame(
+        {
+            "account_id": pdf["account_id"].astype("int64"),
+            "n": counts,
+            "txn_id": pdf["txn_id"].astype("int64"),
+            "amount": amounts,
+            "running_amount": running,
+        }
+    )
+
+
+def keyed_sequence_stream(txns: DataFrame) -> DataFrame:
+    """``account_id, n, txn_id, amount, running_amount`` per arriving transaction."""
+    return txns.select("account_id", "txn_id", "amount").groupBy("account_id").applyInPandasWithState(
+        _sequence_fn,
+        "account_id long, n long, txn_id long, amount double, running_amount double",
+        "n long, total double",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+
+def _small_then_large_fn(small_below: float, large_above: float, within_micros: int):
+    def run(key, batches, state: GroupState):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _rows(batches, ["_micros", "txn_id"])
+        prev = state.get if state.exists else None
+        alerts = []
+        for txn_id, amount, micros, ts in zip(pdf["txn_id"], pdf["amount"], pdf["_micros"], pdf["ts"]):
+            if prev is not None and prev[1] < small_below and amount > large_above and micros - prev[2] < within_micros:
+                alerts.append((key[0], prev[0], int(txn_id), prev[1], float(amount), ts))
+            prev = (int(txn_id), float(amount), int(micros))
+        state.update(prev)
+        # The last payment stops mattering one window after its time.
+        expiry = prev[2] // 1000 + within_micros // 1000
+        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
+        if alerts:
+            yield pd.DataFrame(
+                alerts,
+                columns=["account_id", "small_txn_id", "large_txn_id", "small_amount", "large_amount", "large_ts"],
+            )
+
+    return run
+
+
+def small_then_large_stream(
+    txns: DataFrame,
+    small_below: float = 1.0,
+    large_above: float = 500.0,
+    within_seconds: int = 60,
+    lateness: str = "1 minute",
+) -> DataFrame:
+    """Small-then-large payment alerts on a stream, per-account state expiring after a window.
+
+    ``txns`` must be de-duplicated and carry a non-null ``ts`` and ``amount``.  The
+    state holds only the account's last payment and is dropped once the watermark
+    (event time minus ``lateness``) passes that payment's time plus the window.
+    """
+    from pyspark.sql import functions as F
+
+    prepared = txns.withColumn("_micros", F.unix_micros("ts")).withWatermark("ts", lateness)
+    return prepared.select("account_id", "txn_id", "amount", "ts", "_micros").groupBy("account_id").applyInPandasWithState(
+        _small_then_large_fn(small_below, large_above, within_seconds * 1_000_000),
+        "account_id long, small_txn_id long, large_txn_id long, small_amount double, large_amount double, large_ts timestamp",
+        "txn_id long, amount double, micros long",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
