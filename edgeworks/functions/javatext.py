@@ -43,7 +43,7 @@ def java_split(c: Column | str, sep: str) -> Column:
     """
     s = _col(c)
     esc = "\\" + sep if sep in r".^$|?*+()[]{}\\" else sep
-    stripped = F.regexp_replace(s, f"({esc})+$", "")
+    stripped = F.rtrim(s, F.lit(sep))
     return (
         F.when(s.isNull(), F.lit(None))
         .when((stripped == "") & (s != ""), F.array().cast("array<string>"))

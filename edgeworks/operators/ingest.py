@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeworks.functions.javatext import java_split, java_trim, parse_java_double, parse_java_long
+from edgeworks.functions.plan import compute_once
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
@@ -27,24 +28,22 @@ RECORD_COLUMNS = ["time", "domain", "traffic"]
 
 def parse_access_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``time``, ``domain``, ``traffic`` and ``reason`` (null when accepted) to each line."""
-    pieces = java_split(java_trim(F.col(value)), ",")
-    parsed = lines.withColumn("_pieces", pieces)
-    n = F.size("_pieces")
-    time = parse_java_long(F.get("_pieces", 0))
-    traffic = parse_java_double(F.get("_pieces", 2))
-    parsed = parsed.withColumns(
+    split = compute_once(lines, {"_pieces": java_split(java_trim(F.col(value)), ",")})
+    parsed = compute_once(
+        split,
         {
-            "time": time,
+            "_n": F.size("_pieces"),
+            "time": parse_java_long(F.get("_pieces", 0)),
             "domain": F.get("_pieces", 1),
-            "traffic": traffic,
-        }
+            "traffic": parse_java_double(F.get("_pieces", 2)),
+        },
     )
     reason = (
-        F.when(F.col(value).isNull() | (n < 3), F.lit(TOO_FEW_FIELDS))
+        F.when(F.col(value).isNull() | (F.col("_n") < 3), F.lit(TOO_FEW_FIELDS))
         .when(F.col("time").isNull(), F.lit(BAD_TIME))
         .when(F.col("traffic").isNull(), F.lit(BAD_TRAFFIC))
     )
-    return parsed.withColumn("reason", reason).drop("_pieces")
+    return parsed.withColumn("reason", reason).drop("_pieces", "_n")
 
 
 def accepted_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeworks.functions.eventtime import event_day, event_hour, event_timestamp
 from edgeworks.functions.javatext import java_double_string, java_lower
+from edgeworks.functions.plan import compute_once
 from edgeworks.operators.ranking import top_k_with_ties
 from edgeworks.operators.running import Running, running_by_key
 
@@ -80,12 +81,12 @@ def top_domains(records: DataFrame, k: int = 10) -> DataFrame:
 
 def with_event_time(records: DataFrame) -> DataFrame:
     """Add ``event_ts`` (UTC instant of ``time``) and drop rows whose time is not a valid one."""
-    return records.withColumn("event_ts", event_timestamp("time")).where(F.col("event_ts").isNotNull())
+    return compute_once(records, {"event_ts": event_timestamp("time")}).where(F.col("event_ts").isNotNull())
 
 
 def daily_rollup(records: DataFrame) -> DataFrame:
     """Traffic per (day, domain), a subtotal per day (domain null) and a grand total."""
-    dated = records.withColumn("day", event_day("time")).where(F.col("day").isNotNull())
+    dated = compute_once(records, {"day": event_day("time")}).where(F.col("day").isNotNull())
     return dated.rollup("day", "domain").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("traffic").alias("traffic")
     )
@@ -93,7 +94,7 @@ def daily_rollup(records: DataFrame) -> DataFrame:
 
 def hourly_traffic(records: DataFrame) -> DataFrame:
     """``window_start, domain, rows, traffic`` per UTC event hour and domain."""
-    hourly = records.withColumn("window_start", event_hour("time")).where(F.col("window_start").isNotNull())
+    hourly = compute_once(records, {"window_start": event_hour("time")}).where(F.col("window_start").isNotNull())
     return hourly.groupBy("window_start", "domain").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("traffic").alias("traffic")
     )
@@ -128,7 +129,7 @@ def distinct_domains_per_day(records: DataFrame, rsd: float = 0.01) -> DataFrame
     ``rsd`` is the relative standard deviation; 0.01 keeps every day within a few
     percent of the exact count while each task keeps a fixed-size sketch.
     """
-    dated = records.withColumn("day", event_day("time")).where(F.col("day").isNotNull())
+    dated = compute_once(records, {"day": event_day("time")}).where(F.col("day").isNotNull())
     return dated.groupBy("day").agg(F.approx_count_distinct("domain", rsd).cast("double").alias("domains"))
 
 
@@ -176,7 +177,7 @@ def late_lines(lines: DataFrame, allowance_minutes: int = 10, bucket_width: int
     Input: ``seq, source_file, time``.  Rows whose time is not a valid date-time are
     left out.  Output: ``seq, source_file, time, lag_minutes``.
     """
-    timed = lines.withColumn("_epoch", F.unix_seconds(event_timestamp("time"))).where(
+    timed = compute_once(lines, {"_epoch": F.unix_seconds(event_timestamp("time"))}).where(
         F.col("_epoch").isNotNull()
     )
     run = running_by_key(
