@@ -30,18 +30,21 @@ def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
 def _running_traffic_fn(key, batches, state: GroupState):
     pdf = _rows(batches, ["seq"])
     if state.exists:
-        total, first_time, count = state.get
+        total, total_nan, first_time, count = state.get
+        total = float("nan") if total_nan else total
     else:
         total, first_time, count = 0.0, int(pdf["time"].iloc[0]), 0
     running = np.cumsum(np.concatenate([[total], pdf["traffic"].to_numpy(dtype="float64")]))[1:]
     counts = count + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((float(running[-1]), int(first_time), int(counts[-1])))
+    last = float(running[-1])
+    state.update((0.0 if last != last else last, last != last, int(first_time), int(counts[-1])))
     yield pd.DataFrame(
         {
             "seq": pdf["seq"].astype("int64"),
             "time": np.full(len(pdf), first_time, dtype="int64"),
             "domain": pdf["domain"],
             "traffic": running,
+            "traffic_nan": np.isnan(running),
             "n": counts,
         }
     )
@@ -52,14 +55,25 @@ def running_traffic_stream(records: DataFrame) -> DataFrame:
 
     ``traffic`` is the domain's total so far, ``time`` the time of its first record
     and ``n`` its record count so far (the latest record of a domain has the largest).
+    Arrow carries a pandas NaN as null, so NaN totals travel as a flag and are
+    restored on the JVM side.
     """
-    return records.select("seq", "time", "domain", "traffic").groupBy("domain").applyInPandasWithState(
+    from pyspark.sql import functions as F
+
+    out = records.select("seq", "time", "domain", "traffic").groupBy("domain").applyInPandasWithState(
         _running_traffic_fn,
-        "seq long, time long, domain string, traffic double, n long",
-        "total double, first_time long, n long",
+        "seq long, time long, domain string, traffic double, traffic_nan boolean, n long",
+        "total double, total_nan boolean, first_time long, n long",
         "append",
         GroupStateTimeout.NoTimeout,
     )
+    return out.select(
+        "seq",
+        "time",
+        "domain",
+        F.when(F.col("traffic_nan"), F.lit(float("nan"))).otherwise(F.col("traffic")).alias("traffic"),
+        "n",
+    )
 
 
 def _running_words_fn(key, batches, state: GroupState):

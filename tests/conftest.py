@@ -1,3 +1,4 @@
+import math
 import os
 import sys
 import tempfile
@@ -39,6 +40,10 @@ def scratch(tmp_path):
     return str(tmp_path)
 
 
+def _cell(v):
+    return "NaN" if isinstance(v, float) and math.isnan(v) else v
+
+
 def bag(df):
-    """Rows of a DataFrame as a sorted list of tuples (a multiset)."""
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    """Rows of a DataFrame as a sorted list of tuples (a multiset); NaN compares equal to NaN."""
+    return sorted((tuple(_cell(v) for v in r) for r in df.collect()), key=repr)
