@@ -16,7 +16,7 @@ ACCESS_PARSE_CTE = r"""
 trimmed AS (
     SELECT seq, source_file, value,
            regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS tv
-    FROM access_lines
+    FROM line_source
 ),
 split AS (
     SELECT *,
@@ -52,8 +52,15 @@ accepted AS (
 """
 
 
-def _access(body: str) -> str:
-    return "WITH " + ACCESS_PARSE_CTE.strip() + "\n" + body
+def _access(body: str, source: str = "SELECT seq, source_file, value FROM access_lines") -> str:
+    return f"WITH line_source AS ({source}),\n" + ACCESS_PARSE_CTE.strip() + "\n" + body
+
+
+# Records of the access topic, one per (topic, partition, offset), decodable as UTF-8;
+# offset stands in for seq and the partition travels as source_file.
+TOPIC_ACCESS_LINES = """SELECT "offset" AS seq, CAST("partition" AS VARCHAR) AS source_file, decode(value) AS value
+FROM (SELECT DISTINCT topic, "partition", "offset", value FROM log_messages WHERE topic = 'edge-access')
+WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL"""
 
 
 ACCEPTED_ACCESS_RECORDS = _access("SELECT seq, time, domain, traffic FROM accepted")
@@ -155,7 +162,7 @@ WORDS_CTE = r"""
 pieces AS (
     SELECT line_id, CAST(generate_subscripts(string_split(value, ','), 1) AS INTEGER) AS pos,
            unnest(string_split(value, ',')) AS piece
-    FROM word_lines
+    FROM word_source
 ),
 words AS (
     SELECT line_id, pos,
@@ -168,8 +175,8 @@ kept AS (SELECT * FROM words WHERE word <> '')
 """
 
 
-def _words(body: str) -> str:
-    return "WITH " + WORDS_CTE.strip() + "\n" + body
+def _words(body: str, source: str = "SELECT line_id, value FROM word_lines") -> str:
+    return f"WITH word_source AS ({source}),\n" + WORDS_CTE.strip() + "\n" + body
 
 
 TOKENIZE_WORDS = _words("SELECT line_id, pos, word FROM kept")
@@ -235,6 +242,71 @@ CO_MAP_LINES_STUDENTS = """SELECT value || '-CoMap' AS value FROM word_lines
 UNION ALL SELECT name AS value FROM students"""
 
 
+STREAM_LATEST_TRAFFIC = _access(
+    "SELECT domain, sum(traffic) AS traffic, count(*) AS rows FROM accepted GROUP BY domain"
+)
+
+ACCESS_LOG_DAILY_TABLE = _access(
+    "SELECT seq, time, domain, traffic, CAST(event_ts AS DATE) AS day FROM accepted"
+)
+
+FAN_OUT_SINKS = _access(
+    "SELECT 'text' AS sink, count(*) AS rows FROM accepted UNION ALL SELECT 'store', count(*) FROM accepted"
+)
+
+_STORE_AFTER_UPSERT = """, totals AS (SELECT domain, sum(traffic) AS total FROM accepted GROUP BY domain)
+SELECT s.domain, CASE WHEN t.domain IS NOT NULL THEN t.total ELSE s.traffic END AS traffic
+FROM traffic_store s LEFT JOIN totals t ON s.domain = t.domain
+UNION ALL
+SELECT t.domain, t.total FROM totals t
+WHERE t.domain NOT IN (SELECT domain FROM traffic_store WHERE domain IS NOT NULL)"""
+
+DOMAIN_TRAFFIC_STORE_UPSERT = _access(_STORE_AFTER_UPSERT)
+
+KAFKA_DOMAIN_TRAFFIC_UPSERT = _access(_STORE_AFTER_UPSERT, TOPIC_ACCESS_LINES)
+
+KAFKA_ACCESS_INGEST = _access(
+    """SELECT CAST(source_file AS INTEGER) AS partition, seq AS "offset", time, domain, traffic FROM accepted""",
+    TOPIC_ACCESS_LINES,
+)
+
+KAFKA_WORD_COUNT = _words(
+    "SELECT word, count(*) AS count FROM kept GROUP BY word",
+    """SELECT 0 AS line_id, decode(value) AS value
+FROM (SELECT DISTINCT topic, "partition", "offset", value FROM log_messages WHERE topic = 'edge-words')
+WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL""",
+)
+
+KAFKA_OFFSET_AUDIT = """WITH r AS (SELECT topic, "partition", "offset", count(*) AS copies, any_value(value) AS value
+           FROM log_messages GROUP BY 1, 2, 3)
+SELECT topic, "partition" AS partition, CAST(sum(copies) AS BIGINT) AS records, count(*) AS offsets,
+       CAST(sum(copies) - count(*) AS BIGINT) AS redelivered, min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE value IS NOT NULL AND try(decode(value)) IS NULL) AS bad_utf8
+FROM r GROUP BY 1, 2"""
+
+HASH_VALUE_CHECK = r"""WITH t AS (SELECT hash_name, field, regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS v
+           FROM traffic_hash),
+p AS (SELECT hash_name, field,
+             CASE WHEN regexp_full_match(v, '[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))')
+                  THEN TRY_CAST(regexp_replace(v, '[fFdD]$', '') AS DOUBLE) END AS traffic
+      FROM t)
+SELECT hash_name, field, traffic, traffic IS NOT NULL AS valid FROM p"""
+
+CO_FLAT_MAP_LINES = """SELECT unnest(CASE WHEN rtrim(value, ' ') = '' AND value <> '' THEN []::VARCHAR[]
+                      ELSE string_split(rtrim(value, ' '), ' ') END) AS value FROM word_lines
+UNION ALL
+SELECT unnest(CASE WHEN rtrim(value, ',') = '' AND value <> '' THEN []::VARCHAR[]
+                   ELSE string_split(rtrim(value, ','), ',') END) AS value FROM access_lines"""
+
+UNION_LOG_SOURCES = """SELECT 'file' AS origin, value FROM access_lines
+UNION ALL
+SELECT 'topic' AS origin, decode(value) AS value FROM log_messages
+WHERE topic = 'edge-access' AND value IS NOT NULL AND try(decode(value)) IS NOT NULL"""
+
+USER_DEFINED_SOURCE_READ = "SELECT seq, source_file, value FROM access_lines"
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state exactly."""
     return {
@@ -277,4 +349,17 @@ def reference_sql() -> dict[str, str]:
         "student_self_union": STUDENT_SELF_UNION,
         "record_text_render": RECORD_TEXT_RENDER,
         "co_map_lines_students": CO_MAP_LINES_STUDENTS,
+        "stream_latest_traffic": STREAM_LATEST_TRAFFIC,
+        "access_log_daily_table": ACCESS_LOG_DAILY_TABLE,
+        "fan_out_sinks": FAN_OUT_SINKS,
+        "domain_traffic_store_upsert": DOMAIN_TRAFFIC_STORE_UPSERT,
+        "kafka_domain_traffic_upsert": KAFKA_DOMAIN_TRAFFIC_UPSERT,
+        "kafka_access_ingest": KAFKA_ACCESS_INGEST,
+        "kafka_word_count": KAFKA_WORD_COUNT,
+        "kafka_offset_audit": KAFKA_OFFSET_AUDIT,
+        "hash_value_check": HASH_VALUE_CHECK,
+        "co_flat_map_lines": CO_FLAT_MAP_LINES,
+        "union_log_sources": UNION_LOG_SOURCES,
+        "user_defined_source_read": USER_DEFINED_SOURCE_READ,
+        "stream_small_then_large_alerts": SMALL_THEN_LARGE_ALERTS,
     }

@@ -160,13 +160,18 @@ def small_then_large_stream(
 ) -> DataFrame:
     """Small-then-large payment alerts on a stream, per-account state expiring after a window.
 
-    ``txns`` must be de-duplicated and carry a non-null ``ts`` and ``amount``.  The
+    ``txns`` must carry a non-null ``ts`` and ``amount``; redelivered copies are
+    dropped (their state expires with the watermark, as the time is part of the key).  The
     state holds only the account's last payment and is dropped once the watermark
     (event time minus ``lateness``) passes that payment's time plus the window.
     """
     from pyspark.sql import functions as F
 
-    prepared = txns.withColumn("_micros", F.unix_micros("ts")).withWatermark("ts", lateness)
+    prepared = (
+        txns.withColumn("_micros", F.unix_micros("ts"))
+        .withWatermark("ts", lateness)
+        .dropDuplicates(["txn_id", "ts"])
+    )
     return prepared.select("account_id", "txn_id", "amount", "ts", "_micros").groupBy("account_id").applyInPandasWithState(
         _small_then_large_fn(small_below, large_above, within_seconds * 1_000_000),
         "account_id long, small_txn_id long, large_txn_id long, small_amount double, large_amount double, large_ts timestamp",
