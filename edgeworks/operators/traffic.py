@@ -177,21 +177,20 @@ def late_lines(lines: DataFrame, allowance_minutes: int = 10, bucket_width: int
     Input: ``seq, source_file, time``.  Rows whose time is not a valid date-time are
     left out.  Output: ``seq, source_file, time, lag_minutes``.
     """
-    timed = compute_once(lines, {"_epoch": F.unix_seconds(event_timestamp("time"))}).where(
-        F.col("_epoch").isNotNull()
-    )
+    epoch = F.unix_seconds(event_timestamp("time"))
+    timed = compute_once(lines.select("seq", "source_file", "time"), {"_valid": epoch.isNotNull()}).where("_valid")
+    timed = timed.drop("_valid")
     run = running_by_key(
         timed,
         keys=["source_file"],
         order=["seq"],
-        measures=[Running("_newest", "max", "_epoch")],
+        measures=[Running("_newest", "max", epoch)],
         bucket_width=bucket_width,
         include_current=False,
     )
-    lag = ((F.col("_newest") - F.col("_epoch")) / 60).cast("bigint")
-    return (
-        run.where(F.col("_newest") - F.col("_epoch") > allowance_minutes * 60)
-        .select("seq", "source_file", "time", lag.alias("lag_minutes"))
+    behind = F.col("_newest") - epoch
+    return run.where(behind > allowance_minutes * 60).select(
+        "seq", "source_file", "time", (behind / 60).cast("bigint").alias("lag_minutes")
     )
 
 

@@ -72,13 +72,14 @@ class AccessLineParser(TaskFunction):
         p2 = pieces.str.get(1)
         p3 = pieces.str.get(2).str.strip(JAVA_TRIM_CHARS)
 
-        time_ok = p1.map(lambda s: isinstance(s, str) and bool(self.long_re.fullmatch(s)))
-        times = pd.Series(pd.NA, index=batch.index, dtype="Int64")
-        for i in np.flatnonzero(time_ok.to_numpy()):
-            t = int(p1.iat[i])
-            if -(2**63) <= t < 2**63:
-                times.iat[i] = t
-        traffic_ok = p3.map(lambda s: isinstance(s, str) and bool(self.double_re.fullmatch(s)))
+        time_ok = p1.str.fullmatch(self.long_re.pattern.strip("^$")).fillna(False).astype(bool)
+        parsed_times = [int(v) if ok else None for v, ok in zip(p1, time_ok)]
+        times = pd.Series(
+            [t if t is not None and -(2**63) <= t < 2**63 else None for t in parsed_times],
+            index=batch.index,
+            dtype="Int64",
+        )
+        traffic_ok = p3.str.fullmatch(self.double_re.pattern.strip("^$")).fillna(False).astype(bool)
         traffic = pd.Series(np.nan, index=batch.index, dtype="float64")
         ok_idx = np.flatnonzero(traffic_ok.to_numpy())
         if len(ok_idx):

@@ -11,9 +11,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
+    """Batch read of table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    With ``balance``, an input that arrives in fewer splits than the cluster has
+    task slots (a small file written as one row group) is dealt round-robin over
+    the slots, so parsing and other per-row work use every core.  Inputs large
+    enough to split by row group are left as they are.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    return balanced(df) if balance else df
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the default parallelism when it has fewer partitions than that."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

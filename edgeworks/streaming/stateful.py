@@ -132,20 +132,35 @@ def _small_then_large_fn(small_below: float, large_above: float, within_micros:
             state.remove()
             return
         pdf = _rows(batches, ["_micros", "txn_id"])
-        prev = state.get if state.exists else None
-        alerts = []
-        for txn_id, amount, micros, ts in zip(pdf["txn_id"], pdf["amount"], pdf["_micros"], pdf["ts"]):
-            if prev is not None and prev[1] < small_below and amount > large_above and micros - prev[2] < within_micros:
-                alerts.append((key[0], prev[0], int(txn_id), prev[1], float(amount), ts))
-            prev = (int(txn_id), float(amount), int(micros))
-        state.update(prev)
+        ids = pdf["txn_id"].to_numpy(dtype="int64")
+        amounts = pdf["amount"].to_numpy(dtype="float64")
+        micros = pdf["_micros"].to_numpy(dtype="int64")
+        if state.exists:
+            p_id, p_amount, p_micros = state.get
+            prev_ids = np.concatenate([[p_id], ids[:-1]])
+            prev_amounts = np.concatenate([[p_amount], amounts[:-1]])
+            prev_micros = np.concatenate([[p_micros], micros[:-1]])
+            has_prev = np.ones(len(pdf), dtype=bool)
+        else:
+            prev_ids = np.concatenate([[0], ids[:-1]])
+            prev_amounts = np.concatenate([[0.0], amounts[:-1]])
+            prev_micros = np.concatenate([[0], micros[:-1]])
+            has_prev = np.arange(len(pdf)) > 0
+        hit = has_prev & (prev_amounts < small_below) & (amounts > large_above) & (micros - prev_micros < within_micros)
+        state.update((int(ids[-1]), float(amounts[-1]), int(micros[-1])))
         # The last payment stops mattering one window after its time.
-        expiry = prev[2] // 1000 + within_micros // 1000
+        expiry = int(micros[-1]) // 1000 + within_micros // 1000
         state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        if alerts:
+        if hit.any():
             yield pd.DataFrame(
-                alerts,
-                columns=["account_id", "small_txn_id", "large_txn_id", "small_amount", "large_amount", "large_ts"],
+                {
+                    "account_id": np.full(int(hit.sum()), key[0], dtype="int64"),
+                    "small_txn_id": prev_ids[hit],
+                    "large_txn_id": ids[hit],
+                    "small_amount": prev_amounts[hit],
+                    "large_amount": amounts[hit],
+                    "large_ts": pdf["ts"].to_numpy()[hit],
+                }
             )
 
     return run
