@@ -292,27 +292,44 @@ _TOPIC_OUTCOMES = _schema(
 
 # ------------------------------------------------------------------ transactions
 
-def transaction_merge_job(txns: DataFrame, table_dir: str, checkpoint: str) -> None:
+def transaction_merge_job(txns: DataFrame, table_dir: str, checkpoint: str, range_width: int = 1 << 20) -> None:
     """Merge arriving transactions into a table keyed by ``txn_id``.
 
     Copies of a transaction are equal in every column, so replacing a known row
     leaves it unchanged: each batch writes only the ids the table does not hold
-    yet (batch-local copies removed), into its own folder.  A replayed batch
-    compares with the folders of earlier batches only and rewrites its own folder
-    with the same rows.
+    yet (batch-local copies removed).  The table is partitioned by ``txn_range``
+    (``txn_id`` div ``range_width``) and then by ``batch``; the anti-join with the
+    existing rows joins on the range too, so dynamic partition pruning reads only
+    the ranges the batch touches.  A replay of batch ``b`` compares with earlier
+    batches only and overwrites its own ``batch=b`` partitions with the same rows.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        unique = transactions.dedup_transactions(batch)
-        existing = _read_or_empty(spark, table_dir, _TXN_TABLE).where(F.col("batch") < batch_id).select("txn_id")
-        fresh = unique.join(existing, on="txn_id", how="left_anti")
-        fresh.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        unique = transactions.dedup_transactions(batch).withColumn(
+            "txn_range", F.floor(F.col("txn_id") / F.lit(range_width))
+        )
+        existing = (
+            _read_or_empty(spark, table_dir, _TXN_TABLE)
+            .where(F.col("batch") < batch_id)
+            .select("txn_range", "txn_id")
+        )
+        fresh = unique.join(existing, on=["txn_range", "txn_id"], how="left_anti").withColumn(
+            "batch", F.lit(batch_id).cast("bigint")
+        )
+        (
+            fresh.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("txn_range", "batch")
+            .parquet(table_dir)
+        )
 
     run_available(txns.writeStream.foreachBatch(write), checkpoint)
 
 
-_TXN_TABLE = StructType(TRANSACTIONS.fields + [_schema(("batch", LongType())).fields[0]])
+_TXN_TABLE = StructType(
+    TRANSACTIONS.fields + _schema(("txn_range", LongType()), ("batch", LongType())).fields
+)
 
 
 # =========================================================== named jobs over a folder
@@ -406,7 +423,7 @@ def transaction_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving transactions merged into a table keyed by transaction id."""
     base = work_dir(spark, "transaction_table_merge")
     transaction_merge_job(stream_table(spark, folder, "transactions"), f"{base}/table", f"{base}/checkpoint")
-    return _read_or_empty(spark, f"{base}/table", _TXN_TABLE).drop("batch")
+    return _read_or_empty(spark, f"{base}/table", _TXN_TABLE).drop("txn_range", "batch")
 
 
 def stream_small_then_large_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,7 +122,7 @@ def test_transaction_merge_and_alerts(spark, data_dir, scratch):
         streams.transaction_merge_job(s, f"{b}/table", f"{b}/ck")
 
     two_phase(spark, data_dir, scratch, "transactions", TRANSACTIONS, "txn_id", run)
-    merged = spark.read.parquet(f"{scratch}/table").drop("batch")
+    merged = spark.read.parquet(f"{scratch}/table").drop("txn_range", "batch")
     assert bag(merged) == bag(transactions.dedup_transactions(txns))
 
 
