@@ -21,7 +21,7 @@ from edgeworks.functions.eventtime import event_timestamp
 from edgeworks.functions.javatext import java_double_string
 from edgeworks.operators import ingest, topic, transactions, words
 from edgeworks.operators.udf import PARSED_LINE_SCHEMA, AccessLineParser, map_with_setup as apply_with_setup
-from edgeworks.schemas import TRAFFIC_HASH, TRAFFIC_STORE, TRANSACTIONS, _schema
+from edgeworks.schemas import TRAFFIC_HASH, TRAFFIC_STORE, TRANSACTIONS, schema_of
 from edgeworks.session import work_dir
 from edgeworks.sinks.console import print_rows
 from edgeworks.sinks.store import VersionedTable, upsert_rows, versioned_upsert
@@ -29,7 +29,7 @@ from edgeworks.sources import custom
 from edgeworks.sources.tables import read_table, stream_table
 from edgeworks.sources.topic import stream_topic_export
 from edgeworks.streaming import stateful
-from edgeworks.streaming.batch_state import TRAFFIC_STATE, advance_state, latest_per_domain, running_with_state
+from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state
 from edgeworks.streaming.runner import append_to_files, run_available
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
@@ -53,7 +53,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 # --------------------------------------------------------------------------- ingest
 
-_OUTCOMES = _schema(
+_OUTCOMES = schema_of(
     ("seq", LongType()),
     ("source_file", StringType()),
     ("value", StringType()),
@@ -245,7 +245,7 @@ class TrafficUpsertJob:
         run_available(records.writeStream.foreachBatch(write), checkpoint)
 
     def sink_counts(self) -> DataFrame:
-        counts = _read_or_empty(self.spark, self.counts_dir, _schema(("sink", StringType()), ("rows", LongType())))
+        counts = _read_or_empty(self.spark, self.counts_dir, schema_of(("sink", StringType()), ("rows", LongType())))
         return counts.groupBy("sink").agg(F.sum("rows").alias("rows"))
 
 
@@ -277,7 +277,7 @@ def topic_ingest_job(records: DataFrame, out_dir: str, checkpoint: str) -> None:
     run_available(records.writeStream.foreachBatch(write), checkpoint)
 
 
-_TOPIC_OUTCOMES = _schema(
+_TOPIC_OUTCOMES = schema_of(
     ("topic", StringType()),
     ("partition", IntegerType()),
     ("offset", LongType()),
@@ -328,7 +328,7 @@ def transaction_merge_job(txns: DataFrame, table_dir: str, checkpoint: str, rang
 
 
 _TXN_TABLE = StructType(
-    TRANSACTIONS.fields + _schema(("txn_range", LongType()), ("batch", LongType())).fields
+    TRANSACTIONS.fields + schema_of(("txn_range", LongType()), ("batch", LongType())).fields
 )
 
 
@@ -351,7 +351,7 @@ def stream_running_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Latest traffic total and row count per domain, kept current from the stream."""
     base = work_dir(spark, "stream_latest_traffic")
-    table = VersionedTable(spark, f"{base}/table", _schema(("domain", StringType()), ("traffic", DoubleType()), ("rows", LongType())))
+    table = VersionedTable(spark, f"{base}/table", schema_of(("domain", StringType()), ("traffic", DoubleType()), ("rows", LongType())))
     records = ingest.access_records(stream_table(spark, folder, "access_lines"))
     totals_table_job(domain_totals_stream(records), table, ["domain"], ["traffic", "rows"], f"{base}/checkpoint")
     return table.read()
@@ -360,7 +360,7 @@ def stream_latest_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept current from a stream of text lines."""
     base = work_dir(spark, "stream_word_count_totals")
-    table = VersionedTable(spark, f"{base}/table", _schema(("word", StringType()), ("count", LongType())))
+    table = VersionedTable(spark, f"{base}/table", schema_of(("word", StringType()), ("count", LongType())))
     counts = words.word_counts(words.tokenize(stream_table(spark, folder, "word_lines")))
     totals_table_job(counts, table, ["word"], ["count"], f"{base}/checkpoint")
     return table.read()
@@ -478,7 +478,7 @@ def kafka_domain_traffic_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the word topic, each record counted once."""
     base = work_dir(spark, "kafka_word_count")
-    table = VersionedTable(spark, f"{base}/table", _schema(("word", StringType()), ("count", LongType())))
+    table = VersionedTable(spark, f"{base}/table", schema_of(("word", StringType()), ("count", LongType())))
     records = dedup_topic_stream(stream_topic_export(spark, folder).where(F.col("topic") == WORDS_TOPIC))
     decoded = topic.decode_values(records).where(F.col("problem").isNull())
     counts = words.word_counts(words.tokenize(decoded, value="line", keep=[]))

@@ -16,18 +16,18 @@ from pyspark.sql.types import (
 )
 
 
-def _schema(*fields):
+def schema_of(*fields):
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
 # Raw access-log lines as a file reader hands them over, with their arrival order.
-ACCESS_LINES = _schema(("seq", LongType()), ("source_file", StringType()), ("value", StringType()))
+ACCESS_LINES = schema_of(("seq", LongType()), ("source_file", StringType()), ("value", StringType()))
 
 # A parsed access record: time as yyyyMMddHHmm number, domain, bytes served.
-ACCESS_RECORD = _schema(("time", LongType()), ("domain", StringType()), ("traffic", DoubleType()))
+ACCESS_RECORD = schema_of(("time", LongType()), ("domain", StringType()), ("traffic", DoubleType()))
 
 # The record layout of a message-topic reader (same columns as Spark's Kafka source).
-TOPIC_RECORDS = _schema(
+TOPIC_RECORDS = schema_of(
     ("key", BinaryType()),
     ("value", BinaryType()),
     ("topic", StringType()),
@@ -38,24 +38,24 @@ TOPIC_RECORDS = _schema(
 )
 
 # Text lines for word counting, with their arrival order.
-WORD_LINES = _schema(("line_id", LongType()), ("source_file", StringType()), ("value", StringType()))
+WORD_LINES = schema_of(("line_id", LongType()), ("source_file", StringType()), ("value", StringType()))
 
 # Card transactions in arrival order.
-TRANSACTIONS = _schema(
+TRANSACTIONS = schema_of(
     ("txn_id", LongType()), ("account_id", LongType()), ("ts", TimestampType()), ("amount", DoubleType())
 )
 
 # The student table of the relational source.
-STUDENTS = _schema(("id", LongType()), ("name", StringType()), ("age", IntegerType()))
+STUDENTS = schema_of(("id", LongType()), ("name", StringType()), ("age", IntegerType()))
 
 # The per-domain traffic table that jobs upsert into.
-TRAFFIC_STORE = _schema(("domain", StringType()), ("traffic", DoubleType()))
+TRAFFIC_STORE = schema_of(("domain", StringType()), ("traffic", DoubleType()))
 
 # Content of the key-value store's hashes: one row per (hash, field).
-TRAFFIC_HASH = _schema(("hash_name", StringType()), ("field", StringType()), ("value", StringType()))
+TRAFFIC_HASH = schema_of(("hash_name", StringType()), ("field", StringType()), ("value", StringType()))
 
 # Fixed routing of domains to output routes.
-ROUTE_RULES = _schema(("domain", StringType()), ("route", IntegerType()))
+ROUTE_RULES = schema_of(("domain", StringType()), ("route", IntegerType()))
 
 TABLES = {
     "access_lines": ACCESS_LINES,

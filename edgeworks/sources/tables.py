@@ -53,3 +53,14 @@ def stream_table(
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def snapshot_stream(df: DataFrame, path: str) -> DataFrame:
+    """A bounded table as a stream: written once to ``path`` and streamed from there.
+
+    Spark cannot union a stream with a table.  Snapshotting the table as files lets
+    it join a union of streams; the file source emits each file exactly once, also
+    across restarts of the query.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.readStream.schema(df.schema).parquet(path)

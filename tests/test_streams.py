@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from edgeworks.operators import ingest, traffic, transactions, words
 from edgeworks.plans import streams
-from edgeworks.schemas import ACCESS_LINES, TOPIC_RECORDS, TRAFFIC_STORE, TRANSACTIONS, WORD_LINES, _schema
+from edgeworks.schemas import ACCESS_LINES, TOPIC_RECORDS, TRAFFIC_STORE, TRANSACTIONS, WORD_LINES, schema_of
 from edgeworks.sinks.store import VersionedTable, upsert_rows
 from edgeworks.streaming import stateful
 from conftest import bag
@@ -80,7 +80,7 @@ def test_running_word_count_stream_equals_batch(spark, data_dir, scratch):
 
 
 def test_latest_traffic_table_equals_totals(spark, data_dir, scratch, access):
-    schema = _schema(("domain", StringType()), ("traffic", DoubleType()), ("rows", LongType()))
+    schema = schema_of(("domain", StringType()), ("traffic", DoubleType()), ("rows", LongType()))
     table = VersionedTable(spark, f"{scratch}/table", schema)
 
     def run(s, b):
