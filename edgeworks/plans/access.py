@@ -201,3 +201,42 @@ def access_log_daily_table(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted records loaded into a day-partitioned table, read back."""
     base = work_dir(spark, "access_log_daily_table")
     return load_daily_table(spark, _lines(spark, folder), f"{base}/table", f"{base}/quarantine")
+
+
+def redelivered_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Log files delivered a second time under a ``.1`` suffix, and how much they repeat.
+
+    One row per original file name that has a re-delivery: ``original_rows`` and
+    ``redelivered_rows`` count the lines of each copy, and ``repeated_rows`` the
+    lines of the re-delivery whose exact text also occurs in the original.  Traffic
+    totals that read both copies count these lines twice.
+    """
+    lines = _lines(spark, folder)
+    base = F.regexp_replace("source_file", r"\.1$", "")
+    tagged = lines.select(base.alias("file"), F.col("source_file").endswith(".1").alias("again"), "value")
+    originals = tagged.where(~F.col("again")).select("file", "value")
+    again = tagged.where(F.col("again")).select("file", "value")
+    repeated = again.join(originals.distinct(), on=["file", "value"], how="left_semi")
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("file").agg(F.count(F.lit(1)).alias(name))
+
+    return (
+        counts(again, "redelivered_rows")
+        .join(counts(originals, "original_rows"), on="file", how="left")
+        .join(counts(repeated, "repeated_rows"), on="file", how="left")
+        .select(
+            F.col("file").alias("source_file"),
+            F.coalesce("original_rows", F.lit(0)).alias("original_rows"),
+            "redelivered_rows",
+            F.coalesce("repeated_rows", F.lit(0)).alias("repeated_rows"),
+        )
+    )
+
+
+def clean_domain_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-domain totals that count every distinct raw line once (its first arrival).
+
+    Re-sent lines are exact copies under a new ``seq``; keeping the first arrival of
+    each distinct line before parsing keeps them from inflating the totals.
+    """
+    return traffic.domain_totals(ingest.access_records(dedup_access_lines(spark, folder)))

@@ -307,6 +307,22 @@ WHERE topic = 'edge-access' AND value IS NOT NULL AND try(decode(value)) IS NOT
 USER_DEFINED_SOURCE_READ = "SELECT seq, source_file, value FROM access_lines"
 
 
+REDELIVERED_LOG_FILES = r"""WITH t AS (SELECT regexp_replace(source_file, '\.1$', '') AS file, source_file LIKE '%.1' AS again, value
+           FROM access_lines),
+o AS (SELECT file, value FROM t WHERE NOT again),
+a AS (SELECT file, value FROM t WHERE again)
+SELECT a.file AS source_file,
+       coalesce((SELECT count(*) FROM o WHERE o.file = a.file), 0) AS original_rows,
+       count(*) AS redelivered_rows,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM o WHERE o.file = a.file AND o.value = a.value)) AS repeated_rows
+FROM a GROUP BY a.file"""
+
+CLEAN_DOMAIN_TRAFFIC_TOTALS = _access(
+    "SELECT domain, count(*) AS rows, sum(traffic) AS traffic FROM accepted GROUP BY domain",
+    "SELECT min(seq) AS seq, arg_min(source_file, seq) AS source_file, value FROM access_lines GROUP BY value",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state exactly."""
     return {
@@ -362,4 +378,6 @@ def reference_sql() -> dict[str, str]:
         "union_log_sources": UNION_LOG_SOURCES,
         "user_defined_source_read": USER_DEFINED_SOURCE_READ,
         "stream_small_then_large_alerts": SMALL_THEN_LARGE_ALERTS,
+        "redelivered_log_files": REDELIVERED_LOG_FILES,
+        "clean_domain_traffic_totals": CLEAN_DOMAIN_TRAFFIC_TOTALS,
     }
