@@ -69,7 +69,9 @@ def traffic_share(records: DataFrame) -> DataFrame:
     """``domain, traffic, share`` over records with finite traffic."""
     finite = records.where(_finite(F.col("traffic")))
     totals = finite.groupBy("domain").agg(F.sum("traffic").alias("traffic"))
-    overall = finite.agg(F.sum("traffic").alias("_all"))
+    # The denominator is summed from the per-domain totals, so its subquery reuses
+    # the totals' exchange instead of reading and parsing the input again.
+    overall = totals.agg(F.sum("traffic").alias("_all"))
     return totals.select("domain", "traffic", (F.col("traffic") / overall.scalar()).alias("share"))
 
 

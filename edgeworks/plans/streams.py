@@ -26,7 +26,7 @@ from edgeworks.session import work_dir
 from edgeworks.sinks.console import print_rows
 from edgeworks.sinks.store import VersionedTable, upsert_rows, versioned_upsert
 from edgeworks.sources import custom
-from edgeworks.sources.tables import read_table, stream_table
+from edgeworks.sources.tables import balanced, read_table, stream_table
 from edgeworks.sources.topic import stream_topic_export
 from edgeworks.streaming import stateful
 from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state
@@ -85,7 +85,7 @@ def ingest_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Stream access-log lines into a typed table plus a quarantine of rejected lines."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_outcomes(ingest.parse_access_lines(batch), out_dir, batch_id)
+        write_outcomes(ingest.parse_access_lines(balanced(batch)), out_dir, batch_id)
 
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
 
@@ -222,7 +222,7 @@ class TrafficUpsertJob:
         """Run over a stream of raw access lines (``seq, source_file, value``)."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            parsed = ingest.parse_access_lines(batch)
+            parsed = ingest.parse_access_lines(balanced(batch))
             self.process(parsed, batch_id, ingest.rejected_lines(parsed))
 
         run_available(lines.writeStream.foreachBatch(write), checkpoint)
@@ -231,7 +231,7 @@ class TrafficUpsertJob:
         """Run over de-duplicated topic records; undecodable and rejected records are quarantined."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            decoded = topic.decode_values(batch)
+            decoded = topic.decode_values(balanced(batch))
             parsed = ingest.parse_access_lines(
                 decoded.withColumn("seq", F.col("offset")).withColumn("source_file", F.concat_ws(":", "topic", "partition")),
                 value="line",
@@ -266,7 +266,7 @@ def topic_ingest_job(records: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Decode and parse access lines from topic records; bad records are quarantined."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = topic.decode_values(batch)
+        decoded = topic.decode_values(balanced(batch))
         parsed = ingest.parse_access_lines(decoded, value="line")
         parsed = parsed.withColumn("reason", F.coalesce(F.col("problem"), F.col("reason")))
         parsed.select(

@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from edgeworks.operators import basic, ingest, traffic
-from edgeworks.sinks.console import _print_partition, print_rows
+from edgeworks.sinks.console import _write_lines, print_rows, render
 from edgeworks.sources import custom, generated
 from edgeworks.sources.lines import line_stream, read_text_lines
 from edgeworks.streaming.runner import run_available
@@ -41,11 +41,12 @@ def test_line_stream_from_files(spark, scratch):
 
 
 def test_console_prints_every_row(spark, capsys):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string").coalesce(1)
-    # Executors print to their own standard output; the per-partition printer is checked here.
-    _print_partition(iter(df.collect()))
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string").coalesce(1)
+    lines = df.select(render(df)).collect()
+    # Executors print to their own standard output; the per-partition writer is checked here.
+    _write_lines(iter(lines))
     out = capsys.readouterr().out
-    assert "Row(id=1, name='a')" in out and "Row(id=2, name='b')" in out
+    assert out.splitlines() == ["id=1, name=a", "id=2, name=null"]
     print_rows(df)
 
 
