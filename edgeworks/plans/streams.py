@@ -147,21 +147,24 @@ class TrafficUpsertJob:
         self,
         spark: SparkSession,
         base: str,
-        store_kind: str = "table",
+        store_kind: str | None = "table",
         print_records: bool = True,
         text_sink: bool = False,
+        running_sink: bool = False,
     ):
         self.spark = spark
         self.base = base
         self.store_kind = store_kind
         self.print_records = print_records
         self.text_sink = text_sink
-        schema = TRAFFIC_STORE if store_kind == "table" else TRAFFIC_HASH
+        self.running_sink = running_sink
+        schema = TRAFFIC_HASH if store_kind == "hash" else TRAFFIC_STORE
         self.store = VersionedTable(spark, f"{base}/store", schema)
         self.state = VersionedTable(spark, f"{base}/state", TRAFFIC_STATE)
         self.quarantine = f"{base}/quarantine"
         self.text_dir = f"{base}/text"
         self.counts_dir = f"{base}/sink_counts"
+        self.running_dir = f"{base}/running"
 
     def seed_store(self, content: DataFrame) -> None:
         self.store.seed(content)
@@ -182,12 +185,16 @@ class TrafficUpsertJob:
             rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
             records = ingest.accepted_records(parsed)
             previous = self.state.read(at_most=batch_id)
-            if self.print_records or self.text_sink:
+            if self.print_records or self.text_sink or self.running_sink:
                 running = running_with_state(records, previous).persist()
                 try:
                     counts = []
                     if self.print_records:
                         print_rows(running)
+                    if self.running_sink:
+                        running.select("seq", "time", "domain", "traffic").write.mode("overwrite").parquet(
+                            f"{self.running_dir}/batch={batch_id}"
+                        )
                     if self.text_sink:
                         from edgeworks.operators.traffic import access_log_text
 
@@ -213,6 +220,8 @@ class TrafficUpsertJob:
         totals = totals.persist()
         try:
             self.state.write(upsert_rows(previous, totals, ["domain"], ["total", "first_time", "n"]), batch_id + 1)
+            if self.store_kind is None:
+                return
             updates, keys, values = self._updates(totals)
             self.store.write(upsert_rows(self.store.read(at_most=batch_id), updates, keys, values), batch_id + 1)
         finally:
@@ -244,6 +253,13 @@ class TrafficUpsertJob:
 
         run_available(records.writeStream.foreachBatch(write), checkpoint)
 
+    def running_records(self) -> DataFrame:
+        """Running records written by the running sink, one per accepted line."""
+        schema = schema_of(
+            ("seq", LongType()), ("time", LongType()), ("domain", StringType()), ("traffic", DoubleType()), ("batch", LongType())
+        )
+        return _read_or_empty(self.spark, self.running_dir, schema).drop("batch")
+
     def sink_counts(self) -> DataFrame:
         counts = _read_or_empty(self.spark, self.counts_dir, schema_of(("sink", StringType()), ("rows", LongType())))
         return counts.groupBy("sink").agg(F.sum("rows").alias("rows"))
@@ -342,10 +358,16 @@ def stream_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_running_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """One running per-domain traffic record per accepted line of the stream."""
+    """One running per-domain traffic record per accepted line of the stream.
+
+    Each micro-batch's running values come from the skew-safe window on top of the
+    per-domain state, which is kept as a versioned table in the checkpoint folder;
+    :func:`running_traffic_job` is the same job on Spark's state store.
+    """
     base = work_dir(spark, "stream_running_traffic")
-    running_traffic_job(stream_table(spark, folder, "access_lines"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    job = TrafficUpsertJob(spark, base, store_kind=None, print_records=False, running_sink=True)
+    job.run_lines(stream_table(spark, folder, "access_lines"), f"{base}/checkpoint")
+    return job.running_records()
 
 
 def stream_latest_traffic(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,13 @@ def test_running_traffic_stream_equals_batch(spark, data_dir, scratch, access):
     assert rounded(got) == rounded(traffic.running_traffic(ingest.access_records(access)).collect())
 
 
+def test_running_traffic_table_state_equals_batch(spark, data_dir, scratch, access):
+    job = streams.TrafficUpsertJob(spark, f"{scratch}/job", store_kind=None, print_records=False, running_sink=True)
+    two_phase(spark, data_dir, scratch, "access_lines", ACCESS_LINES, "seq", lambda s, b: job.run_lines(s, f"{b}/ck"))
+    expected = traffic.running_traffic(ingest.access_records(access))
+    assert rounded(job.running_records().collect()) == rounded(expected.collect())
+
+
 def test_running_word_count_stream_equals_batch(spark, data_dir, scratch):
     lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "word_lines.parquet"))
     two_phase(spark, data_dir, scratch, "word_lines", WORD_LINES, "line_id",
