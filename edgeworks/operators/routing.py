@@ -51,7 +51,7 @@ def place_by_route(routed: DataFrame, routes: int = ROUTES, spread: int = 1) ->
     return routed.repartitionById(routes * spread, F.col("route") * spread + slot)
 
 
-def write_by_route(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_route(routed: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write records split into one folder per route (``route=0``, ``route=1``, ...).
 
     ``partitionBy`` splits the files inside each writing task, so no shuffle is needed.

@@ -23,13 +23,14 @@ def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[Dat
 
     Accepted records land in ``out_dir/outcome=accepted`` and rejected lines with
     their reason in the quarantine ``out_dir/outcome=rejected``; the two are read
-    back with partition pruning.  Re-running into a fresh folder never mixes runs.
+    back with partition pruning.  ``out_dir`` must not exist yet, so a run never
+    replaces or mixes with earlier output.
     """
     parsed = ingest.parse_access_lines(lines)
     parsed.select(
         "seq", "source_file", "value", "time", "domain", "traffic", "reason",
         ingest.outcome(F.col("reason")).alias("outcome"),
-    ).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    ).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
     written = spark.read.parquet(out_dir)
     accepted = written.where(F.col("outcome") == "accepted").select("seq", "time", "domain", "traffic")
     rejected = written.where(F.col("outcome") == "rejected").select("seq", "source_file", "value", "reason")
@@ -140,7 +141,7 @@ def labelled_text_output(spark: SparkSession, folder: str, label: str = "access"
     """Records as ``label> AccessLog{...}`` text lines, written as text files to a folder."""
     text = traffic.access_log_text(_records(spark, folder), label)
     out = work_dir(spark, "labelled_text_output")
-    text.select("line").write.mode("overwrite").text(out)
+    text.select("line").write.mode("errorifexists").text(out)
     return text
 
 
@@ -181,7 +182,8 @@ def load_daily_table(spark: SparkSession, lines: DataFrame, table_dir: str, quar
     Rejected lines go to the quarantine folder.  The table is written with dynamic
     partition overwrite, so loading the same input again replaces the days it
     touches instead of appending a second copy.  Records whose time is not a valid
-    date-time land in the null-day partition.
+    date-time land in the null-day partition.  The job owns both folders: a re-load
+    replaces the quarantine and the days it loads, and nothing else.
     """
     from edgeworks.functions.eventtime import event_day
 

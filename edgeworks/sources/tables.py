@@ -60,7 +60,7 @@ def snapshot_stream(df: DataFrame, path: str) -> DataFrame:
 
     Spark cannot union a stream with a table.  Snapshotting the table as files lets
     it join a union of streams; the file source emits each file exactly once, also
-    across restarts of the query.
+    across restarts of the query.  ``path`` must not exist yet.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.readStream.schema(df.schema).parquet(path)
