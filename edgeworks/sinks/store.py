@@ -24,12 +24,19 @@ from pyspark.sql.types import StructType
 
 
 class VersionedTable:
-    """A table in shared storage whose content is replaced as a whole, version by version."""
+    """A table in shared storage whose content is replaced as a whole, version by version.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    ``keep`` versions written by this object stay on storage; older ones it wrote
+    itself are removed after each write, so storage does not grow with the number
+    of micro-batches.  Versions written by earlier runs are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keep: int = 3):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -53,8 +60,19 @@ class VersionedTable:
     def _dir(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
 
+    def _committed(self, version: int) -> bool:
+        root, fs = self._fs()
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._dir(version)}/_SUCCESS")
+        return fs.exists(marker)
+
     def read(self, at_most: int | None = None) -> DataFrame:
-        """Content of the newest committed version (at most ``at_most``); empty if none."""
+        """Content of the newest committed version (at most ``at_most``); empty if none.
+
+        A stream's batch ``b`` normally finds version ``b`` committed by the batch
+        before it, which costs one existence check; otherwise the versions are listed.
+        """
+        if at_most is not None and self._committed(at_most):
+            return self.spark.read.schema(self.schema).parquet(self._dir(at_most))
         chosen = [v for v in self.versions() if at_most is None or v <= at_most]
         if not chosen:
             return self.spark.createDataFrame([], self.schema)
@@ -65,6 +83,21 @@ class VersionedTable:
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "overwrite"
         ).parquet(self._dir(version))
+        if version not in self._written:
+            self._written.append(version)
+        self._drop_old()
+
+    def _drop_old(self) -> None:
+        """Remove versions this object wrote that are more than ``keep`` versions old."""
+        if len(self._written) <= self.keep:
+            return
+        newest = max(self._written)
+        root, fs = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        for v in sorted(self._written):
+            if v <= newest - self.keep:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(self._dir(v)), True)
+                self._written.remove(v)
 
     def seed(self, df: DataFrame) -> None:
         """Write the initial content as version 0 unless the table already has content."""

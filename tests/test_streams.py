@@ -97,7 +97,7 @@ def test_latest_traffic_table_equals_totals(spark, data_dir, scratch, access):
     two_phase(spark, data_dir, scratch, "access_lines", ACCESS_LINES, "seq", run)
     expected = traffic.domain_totals(ingest.access_records(access)).select("domain", "traffic", "rows")
     assert rounded(table.read().collect()) == rounded(expected.collect())
-    assert len(table.versions()) >= 4
+    assert max(table.versions()) == 4  # one version per micro-batch, four batches
 
 
 def test_store_upsert_stream_and_replay(spark, data_dir, scratch, access):
@@ -160,3 +160,25 @@ def test_topic_ingest_stream(spark, data_dir, scratch):
 
 def test_store_schema_constant():
     assert [f.name for f in TRAFFIC_STORE.fields] == ["domain", "traffic"]
+
+
+def test_versioned_table_keeps_recent_versions_only(spark, scratch):
+    schema = schema_of(("k", StringType()), ("v", LongType()))
+    table = VersionedTable(spark, f"{scratch}/t", schema, keep=2)
+    for version in range(5):
+        table.write(spark.createDataFrame([("a", version)], schema), version)
+    assert table.versions() == [3, 4]
+    assert table.read(at_most=3).collect()[0]["v"] == 3
+    assert table.read().collect()[0]["v"] == 4
+    # A replay of a version rewrites it without touching the others.
+    table.write(spark.createDataFrame([("a", 4)], schema), 4)
+    assert table.versions() == [3, 4]
+
+
+def test_upsert_rows_replaces_duplicates_and_keeps_null_keys(spark):
+    store = spark.createDataFrame([("a", 1.0), ("z", 9.0), ("a", 2.0), (None, 5.0)], "domain string, traffic double")
+    updates = spark.createDataFrame([("a", 6.0), ("b", 17.0)], "domain string, traffic double")
+    once = upsert_rows(store, updates, ["domain"], ["traffic"])
+    twice = upsert_rows(once, updates, ["domain"], ["traffic"])
+    expected = sorted([("a", 6.0), ("a", 6.0), ("z", 9.0), (None, 5.0), ("b", 17.0)], key=repr)
+    assert bag(once) == expected and bag(twice) == expected
