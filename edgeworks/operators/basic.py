@@ -32,3 +32,9 @@ def domain_traffic(records: DataFrame) -> DataFrame:
 def unnest_records(keyed: DataFrame) -> DataFrame:
     """Restore records from ``key, record`` pairs, with the partition that holds each."""
     return keyed.select("record.*", F.spark_partition_id().alias("partition_id"))
+
+
+def exclude_literal(df: DataFrame, literal: str, column: str = "value") -> DataFrame:
+    """Rows whose ``column`` is not exactly ``literal`` (code points; case counts, no
+    trimming).  Null is not equal to the literal, so null rows are kept."""
+    return df.where(~F.col(column).eqNullSafe(F.lit(literal)))

@@ -57,6 +57,11 @@ def running_word_counts(words: DataFrame, bucket_width: int = LINE_BUCKET_WIDTH)
     return out.select("line_id", "pos", "word", F.col("count").cast("bigint").alias("count"))
 
 
+def word_count_text(counts: DataFrame) -> DataFrame:
+    """``(word,count)`` text lines, the tuple layout word counts are printed in."""
+    return counts.select(F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"), F.lit(")")).alias("line"))
+
+
 def _summaries(capacity: int):
     """Per-partition Misra-Gries summary with at most ``capacity`` counters.
 

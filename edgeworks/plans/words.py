@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from edgeworks.operators import words
+from edgeworks.operators import basic, words
 from edgeworks.sources.tables import read_table
 
 
@@ -41,4 +40,4 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
 def exclude_literal_lines(spark: SparkSession, folder: str, literal: str = "pk") -> DataFrame:
     """Lines whose value is not exactly ``literal`` (case counts, nothing trimmed, null kept)."""
     lines = read_table(spark, folder, "word_lines")
-    return lines.where(~F.col("value").eqNullSafe(F.lit(literal))).select("line_id", "value")
+    return basic.exclude_literal(lines, literal).select("line_id", "value")

@@ -26,28 +26,48 @@ class RowGroupPartition(InputPartition):
         self.row_group = row_group
 
 
-def _files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(
-            os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet") and not f.startswith((".", "_"))
+def _filesystem(path: str):
+    """The pyarrow filesystem for ``path`` (local, HDFS, S3, ...) and the path inside it."""
+    from pyarrow import fs
+
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), os.path.abspath(path)
+
+
+def _files(path: str) -> list[tuple[object, str]]:
+    from pyarrow import fs as pafs
+
+    filesystem, root = _filesystem(path)
+    info = filesystem.get_file_info(root)
+    if info.type == pafs.FileType.Directory:
+        found = filesystem.get_file_info(pafs.FileSelector(root, recursive=False))
+        names = sorted(
+            f.path for f in found if f.path.endswith(".parquet") and not os.path.basename(f.path).startswith((".", "_"))
         )
-    return [path]
+        return [(filesystem, n) for n in names]
+    return [(filesystem, root)]
 
 
 def _row_groups(path: str) -> list[RowGroupPartition]:
     import pyarrow.parquet as pq
 
     parts = []
-    for f in _files(path):
-        for i in range(pq.ParquetFile(f).num_row_groups):
-            parts.append(RowGroupPartition(f, i))
+    scheme = path.split("://", 1)[0] + "://" if "://" in path else ""
+    for filesystem, name in _files(path):
+        with filesystem.open_input_file(name) as handle:
+            groups = pq.ParquetFile(handle).num_row_groups
+        location = f"{scheme}{name}" if scheme and "://" not in name else name
+        parts.extend(RowGroupPartition(location, i) for i in range(groups))
     return parts
 
 
 def _read_row_group(part: RowGroupPartition):
     import pyarrow.parquet as pq
 
-    table = pq.ParquetFile(part.path).read_row_group(part.row_group, columns=["seq", "source_file", "value"])
+    filesystem, name = _filesystem(part.path)
+    with filesystem.open_input_file(name) as handle:
+        table = pq.ParquetFile(handle).read_row_group(part.row_group, columns=["seq", "source_file", "value"])
     yield from table.to_batches()
 
 

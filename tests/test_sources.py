@@ -82,3 +82,10 @@ def test_unnest_restores_records(spark):
     )
     keyed = traffic.keyed_records(recs)
     assert bag(basic.unnest_records(keyed).drop("partition_id")) == bag(recs.drop("seq"))
+
+
+def test_exclude_literal_keeps_null_and_variants(spark):
+    df = spark.createDataFrame([("pk",), ("PK",), ("pk1",), (None,), (" pk",)], "value string")
+    assert sorted(map(repr, (r["value"] for r in basic.exclude_literal(df, "pk").collect()))) == sorted(
+        map(repr, ["PK", "pk1", None, " pk"])
+    )

@@ -68,3 +68,8 @@ def test_heavy_hitters_bounds(spark):
 def test_tokenize_stays_in_the_jvm(spark):
     plan = words.word_counts(words.tokenize(lines(spark, ["a,b"])))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_word_count_text(spark):
+    counts = words.word_counts(words.tokenize(lines(spark, ["flink,flink,hello"])))
+    assert sorted(r["line"] for r in words.word_count_text(counts).collect()) == ["(flink,2)", "(hello,1)"]
