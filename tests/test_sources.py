@@ -89,3 +89,10 @@ def test_exclude_literal_keeps_null_and_variants(spark):
     assert sorted(map(repr, (r["value"] for r in basic.exclude_literal(df, "pk").collect()))) == sorted(
         map(repr, ["PK", "pk1", None, " pk"])
     )
+
+
+def test_socket_line_stream_is_declared_without_connecting(spark):
+    # Declaring the reader opens no connection; a listening server is only needed on start.
+    stream = line_stream(spark, "socket", host="localhost", port=9999)
+    assert stream.isStreaming
+    assert [f.name for f in stream.schema.fields] == ["value", "timestamp"]
