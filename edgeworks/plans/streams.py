@@ -31,7 +31,7 @@ from edgeworks.sources.topic import stream_topic_export
 from edgeworks.streaming import stateful
 from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state
 from edgeworks.streaming.runner import append_to_files, run_available
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 ACCESS_TOPIC = "edge-access"
 WORDS_TOPIC = "edge-words"
@@ -348,6 +348,83 @@ _TXN_TABLE = StructType(
 )
 
 
+class SmallThenLargeJob:
+    """Small-then-large payment alerts on a stream, with per-account state in a table.
+
+    Per micro-batch: alerts between consecutive payments inside the batch come from
+    the skew-safe batch operator; each account's first payment of the batch is also
+    paired with the account's last stored payment.  The state keeps one row per
+    account (its last payment) and drops rows more than the window plus
+    ``lateness`` behind the batch's newest payment, so it only holds accounts that
+    were active recently.  Redelivered copies are dropped before, by the stream's
+    own de-duplication state.
+    """
+
+    STATE = schema_of(("account_id", LongType()), ("txn_id", LongType()), ("amount", DoubleType()), ("micros", LongType()))
+
+    def __init__(self, spark: SparkSession, base: str, small_below: float = 1.0, large_above: float = 500.0,
+                 within_seconds: int = 60, lateness_seconds: int = 60):
+        self.spark = spark
+        self.state = VersionedTable(spark, f"{base}/state", self.STATE)
+        self.out_dir = f"{base}/alerts"
+        self.small_below, self.large_above = small_below, large_above
+        self.within = within_seconds * 1_000_000
+        self.lateness = lateness_seconds * 1_000_000
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("txn_id", "account_id", "ts", "amount").persist()
+        try:
+            inside = transactions.small_then_large(rows, self.small_below, self.large_above, self.within // 1_000_000)
+            timed = rows.withColumn("micros", F.unix_micros("ts"))
+            order = F.struct("micros", "txn_id")
+            edges = timed.groupBy("account_id").agg(
+                F.min_by(F.struct("txn_id", "amount", "micros", "ts"), order).alias("first"),
+                F.max_by(F.struct("txn_id", "amount", "micros"), order).alias("last"),
+            )
+            previous = self.state.read(at_most=batch_id)
+            paired = edges.join(previous, on="account_id", how="inner")
+            across = paired.where(
+                (F.col("amount") < self.small_below)
+                & (F.col("first.amount") > self.large_above)
+                & (F.col("first.micros") - F.col("micros") < self.within)
+            ).select(
+                "account_id",
+                F.col("txn_id").alias("small_txn_id"),
+                F.col("first.txn_id").alias("large_txn_id"),
+                F.col("amount").alias("small_amount"),
+                F.col("first.amount").alias("large_amount"),
+                F.col("first.ts").alias("large_ts"),
+            )
+            inside.unionByName(across).write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+            latest = edges.select(
+                "account_id", F.col("last.txn_id").alias("txn_id"), F.col("last.amount").alias("amount"),
+                F.col("last.micros").alias("micros"),
+            )
+            newest = timed.agg(F.max("micros").alias("m")).scalar()
+            kept = upsert_rows(previous, latest, ["account_id"], ["txn_id", "amount", "micros"]).where(
+                F.col("micros") >= newest - F.lit(self.within + self.lateness)
+            )
+            self.state.write(kept, batch_id + 1)
+        finally:
+            rows.unpersist()
+
+    def run(self, txns: DataFrame, checkpoint: str, lateness: str = "1 minute") -> None:
+        prepared = (
+            txns.where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
+            .withWatermark("ts", lateness)
+            .dropDuplicates(["txn_id", "ts"])
+        )
+        run_available(prepared.writeStream.foreachBatch(self.process), checkpoint)
+
+    def alerts(self) -> DataFrame:
+        schema = schema_of(
+            ("account_id", LongType()), ("small_txn_id", LongType()), ("large_txn_id", LongType()),
+            ("small_amount", DoubleType()), ("large_amount", DoubleType()), ("large_ts", TimestampType()),
+            ("batch", LongType()),
+        )
+        return _read_or_empty(self.spark, self.out_dir, schema).drop("batch")
+
+
 # =========================================================== named jobs over a folder
 
 def stream_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,12 +526,15 @@ def transaction_table_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_small_then_large_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Small-then-large payment alerts from a transaction stream with expiring per-account state."""
+    """Small-then-large payment alerts from a transaction stream with expiring per-account state.
+
+    :func:`edgeworks.streaming.stateful.small_then_large_stream` is the same alert on
+    Spark's state store with event-time timeouts.
+    """
     base = work_dir(spark, "stream_small_then_large_alerts")
-    txns = stream_table(spark, folder, "transactions").where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
-    alerts = stateful.small_then_large_stream(txns)
-    append_to_files(alerts, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    job = SmallThenLargeJob(spark, base)
+    job.run(stream_table(spark, folder, "transactions"), f"{base}/checkpoint")
+    return job.alerts()
 
 
 def stream_traffic_hourly_watermark(spark: SparkSession, folder: str, lateness: str = "2 hours") -> DataFrame:

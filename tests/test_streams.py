@@ -182,3 +182,26 @@ def test_upsert_rows_replaces_duplicates_and_keeps_null_keys(spark):
     twice = upsert_rows(once, updates, ["domain"], ["traffic"])
     expected = sorted([("a", 6.0), ("a", 6.0), ("z", 9.0), (None, 5.0), ("b", 17.0)], key=repr)
     assert bag(once) == expected and bag(twice) == expected
+
+
+def test_small_then_large_stream_jobs_equal_batch(spark, data_dir, scratch):
+    txns = spark.read.parquet(os.path.join(data_dir, "sf0.01", "transactions.parquet"))
+    expected = rounded(transactions.small_then_large(txns).collect())
+    src = os.path.join(data_dir, "sf0.01", "transactions.parquet")
+    landing = os.path.join(scratch, "landing")
+    order = [("ts", "ascending"), ("txn_id", "ascending")]
+    job = streams.SmallThenLargeJob(spark, f"{scratch}/job", lateness_seconds=10**6)
+
+    def run_both():
+        job.run(stream_of(spark, landing, TRANSACTIONS), f"{scratch}/ck", lateness="1000 days")
+        alerts = stateful.small_then_large_stream(
+            stream_of(spark, landing, TRANSACTIONS).where("ts is not null and amount is not null"), lateness="1000 days"
+        )
+        streams.append_to_files(alerts, f"{scratch}/pandas", f"{scratch}/ck2")
+
+    stage(src, landing, 4, 0, 2, order)
+    run_both()
+    stage(src, landing, 4, 2, 4, order)
+    run_both()
+    assert rounded(job.alerts().collect()) == expected
+    assert rounded(spark.read.parquet(f"{scratch}/pandas").collect()) == expected
