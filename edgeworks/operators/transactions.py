@@ -85,6 +85,7 @@ def small_then_large(
     large_above: float = 500.0,
     within_seconds: int = 60,
     bucket_seconds: int = TS_BUCKET_SECONDS,
+    dedup: bool = True,
 ) -> DataFrame:
     """Alert when a payment under ``small_below`` is directly followed on the same
     account, less than ``within_seconds`` later, by one over ``large_above``.

@@ -85,6 +85,8 @@ def ingest_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Stream access-log lines into a typed table plus a quarantine of rejected lines."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         write_outcomes(ingest.parse_access_lines(balanced(batch)), out_dir, batch_id)
 
     run_available(lines.writeStream.foreachBatch(write), checkpoint)
@@ -231,6 +233,8 @@ class TrafficUpsertJob:
         """Run over a stream of raw access lines (``seq, source_file, value``)."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            if batch.isEmpty():
+                return
             parsed = ingest.parse_access_lines(balanced(batch))
             self.process(parsed, batch_id, ingest.rejected_lines(parsed))
 
@@ -240,6 +244,8 @@ class TrafficUpsertJob:
         """Run over de-duplicated topic records; undecodable and rejected records are quarantined."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
+            if batch.isEmpty():
+                return
             decoded = topic.decode_values(balanced(batch))
             parsed = ingest.parse_access_lines(
                 decoded.withColumn("seq", F.col("offset")).withColumn("source_file", F.concat_ws(":", "topic", "partition")),
@@ -282,6 +288,8 @@ def topic_ingest_job(records: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Decode and parse access lines from topic records; bad records are quarantined."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         decoded = topic.decode_values(balanced(batch))
         parsed = ingest.parse_access_lines(decoded, value="line")
         parsed = parsed.withColumn("reason", F.coalesce(F.col("problem"), F.col("reason")))
@@ -321,6 +329,8 @@ def transaction_merge_job(txns: DataFrame, table_dir: str, checkpoint: str, rang
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         unique = transactions.dedup_transactions(batch).withColumn(
             "txn_range", F.floor(F.col("txn_id") / F.lit(range_width))
@@ -372,9 +382,13 @@ class SmallThenLargeJob:
         self.lateness = lateness_seconds * 1_000_000
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         rows = batch.select("txn_id", "account_id", "ts", "amount").persist()
         try:
-            inside = transactions.small_then_large(rows, self.small_below, self.large_above, self.within // 1_000_000)
+            inside = transactions.small_then_large(
+                rows, self.small_below, self.large_above, self.within // 1_000_000, dedup=False
+            )
             timed = rows.withColumn("micros", F.unix_micros("ts"))
             order = F.struct("micros", "txn_id")
             edges = timed.groupBy("account_id").agg(

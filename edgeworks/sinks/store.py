@@ -131,9 +131,14 @@ def upsert_rows(store: DataFrame, updates: DataFrame, keys: list[str], value_col
 def versioned_upsert(
     table: VersionedTable, keys: list[str], value_cols: list[str]
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` callback merging each batch's absolute values into ``table``."""
+    """``foreachBatch`` callback merging each batch's absolute values into ``table``.
+
+    An empty batch writes nothing; the next batch reads the newest earlier version.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         current = table.read(at_most=batch_id)
         table.write(upsert_rows(current, batch, keys, value_cols), batch_id + 1)
 
