@@ -11,15 +11,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, balance: bool = True) -> DataFrame:
+# Tables that grow with the traffic; the others are small reference tables.
+EVENT_TABLES = {"access_lines", "log_messages", "word_lines", "transactions"}
+
+
+def read_table(spark: SparkSession, folder: str, name: str, balance: bool | None = None) -> DataFrame:
     """Batch read of table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    With ``balance``, an input that arrives in fewer splits than the cluster has
-    task slots (a small file written as one row group) is dealt round-robin over
-    the slots, so parsing and other per-row work use every core.  Inputs large
-    enough to split by row group are left as they are.
+    With ``balance`` (the default for event tables), an input that arrives in fewer
+    splits than the cluster has task slots (a small file written as one row group)
+    is dealt round-robin over the slots, so parsing and other per-row work use
+    every core.  Inputs large enough to split by row group are left as they are.
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    if balance is None:
+        balance = name in EVENT_TABLES
     return balanced(df) if balance else df
 
 
