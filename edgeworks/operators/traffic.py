@@ -18,8 +18,10 @@ from edgeworks.functions.plan import compute_once
 from edgeworks.operators.ranking import top_k_with_ties
 from edgeworks.operators.running import Running, running_by_key
 
-# Rows per range of seq that one running-window task handles for one domain.
-SEQ_BUCKET_WIDTH = 1 << 20
+# Rows per range of seq that one running-window task handles for one domain: a domain
+# holding a third of all rows still gives about 5.6M rows per task, while the
+# per-(domain, range) summary stays a small fraction of the input for the long tail.
+SEQ_BUCKET_WIDTH = 1 << 24
 
 
 def _finite(c):

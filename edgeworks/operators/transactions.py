@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgeworks.operators.running import Running, running_by_key
 
 # Width, in txn_id units, of one range of an account's transactions per task.
-TXN_BUCKET_WIDTH = 1 << 22
+TXN_BUCKET_WIDTH = 1 << 24
 # Width, in seconds of event time, of one range of an account's transactions per task;
 # a hot account spreads over its ranges, so a range holds minutes, not days.
 TS_BUCKET_SECONDS = 15 * 60

@@ -19,8 +19,9 @@ from edgeworks.functions.javatext import java_lower, java_trim
 from edgeworks.operators.ranking import top_k_with_ties
 from edgeworks.operators.running import Running, running_by_key
 
-# Lines per range of line_id that one running-count task handles for one word.
-LINE_BUCKET_WIDTH = 1 << 18
+# Lines per range of line_id that one running-count task handles for one word (about
+# ten words a line, so a word holding a third of all words gives ~14M rows per task).
+LINE_BUCKET_WIDTH = 1 << 22
 
 
 def tokenize(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
