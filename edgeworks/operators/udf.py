@@ -47,7 +47,10 @@ def map_with_setup(df: DataFrame, fn: TaskFunction, schema: str) -> DataFrame:
     return df.mapInPandas(run, schema)
 
 
-PARSED_LINE_SCHEMA = "seq long, source_file string, value string, time long, domain string, traffic double, reason string"
+PARSED_LINE_SCHEMA = (
+    "seq long, source_file string, value string, time long, domain string, traffic double, traffic_nan boolean, "
+    "reason string"
+)
 
 
 class AccessLineParser(TaskFunction):
@@ -55,7 +58,9 @@ class AccessLineParser(TaskFunction):
 
     Setup compiles the field patterns once per task.  Each output row keeps the
     raw line and carries ``reason`` (null when accepted), so accepted and
-    rejected lines leave in one pass.
+    rejected lines leave in one pass.  Arrow carries a pandas NaN as null, so a
+    NaN traffic travels as ``traffic_nan`` and :func:`parse_lines_with_setup`
+    restores it.
     """
 
     def open(self, partition_id: int, attempt: int) -> None:
@@ -98,6 +103,16 @@ class AccessLineParser(TaskFunction):
                 "time": times.where(accepted),
                 "domain": p2.where(accepted),
                 "traffic": traffic.where(accepted),
+                "traffic_nan": (accepted & traffic.isna()).to_numpy(),
                 "reason": reason,
             }
         )
+
+
+def parse_lines_with_setup(lines: DataFrame) -> DataFrame:
+    """Access lines parsed by :class:`AccessLineParser` (per-task setup), NaN traffic restored."""
+    from pyspark.sql import functions as F
+
+    parsed = map_with_setup(lines, AccessLineParser(), PARSED_LINE_SCHEMA)
+    traffic = F.when(F.col("traffic_nan"), F.lit(float("nan"))).otherwise(F.col("traffic"))
+    return parsed.withColumn("traffic", traffic).drop("traffic_nan")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from edgeworks.functions.eventtime import event_timestamp
 from edgeworks.functions.javatext import java_double_string
 from edgeworks.operators import ingest, topic, transactions, words
-from edgeworks.operators.udf import PARSED_LINE_SCHEMA, AccessLineParser, map_with_setup as apply_with_setup
+from edgeworks.operators.udf import parse_lines_with_setup
 from edgeworks.schemas import TRAFFIC_HASH, TRAFFIC_STORE, TRANSACTIONS, schema_of
 from edgeworks.session import work_dir
 from edgeworks.sinks.console import print_rows
@@ -608,7 +608,7 @@ def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
     Accepted and rejected lines are written in one pass; the accepted side is returned.
     """
     base = work_dir(spark, "map_with_setup")
-    parsed = apply_with_setup(read_table(spark, folder, "access_lines"), AccessLineParser(), PARSED_LINE_SCHEMA)
+    parsed = parse_lines_with_setup(read_table(spark, folder, "access_lines"))
     write_outcomes(parsed, f"{base}/out", 0)
     return read_outcomes(spark, f"{base}/out")[0]
 

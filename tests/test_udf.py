@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
-from edgeworks.operators.udf import PARSED_LINE_SCHEMA, AccessLineParser, TaskFunction, map_with_setup
+from edgeworks.operators.udf import TaskFunction, map_with_setup, parse_lines_with_setup
 from conftest import bag
 from edgeworks.operators import ingest
 
@@ -55,7 +55,7 @@ def test_teardown_runs_when_the_task_fails(spark, scratch):
 def test_python_parser_equals_column_parser(spark):
     values = ["1,x,2,extra", "1, x , 2", "1,,2", "1,x", "", "1 ,x,2", "1,x,abc", "+7,x,1e3", "1,x,NaN", " 5,y,2.5f\r"]
     df = spark.createDataFrame([(i, "f", v) for i, v in enumerate(values)], "seq long, source_file string, value string")
-    got = map_with_setup(df, AccessLineParser(), PARSED_LINE_SCHEMA)
+    got = parse_lines_with_setup(df)
     expected = ingest.parse_access_lines(df)
     assert bag(ingest.accepted_records(got)) == bag(ingest.accepted_records(expected))
     assert bag(ingest.rejected_lines(got)) == bag(ingest.rejected_lines(expected))
