@@ -31,6 +31,7 @@ def test_sample_parses(spark):
 
 
 def test_edge_cases(spark):
+    # Made-up log lines, malformed on purpose.
     values = ["1,x,2,extra", "1, x , 2", "1,,2", "1,x", "1,x,", "", "1 ,x,2", "1.5,x,2", "1,x,abc", "1,x,inf",
               "  \t1,x,2\r", ",,,", "+7,x,1e3", "1,x,NaN", "1,x, 12 "]
     parsed = {r["seq"]: r for r in ingest.parse_access_lines(lines_df(spark, values)).collect()}

@@ -46,6 +46,7 @@ def test_parse_long_is_strict(spark):
     assert _one(spark, parse_java_long, "202512120010") == 202512120010
     assert _one(spark, parse_java_long, "+5") == 5
     assert _one(spark, parse_java_long, "-0") == 0
+    # Made-up malformed numbers, including one behind a byte-order mark.
     for bad in ["1 ", " 1", "1.5", "+", "", "12a", "﻿1", "99999999999999999999"]:
         assert _one(spark, parse_java_long, bad) is None, bad
 
