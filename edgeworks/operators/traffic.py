@@ -104,6 +104,22 @@ def hourly_traffic(records: DataFrame) -> DataFrame:
     )
 
 
+def peak_hours(records: DataFrame) -> DataFrame:
+    """``domain, window_start, traffic, rows``: each domain's busiest UTC hour by traffic.
+
+    Hours whose total is NaN are left out; among equal totals the earliest hour wins.
+    """
+    hourly = hourly_traffic(records).where(~F.isnan("traffic"))
+    best = F.struct(F.col("traffic"), (-F.unix_micros("window_start")).alias("_earlier"), "window_start", "rows")
+    peak = hourly.groupBy("domain").agg(F.max(best).alias("_p"))
+    return peak.select(
+        "domain",
+        F.col("_p.window_start").alias("window_start"),
+        F.col("_p.traffic").alias("traffic"),
+        F.col("_p.rows").alias("rows"),
+    )
+
+
 def first_last_seen(records: DataFrame) -> DataFrame:
     """``domain, first_seen, last_seen, rows`` by event time."""
     timed = with_event_time(records)

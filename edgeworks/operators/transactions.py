@@ -61,6 +61,21 @@ def minute_spend(txns: DataFrame) -> DataFrame:
     )
 
 
+def daily_spend(txns: DataFrame) -> DataFrame:
+    """Per account and UTC day: transactions, total amount and refunds (copies counted once).
+
+    Rows with a null time are left out; ``amount`` is null when every amount of the day is.
+    The day is counted from the epoch, so it does not depend on the session time zone.
+    """
+    unique = dedup_transactions(txns).where(F.col("ts").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int"))
+    return unique.groupBy("account_id", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.sum("amount").alias("amount"),
+        F.count(F.when(F.col("amount") < 0, F.lit(1))).alias("refunds"),
+    )
+
+
 def keyed_sequence(txns: DataFrame, bucket_width: int = TXN_BUCKET_WIDTH) -> DataFrame:
     """Per account, number every row in ``txn_id`` order and keep a running amount.
 

@@ -84,6 +84,11 @@ def traffic_per_domain_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.hourly_traffic(_records(spark, folder))
 
 
+def domain_peak_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each domain's busiest UTC hour by traffic, with that hour's traffic and rows."""
+    return traffic.peak_hours(_records(spark, folder))
+
+
 def first_last_seen_per_domain(spark: SparkSession, folder: str) -> DataFrame:
     """First and last event time and row count per domain."""
     return traffic.first_last_seen(_records(spark, folder))

@@ -323,6 +323,21 @@ CLEAN_DOMAIN_TRAFFIC_TOTALS = _access(
 )
 
 
+DOMAIN_PEAK_HOUR = _access(
+    """, hourly AS (SELECT domain, date_trunc('hour', event_ts) AS window_start, count(*) AS rows,
+                       sum(traffic) AS traffic
+                FROM accepted WHERE event_ts IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY domain ORDER BY traffic DESC, window_start) AS r
+           FROM hourly WHERE NOT isnan(traffic))
+SELECT domain, window_start, traffic, rows FROM ranked WHERE r = 1"""
+)
+
+ACCOUNT_DAILY_SPEND = """WITH u AS (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions WHERE ts IS NOT NULL)
+SELECT account_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS txns, sum(amount) AS amount,
+       count(*) FILTER (WHERE amount < 0) AS refunds
+FROM u GROUP BY 1, 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state exactly."""
     return {
@@ -380,4 +395,6 @@ def reference_sql() -> dict[str, str]:
         "stream_small_then_large_alerts": SMALL_THEN_LARGE_ALERTS,
         "redelivered_log_files": REDELIVERED_LOG_FILES,
         "clean_domain_traffic_totals": CLEAN_DOMAIN_TRAFFIC_TOTALS,
+        "domain_peak_hour": DOMAIN_PEAK_HOUR,
+        "account_daily_spend": ACCOUNT_DAILY_SPEND,
     }

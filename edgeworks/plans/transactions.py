@@ -27,6 +27,11 @@ def account_minute_spend(spark: SparkSession, folder: str) -> DataFrame:
     return txn.minute_spend(_txns(spark, folder))
 
 
+def account_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions, amount and refunds per account per UTC day."""
+    return txn.daily_spend(_txns(spark, folder))
+
+
 def keyed_transaction_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, every row numbered in transaction-id order with a running amount."""
     return txn.keyed_sequence(_txns(spark, folder))
