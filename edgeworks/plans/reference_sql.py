@@ -397,4 +397,5 @@ def reference_sql() -> dict[str, str]:
         "clean_domain_traffic_totals": CLEAN_DOMAIN_TRAFFIC_TOTALS,
         "domain_peak_hour": DOMAIN_PEAK_HOUR,
         "account_daily_spend": ACCOUNT_DAILY_SPEND,
+        "stream_keyed_transaction_sequence": KEYED_TRANSACTION_SEQUENCE,
     }

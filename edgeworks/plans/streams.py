@@ -532,6 +532,18 @@ def transaction_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/out")
 
 
+def stream_keyed_transaction_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per account, every arriving transaction numbered with a running amount, state per account.
+
+    The account's count and running amount live in Spark's state store and survive
+    restarts; each micro-batch's rows of an account are taken in ``txn_id`` order.
+    """
+    base = work_dir(spark, "stream_keyed_transaction_sequence")
+    sequence = stateful.keyed_sequence_stream(stream_table(spark, folder, "transactions"))
+    append_to_files(sequence, f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
 def transaction_table_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Arriving transactions merged into a table keyed by transaction id."""
     base = work_dir(spark, "transaction_table_merge")
