@@ -53,7 +53,9 @@ def account_summary(txns: DataFrame) -> DataFrame:
 
 def minute_spend(txns: DataFrame) -> DataFrame:
     """Count and sum of transactions per account per aligned one-minute event-time window."""
-    unique = dedup_transactions(txns).where(F.col("ts").isNotNull())
+    # Copies are equal in every column, so filtering before de-duplication is the same
+    # and lets the filter reach the scan.
+    unique = dedup_transactions(txns.where(F.col("ts").isNotNull()))
     return (
         unique.groupBy("account_id", F.window("ts", "1 minute").alias("w"))
         .agg(F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("amount"))
@@ -67,7 +69,7 @@ def daily_spend(txns: DataFrame) -> DataFrame:
     Rows with a null time are left out; ``amount`` is null when every amount of the day is.
     The day is counted from the epoch, so it does not depend on the session time zone.
     """
-    unique = dedup_transactions(txns).where(F.col("ts").isNotNull())
+    unique = dedup_transactions(txns.where(F.col("ts").isNotNull()))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("int"))
     return unique.groupBy("account_id", day.alias("day")).agg(
         F.count(F.lit(1)).alias("txns"),
@@ -111,10 +113,13 @@ def small_then_large(
     a range takes the last row of the account's previous non-empty range, which a
     window over the small per-range summary supplies.  A hot account therefore
     spreads over its time ranges.
+    Pass ``dedup=False`` for input that already holds one row per
+    transaction.
     """
+    # Copies are equal in every column, so the null filter may come first and reach the scan.
+    present = txns.where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
     rows = (
-        dedup_transactions(txns)
-        .where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
+        (dedup_transactions(present) if dedup else present)
         .withColumn("_micros", F.unix_micros("ts"))
         .withColumn("_rng", F.floor(F.col("_micros") / F.lit(bucket_seconds * 1_000_000)))
     )
