@@ -16,8 +16,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 
 def stage(table_path, landing, parts, first, last, order):
-    """Write rows of a table as ``parts`` files in ``order``; copy parts [first, last)."""
-    table = pq.read_table(table_path).sort_by(order)
+    """Write rows of a table as ``parts`` files in ``order`` (stored order when None); copy parts [first, last)."""
+    table = pq.read_table(table_path)
+    table = table.sort_by(order) if order else table
     n = table.num_rows
     os.makedirs(landing, exist_ok=True)
     for k in range(first, last):
@@ -205,3 +206,21 @@ def test_small_then_large_stream_jobs_equal_batch(spark, data_dir, scratch):
     run_both()
     assert rounded(job.alerts().collect()) == expected
     assert rounded(spark.read.parquet(f"{scratch}/pandas").collect()) == expected
+
+
+def test_transaction_dedup_stream_equals_batch(spark, data_dir, scratch):
+    txns = spark.read.parquet(os.path.join(data_dir, "sf0.001", "transactions.parquet"))
+    # Arrival order: redelivered copies come after their first delivery, often in a later batch.
+    order = None
+    src = os.path.join(data_dir, "sf0.001", "transactions.parquet")
+    landing = os.path.join(scratch, "landing")
+
+    def run():
+        stream = transactions.dedup_transactions_stream(stream_of(spark, landing, TRANSACTIONS), "1000 days")
+        streams.append_to_files(stream, f"{scratch}/out", f"{scratch}/ck")
+
+    stage(src, landing, 4, 0, 2, order)
+    run()
+    stage(src, landing, 4, 2, 4, order)
+    run()
+    assert bag(spark.read.parquet(f"{scratch}/out")) == bag(transactions.dedup_transactions(txns))
