@@ -124,8 +124,8 @@ def small_then_large(
     a range takes the last row of the account's previous non-empty range, which a
     window over the small per-range summary supplies.  A hot account therefore
     spreads over its time ranges.
-    Pass ``dedup=False`` for input that already holds one row per
-    transaction.
+
+    Pass ``dedup=False`` for input that already holds one row per transaction.
     """
     # Copies are equal in every column, so the null filter may come first and reach the scan.
     present = txns.where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
