@@ -41,3 +41,21 @@ def test_expression_operators_have_no_python_node(spark):
                 traffic.running_traffic(ingest.access_records(df))):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["k", "hot", None]), st.integers(-50, 50)), min_size=1, max_size=50),
+    st.integers(min_value=1, max_value=7),
+)
+def test_bucketed_running_equals_plain_window_with_null_keys(spark, rows, width):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from edgeworks.operators.running import Running, running_by_key
+
+    df = spark.createDataFrame([(i, k, float(v)) for i, (k, v) in enumerate(rows)], "seq long, key string, v double")
+    got = running_by_key(df, ["key"], ["seq"], [Running("s", "sum", "v"), Running("c", "count")], bucket_width=width)
+    w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    expected = df.select("seq", "key", "v", F.sum("v").over(w).alias("s"), F.count(F.lit(1)).over(w).alias("c"))
+    assert bag(got.select("seq", "key", "v", "s", "c")) == bag(expected)
