@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeworks.llm import bpe, mixing, quality, secret_scan, simhash_dedup
+from edgeworks.llm import bpe, language_id, mixing, quality, repeated_windows, secret_scan, simhash_dedup, toxicity
 from edgeworks.session import checkpoint_root
 from edgeworks.sources.tables import table_path
 
@@ -19,6 +19,33 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _remainder(divisor: int) -> Column:
+    """Splits documents into parts to learn from and to hold out."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out from learning."""
+    checkpoint_root(spark)
+    documents, held_out = _table(spark, folder, "documents"), F.coalesce(_remainder(3) == 1, F.lit(False))
+    model = toxicity.learn(documents.filter(~held_out), _table(spark, folder, "labels").filter(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from learning."""
+    documents, held_out = _table(spark, folder, "documents"), F.coalesce(_remainder(5) == 0, F.lit(False))
+    found = language_id.predict(documents, language_id.learn(documents.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident")
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage, and a digest of the words that stay."""
+    found = repeated_windows.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: how many of each pattern, and where all of them are."""
     found = secret_scan.scan_secrets(_table(spark, folder, "documents"))

@@ -73,10 +73,10 @@ class TextBatch:
         return np.repeat(np.arange(self.size), np.diff(self.first))
 
     def word_hashes(self, seed: int = 0) -> np.ndarray:
-        """A 64-bit hash of every word's bytes, the same in every task; seeds give independent hashes."""
+        """A 64-bit hash of every word's bytes, the same in every task; seeds 0 and 1 give independent hashes."""
         eight = np.ndarray((len(self.data) + 1,), dtype="<u8", buffer=self.padded, strides=(1,))
         left = self.ends - self.starts
-        out = _mix(left.astype(np.uint64) + np.uint64(seed * 2 + 1) * _ODD[2])
+        out = _mix(left.astype(np.uint64) + _ODD[2 + seed])
         at, active = self.starts, np.arange(len(left))
         while len(active):
             short = np.minimum(left, 8).astype(np.uint64)
