@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeworks.llm import bpe, language_id, mixing, quality, repeated_windows, secret_scan, simhash_dedup, toxicity
+from edgeworks.llm import (
+    bpe,
+    fingerprints,
+    language_id,
+    mixing,
+    quality,
+    repeated_windows,
+    secret_scan,
+    simhash_dedup,
+    toxicity,
+)
 from edgeworks.session import checkpoint_root
 from edgeworks.sources.tables import table_path
 
@@ -40,6 +50,28 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident")
 
 
+def edit_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form, with their likeness.
+
+    For every twentieth id, ``n_similar`` counts the documents with a similar fingerprint.
+    """
+    checkpoint_root(spark)
+    found = fingerprints.compare_with_edit(_table(spark, folder, "documents")).checkpoint()
+    asks = F.coalesce(F.col("doc_id") % 20 == 0, F.lit(False))
+    similar = fingerprints.count_similar(found, asks)
+    digits = lambda c: F.lpad(F.lower(F.hex(c)), 16, "0").alias(c)
+    return found.join(similar, "fingerprint", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        digits("fingerprint"),
+        digits("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+        F.when(asks, F.col("n_similar")).alias("n_similar"),
+    )
+
+
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat an earlier passage, and a digest of the words that stay."""
     found = repeated_windows.remove_repeats(_table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 #: Text bytes handled at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 IS_SEPARATOR = np.zeros(256, dtype=bool)
 IS_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
