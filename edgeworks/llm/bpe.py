@@ -35,8 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters in a chunk and how far it reaches into the next one.
 CHUNK, OVERLAP = 1 << 16, 1 << 10
 
-_SPACE = "\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: White space with the characters after it: what the split pattern never crosses.
+SPACE = "\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # Unicode's White_Space
+PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 class Vocabulary:
@@ -54,7 +55,7 @@ class Vocabulary:
 
     def encode_pieces(self, text: str) -> tuple[list[str], list[bytes]]:
         """The pieces of a text and the ids of each."""
-        pieces = _PIECE.findall(text)
+        pieces = PIECE.findall(text)
         return pieces, [self.encode(p) for p in pieces]
 
     def decode(self, ids: bytes) -> bytes:

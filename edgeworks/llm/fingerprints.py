@@ -67,7 +67,8 @@ def _id_ranges(documents: DataFrame) -> DataFrame:
     The first row of every range is also the last, as ``guest``, of the range before; the very
     first closes the last range.  So each row's successor is in its own range.
     """
-    rows = documents.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    rows = documents.select("doc_id", text, F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"))
     rows = rows.withColumn("at", F.col("place").cast("double"))
     ranges = max(1, min(MOST_RANGES, rows.count() // RANGE_ROWS))
     limits = rows.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
@@ -93,14 +94,14 @@ def compare_with_edit(documents: DataFrame) -> DataFrame:
     ascending ``doc_id``; the first follows the last.
     """
     order = Window.partitionBy("range").orderBy("guest", "place", "text")
-    text, size = F.coalesce("text", F.lit("")), F.col("n_chars")
+    size = F.col("n_chars")
     rows = _id_ranges(documents).select(
         "range",
         "guest",
         "doc_id",
-        text.alias("text"),
-        F.length(text).alias("n_chars"),
-        F.lead(text).over(order).alias("next"),
+        "text",
+        F.length("text").alias("n_chars"),
+        F.lead("text").over(order).alias("next"),
         F.row_number().over(order).alias("row"),
     )
     half = F.floor(size / 2).cast("int")

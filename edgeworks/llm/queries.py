@@ -19,9 +19,10 @@ from edgeworks.llm import (
     repeated_windows,
     secret_scan,
     simhash_dedup,
+    token_files,
     toxicity,
 )
-from edgeworks.session import checkpoint_root
+from edgeworks.session import checkpoint_root, work_dir
 from edgeworks.sources.tables import table_path
 
 
@@ -135,3 +136,14 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
         return bpe.round_trip_digests(_table(spark, folder, "documents"), file.read())
+
+
+def token_positions(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from compressed files."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    target = f"{work_dir(spark, 'token_files')}/files"
+    with open(path, encoding="utf-8") as file:
+        token_files.write_token_files(_table(spark, folder, "documents"), target, file.read())
+    size = F.expr("octet_length(ids) div 4").cast("long")
+    found = token_files.read_token_files(spark, target)
+    return found.select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
