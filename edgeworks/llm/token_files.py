@@ -28,7 +28,7 @@ END_ID = 2
 #: Ids after which a segment is closed; a document is never split.
 SEGMENT_IDS = BLOCK * LANES
 #: Pieces an encoder remembers before it starts afresh.
-CACHEDPIECES = 400_000
+CACHED_PIECES = 400_000
 
 _SEGMENT = pa.schema(
     [
@@ -52,7 +52,7 @@ class Encoder:
         pieces, known = PIECE.findall(text), self._known
         new = list({p for p in pieces if p not in known})
         if new:
-            if len(known) + len(new) > CACHEDPIECES:
+            if len(known) + len(new) > CACHED_PIECES:
                 known.clear()
                 new = list(set(pieces))
             for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
