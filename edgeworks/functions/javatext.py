@@ -18,17 +18,22 @@ JAVA_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 # A Java decimal floating-point literal as Double.parseDouble accepts it, after trimming:
 # optional sign, then NaN, Infinity, or digits with optional point and exponent and an
-# optional d/D/f/F type suffix.
-JAVA_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))$"
+# optional d/D/f/F type suffix.  Both patterns are for the whole string.
+JAVA_DOUBLE_PATTERN = r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))"
 
 # A Java decimal long as Long.parseLong accepts it: optional sign, ASCII digits only.
-JAVA_LONG_PATTERN = r"^[+-]?[0-9]+$"
+JAVA_LONG_PATTERN = r"[+-]?[0-9]+"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _whole(s: Column, pattern: str) -> Column:
+    """Whether all of ``s`` matches; ``$`` would also match before a final line break."""
+    return s.rlike(rf"\A(?:{pattern})\z")
+
+
 def java_trim(c: Column | str) -> Column:
     """``String.trim()``: strip characters up to U+0020 from both ends."""
     return F.btrim(_col(c), F.lit(JAVA_TRIM_CHARS))
@@ -54,20 +59,20 @@ def java_split(c: Column | str, sep: str) -> Column:
 def parse_java_long(c: Column | str) -> Column:
     """``Long.parseLong``: signed ASCII digits, no padding; null when it would throw."""
     s = _col(c)
-    return F.when(s.rlike(JAVA_LONG_PATTERN), s.try_cast("bigint"))
+    return F.when(_whole(s, JAVA_LONG_PATTERN), s.try_cast("bigint"))
 
 
 def is_java_double(c: Column | str) -> Column:
     """Whether ``Double.parseDouble`` accepts the string (null input gives false)."""
     s = java_trim(c)
-    return F.coalesce(s.rlike(JAVA_DOUBLE_PATTERN), F.lit(False))
+    return F.coalesce(_whole(s, JAVA_DOUBLE_PATTERN), F.lit(False))
 
 
 def parse_java_double(c: Column | str) -> Column:
     """``Double.parseDouble``: the value, or null where Java would throw."""
     s = java_trim(c)
     body = F.regexp_replace(s, "[fFdD]$", "")
-    return F.when(s.rlike(JAVA_DOUBLE_PATTERN), body.try_cast("double"))
+    return F.when(_whole(s, JAVA_DOUBLE_PATTERN), body.try_cast("double"))
 
 
 def java_double_string(c: Column | str) -> Column:

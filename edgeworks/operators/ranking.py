@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgeworks.session import checkpoint_root
+
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows of ``df`` whose value ranks within the top ``k`` (descending), with ``rank``.
@@ -20,7 +22,9 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_col: str = "rank") -
     Null values are ignored.  The caller removes NaN where it must not rank
     (Spark orders NaN above every number).
     """
-    ranked = df.where(F.col(value).isNotNull())
+    checkpoint_root(df.sparkSession)
+    # Sums of doubles depend on the order of adding, so the values compared below are computed once.
+    ranked = df.where(F.col(value).isNotNull()).checkpoint()
     cut = ranked.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value).alias("_cut"))
     top = ranked.where(F.col(value) >= cut.scalar())
     # At most k distinct values can lie at or above the k-th largest one.

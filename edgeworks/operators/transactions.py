@@ -29,17 +29,6 @@ def dedup_transactions(txns: DataFrame) -> DataFrame:
     return txns.dropDuplicates(["txn_id"])
 
 
-def dedup_transactions_stream(txns: DataFrame, horizon: str = "1 day") -> DataFrame:
-    """Drop redelivered copies from a transaction stream, keeping state bounded.
-
-    Copies are equal in every column, so the event time is part of the key and the
-    watermark (newest event time minus ``horizon``) retires the state of older
-    transactions.  A copy arriving more than ``horizon`` behind the newest event is
-    treated as late and dropped with the other late rows.
-    """
-    return txns.withWatermark("ts", horizon).dropDuplicates(["txn_id", "ts"])
-
-
 def alerts(txns: DataFrame) -> DataFrame:
     """One alert per incoming transaction, carrying its account id as ``id``.
 

@@ -9,9 +9,6 @@ counted before empties are dropped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,49 +60,15 @@ def word_count_text(counts: DataFrame) -> DataFrame:
     return counts.select(F.concat(F.lit("("), F.col("word"), F.lit(","), F.col("count").cast("string"), F.lit(")")).alias("line"))
 
 
-def _summaries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Exact counts of each Arrow batch are folded into the running counters; when
-    more than ``capacity`` remain, the (capacity+1)-th largest count is subtracted
-    from all of them and non-positive counters are dropped.  Every estimate then
-    undercounts by at most n / (capacity + 1).  The partition's word total travels
-    on a row whose word is null.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            counts = batch["word"].value_counts()
-            counters = counters.add(counts, fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        out = pd.DataFrame({"word": counters.index.astype(object), "c": counters.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "c": [total]})], ignore_index=True)
-
-    return run
-
-
-def heavy_hitters(words: DataFrame, support: float = 0.005, error: float = 0.0005) -> DataFrame:
+def heavy_hitters(words: DataFrame, support: float = 0.005, error: float = 0.0001) -> DataFrame:
     """``word, count``: words above ``support`` of all words, from one pass over the data.
 
-    Each partition keeps a bounded Misra-Gries summary (``1/error`` counters) whose
-    estimates undercount by at most ``error`` times the partition's words; summed
-    over partitions the undercount stays below ``error * N``.  A word is reported
-    when its estimate reaches ``(support - error) * N``, so every word with share
-    ``support`` is reported and none below ``support - 2 * error``.
+    Spark's mergeable frequent-items sketch keeps ``1 / error`` words; its estimates are exact while
+    there are fewer different words, and otherwise off by a few times ``error`` of all words.
     """
-    capacity = int(round(1 / error))
-    parts = words.select("word").mapInPandas(_summaries(capacity), "word string, c long")
-    # The summaries are small (at most ``capacity`` rows per partition); checkpointing
-    # them keeps the scan of the words to a single pass for both uses below.
-    parts = parts.checkpoint(eager=True)
-    n_total = parts.where(F.col("word").isNull()).agg(F.sum("c").alias("n")).scalar()
-    merged = parts.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("c").alias("c"))
-    return merged.where(F.col("c") >= F.lit(support - error) * n_total).select(
-        "word", F.col("c").cast("double").alias("count")
+    top = F.expr(f"approx_top_k(word, {int(1 / support) + 50}, {int(1 / error)})").alias("top")
+    found = words.agg(top, F.count("word").alias("total"))
+    each = found.select("total", F.explode("top").alias("one"))
+    return each.where(F.col("one.count") >= (support - error) * F.col("total")).select(
+        F.col("one.item").alias("word"), F.col("one.count").cast("double").alias("count")
     )

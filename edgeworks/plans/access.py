@@ -27,11 +27,12 @@ def run_ingest(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[Dat
     replaces or mixes with earlier output.
     """
     parsed = ingest.parse_access_lines(lines)
-    parsed.select(
+    outcomes = parsed.select(
         "seq", "source_file", "value", "time", "domain", "traffic", "reason",
         ingest.outcome(F.col("reason")).alias("outcome"),
-    ).write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
+    )
+    outcomes.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    written = spark.read.schema(outcomes.schema).parquet(out_dir)
     accepted = written.where(F.col("outcome") == "accepted").select("seq", "time", "domain", "traffic")
     rejected = written.where(F.col("outcome") == "rejected").select("seq", "source_file", "value", "reason")
     return accepted, rejected
@@ -196,12 +197,14 @@ def load_daily_table(spark: SparkSession, lines: DataFrame, table_dir: str, quar
     ingest.rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_dir)
     records = ingest.accepted_records(parsed).withColumn("day", event_day("time"))
     (
-        records.write.mode("overwrite")
+        # One task or a few for each day, so the number of files doesn't grow with tasks times days.
+        records.hint("rebalance", "day")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table_dir)
     )
-    return spark.read.parquet(table_dir).select("seq", "time", "domain", "traffic", "day")
+    return spark.read.schema(records.schema).parquet(table_dir).select("seq", "time", "domain", "traffic", "day")
 
 
 def access_log_daily_table(spark: SparkSession, folder: str) -> DataFrame:

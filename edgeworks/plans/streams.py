@@ -36,9 +36,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Tim
 ACCESS_TOPIC = "edge-access"
 WORDS_TOPIC = "edge-words"
 TRAFFIC_HASH_NAME = "domain-traffic"
-# How long a redelivered topic record may trail the newest producer time and still
-# be recognised as a copy; the de-duplication state of older records is dropped.
-REDELIVERY_HORIZON = "1 day"
 
 OUTCOME_COLUMNS = ["seq", "source_file", "value", "time", "domain", "traffic", "reason"]
 
@@ -203,10 +200,12 @@ class TrafficUpsertJob:
                         access_log_text(running).select("line").write.mode("overwrite").text(
                             f"{self.text_dir}/batch={batch_id}"
                         )
-                        n = running.count()
-                        counts = [("text", n), ("store", n)]
                     totals = latest_per_domain(running)
                     self._upsert(totals, previous, batch_id)
+                    if self.text_sink:
+                        written = self.spark.read.text(f"{self.text_dir}/batch={batch_id}").count()
+                        held = lambda table: table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+                        counts = [("text", written), ("store", held(self.state.read(batch_id + 1)) - held(previous))]
                     if counts:
                         self.spark.createDataFrame(counts, "sink string, rows long").write.mode("overwrite").parquet(
                             f"{self.counts_dir}/batch={batch_id}"
@@ -246,14 +245,14 @@ class TrafficUpsertJob:
         def write(batch: DataFrame, batch_id: int) -> None:
             if batch.isEmpty():
                 return
-            decoded = topic.decode_values(balanced(batch))
+            decoded = topic.decode_values(balanced(batch)).withColumn("payload", F.col("value"))
             parsed = ingest.parse_access_lines(
                 decoded.withColumn("seq", F.col("offset")).withColumn("source_file", F.concat_ws(":", "topic", "partition")),
                 value="line",
             )
             parsed = parsed.withColumn("reason", F.coalesce(F.col("problem"), F.col("reason")))
             rejected = parsed.where(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", F.col("line").alias("value"), "reason"
+                "topic", "partition", "offset", "payload", F.col("line").alias("value"), "reason"
             )
             self.process(parsed, batch_id, rejected)
 
@@ -273,15 +272,13 @@ class TrafficUpsertJob:
 
 # ------------------------------------------------------------------ topic jobs
 
-def dedup_topic_stream(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Drop redelivered topic records; copies are equal, including their producer time.
+def dedup_topic_stream(records: DataFrame) -> DataFrame:
+    """Drop redelivered topic records, however late they or their first delivery arrive.
 
-    The producer time is part of the key, so the watermark can retire the state of
-    records older than ``horizon``.
+    The state store keeps the offsets seen.  There is no watermark: it would also drop first
+    deliveries, as topic partitions are rarely read at the same pace.
     """
-    return records.withWatermark("timestamp", horizon).dropDuplicates(
-        ["topic", "partition", "offset", "timestamp"]
-    )
+    return records.dropDuplicates(["topic", "partition", "offset"])
 
 
 def topic_ingest_job(records: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -291,10 +288,11 @@ def topic_ingest_job(records: DataFrame, out_dir: str, checkpoint: str) -> None:
         if batch.isEmpty():
             return
         decoded = topic.decode_values(balanced(batch))
-        parsed = ingest.parse_access_lines(decoded, value="line")
+        parsed = ingest.parse_access_lines(decoded.withColumn("payload", F.col("value")), value="line")
         parsed = parsed.withColumn("reason", F.coalesce(F.col("problem"), F.col("reason")))
         parsed.select(
             "topic", "partition", "offset", "time", "domain", "traffic", "reason",
+            F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
             F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome"),
         ).write.mode("overwrite").partitionBy("outcome").parquet(f"{out_dir}/batch={batch_id}")
 
@@ -344,7 +342,8 @@ def transaction_merge_job(txns: DataFrame, table_dir: str, checkpoint: str, rang
             "batch", F.lit(batch_id).cast("bigint")
         )
         (
-            fresh.write.mode("overwrite")
+            fresh.hint("rebalance", "txn_range")  # few files for each range
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("txn_range", "batch")
             .parquet(table_dir)
@@ -359,84 +358,80 @@ _TXN_TABLE = StructType(
 
 
 class SmallThenLargeJob:
-    """Small-then-large payment alerts on a stream, with per-account state in a table.
-
-    Per micro-batch: alerts between consecutive payments inside the batch come from
-    the skew-safe batch operator; each account's first payment of the batch is also
-    paired with the account's last stored payment.  The state keeps one row per
-    account (its last payment) and drops rows more than the window plus
-    ``lateness`` behind the batch's newest payment, so it only holds accounts that
-    were active recently.  Redelivered copies are dropped before, by the stream's
-    own de-duplication state.
+    """Small-then-large payment alerts on a stream whose payments arrive out of order.
+
+    A payment waits until the newest time seen is ``lateness_seconds`` past it.  Then all payments
+    up to there are known and are compared in time order, so the alerts are those of the batch
+    operator.  A payment that arrives later still can't be placed any more: it goes to
+    :meth:`late_payments` and raises no alert.
+
+    The state table holds the waiting payments and, as a predecessor for the next ones, each
+    account's last compared payment until the alert window has passed.
     """
 
-    STATE = schema_of(("account_id", LongType()), ("txn_id", LongType()), ("amount", DoubleType()), ("micros", LongType()))
+    STATE = schema_of(
+        ("account_id", LongType()), ("txn_id", LongType()), ("amount", DoubleType()), ("ts", TimestampType())
+    )
+    CLOCK = schema_of(("closed", LongType()))
+    ALERTS = schema_of(
+        ("account_id", LongType()), ("small_txn_id", LongType()), ("large_txn_id", LongType()),
+        ("small_amount", DoubleType()), ("large_amount", DoubleType()), ("large_ts", TimestampType()),
+        ("batch", LongType()),
+    )
 
     def __init__(self, spark: SparkSession, base: str, small_below: float = 1.0, large_above: float = 500.0,
-                 within_seconds: int = 60, lateness_seconds: int = 60):
+                 within_seconds: int = 60, lateness_seconds: int = 3 * 3600):
         self.spark = spark
         self.state = VersionedTable(spark, f"{base}/state", self.STATE)
-        self.out_dir = f"{base}/alerts"
-        self.small_below, self.large_above = small_below, large_above
-        self.within = within_seconds * 1_000_000
+        self.clock = VersionedTable(spark, f"{base}/clock", self.CLOCK)
+        self.out_dir, self.late_dir = f"{base}/alerts", f"{base}/late"
+        self.rule = (small_below, large_above, within_seconds)
         self.lateness = lateness_seconds * 1_000_000
 
+    def _closed(self, at_most: int | None = None) -> int:
+        """Time in microseconds up to which payments have been compared."""
+        row = self.clock.read(at_most).first()
+        return row["closed"] if row else -(1 << 62)
+
+    def _alerts(self, payments: DataFrame, closed: int) -> DataFrame:
+        """Alerts whose large payment hasn't been compared before."""
+        found = transactions.small_then_large(payments, *self.rule, dedup=False)
+        return found.where(F.unix_micros("large_ts") >= closed)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = batch.select("txn_id", "account_id", "ts", "amount").persist()
+        micros = F.unix_micros("ts")
+        rows = batch.select(*self.STATE.names).persist()
         try:
-            inside = transactions.small_then_large(
-                rows, self.small_below, self.large_above, self.within // 1_000_000, dedup=False
-            )
-            timed = rows.withColumn("micros", F.unix_micros("ts"))
-            order = F.struct("micros", "txn_id")
-            edges = timed.groupBy("account_id").agg(
-                F.min_by(F.struct("txn_id", "amount", "micros", "ts"), order).alias("first"),
-                F.max_by(F.struct("txn_id", "amount", "micros"), order).alias("last"),
-            )
-            previous = self.state.read(at_most=batch_id)
-            paired = edges.join(previous, on="account_id", how="inner")
-            across = paired.where(
-                (F.col("amount") < self.small_below)
-                & (F.col("first.amount") > self.large_above)
-                & (F.col("first.micros") - F.col("micros") < self.within)
-            ).select(
-                "account_id",
-                F.col("txn_id").alias("small_txn_id"),
-                F.col("first.txn_id").alias("large_txn_id"),
-                F.col("amount").alias("small_amount"),
-                F.col("first.amount").alias("large_amount"),
-                F.col("first.ts").alias("large_ts"),
-            )
-            inside.unionByName(across).write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
-            latest = edges.select(
-                "account_id", F.col("last.txn_id").alias("txn_id"), F.col("last.amount").alias("amount"),
-                F.col("last.micros").alias("micros"),
-            )
-            newest = timed.agg(F.max("micros").alias("m")).scalar()
-            kept = upsert_rows(previous, latest, ["account_id"], ["txn_id", "amount", "micros"]).where(
-                F.col("micros") >= newest - F.lit(self.within + self.lateness)
+            newest = rows.agg(F.max(micros)).first()[0]
+            if newest is None:
+                return
+            before = self._closed(batch_id)
+            closed = max(before, newest - self.lateness)
+            rows.where(micros < before).write.mode("overwrite").parquet(f"{self.late_dir}/batch={batch_id}")
+            known = self.state.read(batch_id).unionByName(rows.where(micros >= before))
+            ready = known.where(micros < closed)
+            self._alerts(ready, before).write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+            last = ready.where(micros >= closed - self.rule[2] * 1_000_000).groupBy("account_id").agg(
+                F.max_by(F.struct("txn_id", "amount", "ts"), F.struct("ts", "txn_id")).alias("last")
             )
+            kept = last.select("account_id", "last.*").unionByName(known.where(micros >= closed))
             self.state.write(kept, batch_id + 1)
+            self.clock.write(self.spark.createDataFrame([(closed,)], self.CLOCK), batch_id + 1)
         finally:
             rows.unpersist()
 
-    def run(self, txns: DataFrame, checkpoint: str, lateness: str = "1 minute") -> None:
-        prepared = (
-            txns.where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
-            .withWatermark("ts", lateness)
-            .dropDuplicates(["txn_id", "ts"])
-        )
-        run_available(prepared.writeStream.foreachBatch(self.process), checkpoint)
+    def run(self, txns: DataFrame, checkpoint: str) -> None:
+        present = txns.where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
+        run_available(transactions.dedup_transactions(present).writeStream.foreachBatch(self.process), checkpoint)
 
-    def alerts(self) -> DataFrame:
-        schema = schema_of(
-            ("account_id", LongType()), ("small_txn_id", LongType()), ("large_txn_id", LongType()),
-            ("small_amount", DoubleType()), ("large_amount", DoubleType()), ("large_ts", TimestampType()),
-            ("batch", LongType()),
-        )
-        return _read_or_empty(self.spark, self.out_dir, schema).drop("batch")
+    def alerts(self, ended: bool = False) -> DataFrame:
+        """Alerts so far; if the stream has ``ended``, also those among the payments that still wait."""
+        found = _read_or_empty(self.spark, self.out_dir, self.ALERTS).drop("batch")
+        return found.unionByName(self._alerts(self.state.read(), self._closed())) if ended else found
+
+    def late_payments(self) -> DataFrame:
+        """Payments that arrived after their time had been compared."""
+        return _read_or_empty(self.spark, self.late_dir, self.STATE)
 
 
 # =========================================================== named jobs over a folder
@@ -552,15 +547,11 @@ def transaction_table_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_small_then_large_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Small-then-large payment alerts from a transaction stream with expiring per-account state.
-
-    :func:`edgeworks.streaming.stateful.small_then_large_stream` is the same alert on
-    Spark's state store with event-time timeouts.
-    """
+    """Small-then-large payment alerts from a transaction stream with expiring per-account state."""
     base = work_dir(spark, "stream_small_then_large_alerts")
     job = SmallThenLargeJob(spark, base)
     job.run(stream_table(spark, folder, "transactions"), f"{base}/checkpoint")
-    return job.alerts()
+    return job.alerts(ended=True)
 
 
 def stream_traffic_hourly_watermark(spark: SparkSession, folder: str, lateness: str = "2 hours") -> DataFrame:

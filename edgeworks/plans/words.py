@@ -34,7 +34,7 @@ def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words above 0.5% of all words, estimated from one pass with bounded summaries."""
-    return words.heavy_hitters(_words(spark, folder), support=0.005, error=0.0005)
+    return words.heavy_hitters(_words(spark, folder), support=0.005, error=0.0001)
 
 
 def exclude_literal_lines(spark: SparkSession, folder: str, literal: str = "pk") -> DataFrame:

@@ -137,14 +137,30 @@ def versioned_upsert(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        current = table.read(at_most=batch_id)
-        table.write(upsert_rows(current, batch, keys, value_cols), batch_id + 1)
+        batch = batch.persist()  # it is read several times, and each read would run the stream's update again
+        try:
+            if not batch.isEmpty():
+                current = table.read(at_most=batch_id)
+                table.write(upsert_rows(current, batch, keys, value_cols), batch_id + 1)
+        finally:
+            batch.unpersist()
 
     return write
 
 
+def upsert_statements(table: str, staging: str, key: str, value: str) -> tuple[str, str]:
+    """SQL that updates the keys a table has and inserts those it lacks; names come quoted for the database."""
+    update = (
+        f"UPDATE {table} SET {value} = (SELECT s.{value} FROM {staging} s WHERE s.{key} = {table}.{key}) "
+        f"WHERE {key} IN (SELECT {key} FROM {staging})"
+    )
+    insert = (
+        f"INSERT INTO {table} ({key}, {value}) SELECT s.{key}, s.{value} FROM {staging} s "
+        f"WHERE s.{key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)"
+    )
+    return update, insert
+
+
 def jdbc_upsert(
     batch: DataFrame,
     url: str,
@@ -172,15 +188,9 @@ def jdbc_upsert(
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
-        stmt.executeUpdate(
-            f'UPDATE {table} SET "{value}" = (SELECT s."{value}" FROM {staging_table} s '
-            f'WHERE s."{key}" = {table}."{key}") '
-            f'WHERE "{key}" IN (SELECT "{key}" FROM {staging_table})'
-        )
-        stmt.executeUpdate(
-            f'INSERT INTO {table} ("{key}", "{value}") SELECT s."{key}", s."{value}" FROM {staging_table} s '
-            f'WHERE s."{key}" NOT IN (SELECT "{key}" FROM {table} WHERE "{key}" IS NOT NULL)'
-        )
+        quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+        for statement in upsert_statements(table, staging_table, quote(key), quote(value)):
+            stmt.executeUpdate(statement)
         conn.commit()
     except Exception:
         conn.rollback()

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeworks.schemas import TABLES
 
 
+#: Session setting: number of partitions over which event tables are dealt after reading.
+INPUT_PARTITIONS = "spark.edgeworks.inputPartitions"
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -15,26 +19,23 @@ def table_path(folder: str, name: str) -> str:
 EVENT_TABLES = {"access_lines", "log_messages", "word_lines", "transactions"}
 
 
-def read_table(spark: SparkSession, folder: str, name: str, balance: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    With ``balance`` (the default for event tables), an input that arrives in fewer
-    splits than the cluster has task slots (a small file written as one row group)
-    is dealt round-robin over the slots, so parsing and other per-row work use
-    every core.  Inputs large enough to split by row group are left as they are.
+    Event tables are dealt over more partitions if the session asks for it, see :func:`balanced`.
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
-    if balance is None:
-        balance = name in EVENT_TABLES
-    return balanced(df) if balance else df
+    return balanced(df) if name in EVENT_TABLES else df
 
 
 def balanced(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the default parallelism when it has fewer partitions than that."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    """Deal ``df`` round-robin over as many partitions as ``INPUT_PARTITIONS`` says, if it is set.
+
+    This helps with inputs in a few files that Spark can't split (one row group each), so that
+    all cores take part in parsing.  By default rows stay where they are read.
+    """
+    wanted = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:

@@ -2,44 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def _state_partitions(spark: SparkSession) -> str | None:
-    """Partitions for a stream's state on a local session left at Spark's default of 200.
-
-    A stream fixes its number of state partitions at its first run; 200 state stores
-    on one machine cost more than they spread, so such a session gets one per core.
-    Any other setting, and any cluster session, is used as it is.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS) == "200":
-        return str(sc.defaultParallelism)
-    return None
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
     """Process everything available now, then stop; state and offsets go to ``checkpoint``.
 
-    Starting again with the same checkpoint resumes after the last committed batch.
+    Starting again with the same checkpoint resumes after the last committed batch.  The first
+    run fixes the number of state partitions at the session's ``spark.sql.shuffle.partitions``.
     """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    spark = SparkSession.getActiveSession()
-    override = _state_partitions(spark) if spark is not None else None
-    if override:
-        spark.conf.set(SHUFFLE_PARTITIONS, override)
-    try:
-        query = w.start()
-        query.awaitTermination()
-    finally:
-        if override:
-            spark.conf.set(SHUFFLE_PARTITIONS, "200")
+    query = w.start()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

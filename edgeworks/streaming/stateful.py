@@ -101,7 +101,7 @@ def _sequence_fn(key, batches, state: GroupState):
     pdf = _rows(batches, ["txn_id"])
     n, total = state.get if state.exists else (0, 0.0)
     amounts = pdf["amount"].to_numpy(dtype="float64", na_value=np.nan)
-    running = total + np.cumsum(np.nan_to_num(amounts, nan=0.0))
+    running = total + np.cumsum(np.where(np.isnan(amounts), 0.0, amounts))
     counts = n + np.arange(1, len(pdf) + 1, dtype="int64")
     state.update((int(counts[-1]), float(running[-1])))
     yield pd.DataFrame(
@@ -124,73 +124,3 @@ def keyed_sequence_stream(txns: DataFrame) -> DataFrame:
         "append",
         GroupStateTimeout.NoTimeout,
     )
-
-
-def _small_then_large_fn(small_below: float, large_above: float, within_micros: int):
-    def run(key, batches, state: GroupState):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _rows(batches, ["_micros", "txn_id"])
-        ids = pdf["txn_id"].to_numpy(dtype="int64")
-        amounts = pdf["amount"].to_numpy(dtype="float64")
-        micros = pdf["_micros"].to_numpy(dtype="int64")
-        if state.exists:
-            p_id, p_amount, p_micros = state.get
-            prev_ids = np.concatenate([[p_id], ids[:-1]])
-            prev_amounts = np.concatenate([[p_amount], amounts[:-1]])
-            prev_micros = np.concatenate([[p_micros], micros[:-1]])
-            has_prev = np.ones(len(pdf), dtype=bool)
-        else:
-            prev_ids = np.concatenate([[0], ids[:-1]])
-            prev_amounts = np.concatenate([[0.0], amounts[:-1]])
-            prev_micros = np.concatenate([[0], micros[:-1]])
-            has_prev = np.arange(len(pdf)) > 0
-        hit = has_prev & (prev_amounts < small_below) & (amounts > large_above) & (micros - prev_micros < within_micros)
-        state.update((int(ids[-1]), float(amounts[-1]), int(micros[-1])))
-        # The last payment stops mattering one window after its time.
-        expiry = int(micros[-1]) // 1000 + within_micros // 1000
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        if hit.any():
-            yield pd.DataFrame(
-                {
-                    "account_id": np.full(int(hit.sum()), key[0], dtype="int64"),
-                    "small_txn_id": prev_ids[hit],
-                    "large_txn_id": ids[hit],
-                    "small_amount": prev_amounts[hit],
-                    "large_amount": amounts[hit],
-                    "large_ts": pdf["ts"].to_numpy()[hit],
-                }
-            )
-
-    return run
-
-
-def small_then_large_stream(
-    txns: DataFrame,
-    small_below: float = 1.0,
-    large_above: float = 500.0,
-    within_seconds: int = 60,
-    lateness: str = "1 minute",
-) -> DataFrame:
-    """Small-then-large payment alerts on a stream, per-account state expiring after a window.
-
-    ``txns`` must carry a non-null ``ts`` and ``amount``; redelivered copies are
-    dropped (their state expires with the watermark, as the time is part of the key).  The
-    state holds only the account's last payment and is dropped once the watermark
-    (event time minus ``lateness``) passes that payment's time plus the window.
-    """
-    from pyspark.sql import functions as F
-
-    prepared = (
-        txns.withColumn("_micros", F.unix_micros("ts"))
-        .withWatermark("ts", lateness)
-        .dropDuplicates(["txn_id", "ts"])
-    )
-    return prepared.select("account_id", "txn_id", "amount", "ts", "_micros").groupBy("account_id").applyInPandasWithState(
-        _small_then_large_fn(small_below, large_above, within_seconds * 1_000_000),
-        "account_id long, small_txn_id long, large_txn_id long, small_amount double, large_amount double, large_ts timestamp",
-        "txn_id long, amount double, micros long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )

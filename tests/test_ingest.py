@@ -5,6 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgeworks.operators import ingest
+from edgeworks.operators.udf import parse_lines_with_setup
+from edgeworks.plans import access
 from conftest import bag
 
 # The seven lines of the classic access-log sample.
@@ -75,3 +77,18 @@ def test_accepted_plus_rejected_is_input(spark, values):
     assert len(parsed) == len(values)
     for row in parsed:
         assert row["reason"] == _java_rule(values[row["seq"]]), values[row["seq"]]
+
+
+def test_time_with_a_final_line_break_is_rejected_by_both_parsers(spark):
+    lines = spark.createDataFrame([(1, "f", "1\r,x,2"), (2, "f", "1\n,x,2")], "seq long, source_file string, value string")
+    assert [r["reason"] for r in ingest.parse_access_lines(lines).collect()] == ["bad_time"] * 2
+    assert [r["reason"] for r in parse_lines_with_setup(lines).collect()] == ["bad_time"] * 2
+
+
+def test_inputs_without_lines_or_dates_keep_their_types(spark, scratch):
+    schema = "seq long, source_file string, value string"
+    accepted, rejected = access.run_ingest(spark, spark.createDataFrame([], schema), f"{scratch}/none")
+    assert (accepted.count(), rejected.count()) == (0, 0)
+    undated = spark.createDataFrame([(1, "f", "1234567,x,2")], schema)
+    table = access.load_daily_table(spark, undated, f"{scratch}/days", f"{scratch}/rejects")
+    assert dict(table.dtypes)["day"] == "date" and table.count() == 1

@@ -1,5 +1,6 @@
 """Batch equals stream: several micro-batches, a stop and a restart on the same checkpoint."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -149,7 +150,9 @@ def test_topic_ingest_stream(spark, data_dir, scratch):
     def run(s, b):
         streams.topic_ingest_job(streams.dedup_topic_stream(s.where(F.col("topic") == "edge-access")), f"{b}/out", f"{b}/ck")
 
-    two_phase(spark, data_dir, scratch, "log_messages", TOPIC_RECORDS, "timestamp", run)
+    # Topic partitions arrive one after another, so most records are far behind the newest time.
+    order = [("partition", "ascending"), ("offset", "ascending")]
+    two_phase(spark, data_dir, scratch, "log_messages", TOPIC_RECORDS, order, run)
     out = spark.read.parquet(f"{scratch}/out").where("outcome = 'accepted'")
     from edgeworks.operators import topic
 
@@ -190,22 +193,29 @@ def test_small_then_large_stream_jobs_equal_batch(spark, data_dir, scratch):
     expected = rounded(transactions.small_then_large(txns).collect())
     src = os.path.join(data_dir, "sf0.01", "transactions.parquet")
     landing = os.path.join(scratch, "landing")
-    order = [("ts", "ascending"), ("txn_id", "ascending")]
-    job = streams.SmallThenLargeJob(spark, f"{scratch}/job", lateness_seconds=10**6)
-
-    def run_both():
-        job.run(stream_of(spark, landing, TRANSACTIONS), f"{scratch}/ck", lateness="1000 days")
-        alerts = stateful.small_then_large_stream(
-            stream_of(spark, landing, TRANSACTIONS).where("ts is not null and amount is not null"), lateness="1000 days"
-        )
-        streams.append_to_files(alerts, f"{scratch}/pandas", f"{scratch}/ck2")
+    order = None  # arrival order: some payments come up to three hours late
+    job = streams.SmallThenLargeJob(spark, f"{scratch}/job")
 
     stage(src, landing, 4, 0, 2, order)
-    run_both()
+    job.run(stream_of(spark, landing, TRANSACTIONS), f"{scratch}/ck")
     stage(src, landing, 4, 2, 4, order)
-    run_both()
-    assert rounded(job.alerts().collect()) == expected
-    assert rounded(spark.read.parquet(f"{scratch}/pandas").collect()) == expected
+    job.run(stream_of(spark, landing, TRANSACTIONS), f"{scratch}/ck")
+    assert job.late_payments().count() == 0
+    assert rounded(job.alerts(ended=True).collect()) == expected
+
+
+def test_payments_out_of_order_raise_no_false_alert(spark, scratch):
+    at = lambda s: datetime.datetime(2026, 3, 2, 12, 0, s)
+    batches = [[(1, 7, at(40), 0.5)], [(2, 7, at(10), 900.0)], [(3, 7, at(50), 800.0)]]
+    job = streams.SmallThenLargeJob(spark, f"{scratch}/job")
+    for k, rows in enumerate(batches):
+        job.process(spark.createDataFrame(rows, "txn_id long, account_id long, ts timestamp, amount double"), k)
+    assert [r["large_txn_id"] for r in job.alerts(ended=True).collect()] == [3]
+    strict = streams.SmallThenLargeJob(spark, f"{scratch}/strict", lateness_seconds=5)
+    for k, rows in enumerate(batches):
+        strict.process(spark.createDataFrame(rows, "txn_id long, account_id long, ts timestamp, amount double"), k)
+    assert [r["txn_id"] for r in strict.late_payments().collect()] == [2]
+    assert [r["large_txn_id"] for r in strict.alerts(ended=True).collect()] == [3]
 
 
 def test_transaction_dedup_stream_equals_batch(spark, data_dir, scratch):
@@ -216,7 +226,7 @@ def test_transaction_dedup_stream_equals_batch(spark, data_dir, scratch):
     landing = os.path.join(scratch, "landing")
 
     def run():
-        stream = transactions.dedup_transactions_stream(stream_of(spark, landing, TRANSACTIONS), "1000 days")
+        stream = transactions.dedup_transactions(stream_of(spark, landing, TRANSACTIONS))
         streams.append_to_files(stream, f"{scratch}/out", f"{scratch}/ck")
 
     stage(src, landing, 4, 0, 2, order)
