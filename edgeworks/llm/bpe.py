@@ -19,7 +19,6 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +61,14 @@ class Vocabulary:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
+_LOADED: dict[bytes, Vocabulary] = {}
+
+
 def vocabulary(ranks: bytes) -> Vocabulary:
-    """The vocabulary of a rank file's content, kept for later tasks of the same process."""
-    return Vocabulary(ranks)
+    """The vocabulary of a rank file's content, built once in a task."""
+    if ranks not in _LOADED:
+        _LOADED[ranks] = Vocabulary(ranks)
+    return _LOADED[ranks]
 
 
 def cut_chunks(text: str, size: int = CHUNK, overlap: int = OVERLAP) -> Iterator[str]:

@@ -156,17 +156,15 @@ def learn(documents: DataFrame) -> LanguageModel:
 
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (its probability) and ``confident`` for every row."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        fitted = shared.value
         lettered = np.array([bool(x and _LETTER.search(x)) for x in batch.column(1).to_pylist()], dtype=bool)
         names, scores = np.full(len(lettered), UNDETERMINED, dtype=object), np.zeros(len(lettered))
-        if fitted.languages:
-            found = fitted.probabilities(batch.column(1))
-            names[lettered] = np.array(fitted.languages, dtype=object)[found.argmax(axis=1)[lettered]]
+        if model.languages:
+            found = model.probabilities(batch.column(1))
+            names[lettered] = np.array(model.languages, dtype=object)[found.argmax(axis=1)[lettered]]
             scores[lettered] = found.max(axis=1)[lettered]
-        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(lettered & (scores >= fitted.least_confident))]
+        columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(lettered & (scores >= model.least_confident))]
         return pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "lang_pred", "score", "confident"])
 
     schema = "doc_id long, lang_pred string, score double, confident boolean"

@@ -12,7 +12,6 @@ rows are all kept, next to each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,12 +59,6 @@ class Encoder:
         return np.frombuffer(b"".join([known[p] for p in pieces]), dtype="<u4")
 
 
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
-    """The encoder of a tokenizer definition, kept for later tasks of the same process."""
-    return Encoder(definition)
-
-
 def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
     """Encode ``documents`` by a tokenizer definition (JSON) and write the files to ``path``."""
     shared = documents.sparkSession.sparkContext.broadcast(definition)
@@ -73,7 +66,7 @@ def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
     ordered = documents.select("doc_id", "text").repartitionByRange(order).sortWithinPartitions(order, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, file, segment = encoder(shared.value), TaskContext.get().partitionId(), 0
+        tokens, file, segment = Encoder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, parts, size = [], [], 0
 
         def close() -> pa.RecordBatch:

@@ -220,11 +220,9 @@ def _fit_layer(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, from 0 to 1, of every row."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        fitted = shared.value
-        rows = np.array([fitted.features(x) for x in batch.column(1).to_pylist()]).reshape(-1, len(FEATURES))
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(fitted.scores(rows))], names=["doc_id", "score"])
+        rows = np.array([model.features(x) for x in batch.column(1).to_pylist()]).reshape(-1, len(FEATURES))
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.scores(rows))], names=["doc_id", "score"])
 
     return map_texts(documents.select("doc_id", "text"), "doc_id long, score double", run)
