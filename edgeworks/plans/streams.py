@@ -28,8 +28,7 @@ from edgeworks.sinks.store import VersionedTable, upsert_rows, versioned_upsert
 from edgeworks.sources import custom
 from edgeworks.sources.tables import balanced, read_table, stream_table
 from edgeworks.sources.topic import stream_topic_export
-from edgeworks.streaming import stateful
-from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state
+from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state, running_with_totals
 from edgeworks.streaming.runner import append_to_files, run_available
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
@@ -91,15 +90,48 @@ def ingest_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 # ------------------------------------------------------------- running records
 
-def running_traffic_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """One running per-domain record per accepted line, appended to a file table."""
-    running = stateful.running_traffic_stream(ingest.access_records(lines))
-    append_to_files(running.select("seq", "time", "domain", "traffic"), out_dir, checkpoint)
+def running_word_count_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """One row per word occurrence with the word's count so far, in a folder for each micro-batch."""
+    state = VersionedTable(lines.sparkSession, f"{checkpoint}/totals", schema_of(("word", StringType()), *_TOTALS))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = words.tokenize(balanced(batch)).persist()
+        try:
+            order = ["line_id", "pos"]
+            running = running_with_totals(found, state, batch_id, "word", order, words.LINE_BUCKET_WIDTH)
+            counted = running.select("line_id", "pos", "word", F.col("n").alias("count"))
+            counted.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        finally:
+            found.unpersist()
 
-def running_word_count_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """One row per word occurrence with the word's count so far."""
-    append_to_files(stateful.running_word_count_stream(words.tokenize(lines)), out_dir, checkpoint)
+    run_available(lines.writeStream.foreachBatch(write), checkpoint)
+
+
+def keyed_sequence_job(txns: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Every arriving transaction with its number and the running amount of its account."""
+    state = VersionedTable(txns.sparkSession, f"{checkpoint}/totals", schema_of(("account_id", LongType()), *_TOTALS))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = balanced(batch).select("account_id", "txn_id", "amount").persist()
+        try:
+            width = transactions.TXN_BUCKET_WIDTH
+            running = running_with_totals(rows, state, batch_id, "account_id", ["txn_id"], width, "amount")
+            numbered = running.select("account_id", "n", "txn_id", "amount", F.col("total").alias("running_amount"))
+            numbered.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+
+    run_available(txns.writeStream.foreachBatch(write), checkpoint)
+
+
+_TOTALS = [("n", LongType()), ("total", DoubleType())]
+_COUNTED_WORDS = schema_of(
+    ("line_id", LongType()), ("pos", IntegerType()), ("word", StringType()), ("count", LongType()), ("batch", LongType())
+)
+_SEQUENCE = schema_of(
+    ("account_id", LongType()), ("n", LongType()), ("txn_id", LongType()), ("amount", DoubleType()),
+    ("running_amount", DoubleType()), ("batch", LongType()),
+)
 
 
 # ------------------------------------------------------------------ results tables
@@ -447,8 +479,7 @@ def stream_running_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """One running per-domain traffic record per accepted line of the stream.
 
     Each micro-batch's running values come from the skew-safe window on top of the
-    per-domain state, which is kept as a versioned table in the checkpoint folder;
-    :func:`running_traffic_job` is the same job on Spark's state store.
+    per-domain state, which is kept as a versioned table in the checkpoint folder.
     """
     base = work_dir(spark, "stream_running_traffic")
     job = TrafficUpsertJob(spark, base, store_kind=None, print_records=False, running_sink=True)
@@ -478,7 +509,7 @@ def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Every word occurrence of the stream with the word's count so far."""
     base = work_dir(spark, "stream_running_word_count")
     running_word_count_job(stream_table(spark, folder, "word_lines"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    return _read_or_empty(spark, f"{base}/out", _COUNTED_WORDS).drop("batch")
 
 
 def socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,7 +521,7 @@ def socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = work_dir(spark, "socket_word_count")
     running_word_count_job(stream_table(spark, folder, "word_lines"), f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("word", "count")
+    return _read_or_empty(spark, f"{base}/out", _COUNTED_WORDS).select("word", "count")
 
 
 def domain_traffic_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,13 +561,12 @@ def transaction_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_keyed_transaction_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Per account, every arriving transaction numbered with a running amount, state per account.
 
-    The account's count and running amount live in Spark's state store and survive
+    The account's count and running amount are kept in the checkpoint folder and survive
     restarts; each micro-batch's rows of an account are taken in ``txn_id`` order.
     """
     base = work_dir(spark, "stream_keyed_transaction_sequence")
-    sequence = stateful.keyed_sequence_stream(stream_table(spark, folder, "transactions"))
-    append_to_files(sequence, f"{base}/out", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out")
+    keyed_sequence_job(stream_table(spark, folder, "transactions"), f"{base}/out", f"{base}/checkpoint")
+    return _read_or_empty(spark, f"{base}/out", _SEQUENCE).drop("batch")
 
 
 def transaction_table_merge(spark: SparkSession, folder: str) -> DataFrame:

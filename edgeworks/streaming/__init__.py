@@ -1 +1 @@
-"""Structured Streaming jobs: stateful operators, replay-safe batch writers and runners."""
+"""Structured Streaming jobs: per-key state for micro-batches, and runners."""

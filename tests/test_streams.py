@@ -11,7 +11,6 @@ from edgeworks.operators import ingest, traffic, transactions, words
 from edgeworks.plans import streams
 from edgeworks.schemas import ACCESS_LINES, TOPIC_RECORDS, TRAFFIC_STORE, TRANSACTIONS, WORD_LINES, schema_of
 from edgeworks.sinks.store import VersionedTable, upsert_rows
-from edgeworks.streaming import stateful
 from conftest import bag
 from pyspark.sql.types import DoubleType, LongType, StringType
 
@@ -66,13 +65,6 @@ def test_ingest_stream_equals_batch(spark, data_dir, scratch, access):
     assert bag(rejected) == bag(ingest.rejected_lines(parsed))
 
 
-def test_running_traffic_stream_equals_batch(spark, data_dir, scratch, access):
-    two_phase(spark, data_dir, scratch, "access_lines", ACCESS_LINES, "seq",
-              lambda s, b: streams.running_traffic_job(s, f"{b}/out", f"{b}/ck"))
-    got = spark.read.parquet(f"{scratch}/out").collect()
-    assert rounded(got) == rounded(traffic.running_traffic(ingest.access_records(access)).collect())
-
-
 def test_running_traffic_table_state_equals_batch(spark, data_dir, scratch, access):
     job = streams.TrafficUpsertJob(spark, f"{scratch}/job", store_kind=None, print_records=False, running_sink=True)
     two_phase(spark, data_dir, scratch, "access_lines", ACCESS_LINES, "seq", lambda s, b: job.run_lines(s, f"{b}/ck"))
@@ -84,7 +76,7 @@ def test_running_word_count_stream_equals_batch(spark, data_dir, scratch):
     lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "word_lines.parquet"))
     two_phase(spark, data_dir, scratch, "word_lines", WORD_LINES, "line_id",
               lambda s, b: streams.running_word_count_job(s, f"{b}/out", f"{b}/ck"))
-    got = bag(spark.read.parquet(f"{scratch}/out"))
+    got = bag(spark.read.parquet(f"{scratch}/out").drop("batch"))
     assert got == bag(words.running_word_counts(words.tokenize(lines)))
 
 
@@ -138,7 +130,7 @@ def test_transaction_merge_and_alerts(spark, data_dir, scratch):
 def test_keyed_sequence_stream_equals_batch(spark, data_dir, scratch):
     txns = spark.read.parquet(os.path.join(data_dir, "sf0.001", "transactions.parquet"))
     two_phase(spark, data_dir, scratch, "transactions", TRANSACTIONS, "txn_id",
-              lambda s, b: streams.append_to_files(stateful.keyed_sequence_stream(s), f"{b}/out", f"{b}/ck"))
+              lambda s, b: streams.keyed_sequence_job(s, f"{b}/out", f"{b}/ck"))
     got = spark.read.parquet(f"{scratch}/out").select("account_id", "txn_id", "amount", "running_amount", "n")
     exp = transactions.keyed_sequence(txns).select("account_id", "txn_id", "amount", "running_amount", "n")
     assert rounded(got.collect()) == rounded(exp.collect())
