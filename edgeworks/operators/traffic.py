@@ -9,7 +9,7 @@ aggregation, so a hot domain costs one partial row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeworks.functions.eventtime import event_day, event_hour, event_timestamp
@@ -260,3 +260,23 @@ def route_summary(routed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("domains"),
     )
 
+
+def busy_periods(records: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """``domain, session_start, session_end, rows, traffic``: stretches of event time without a longer pause.
+
+    Times are whole minutes, so each domain's rows are first totalled by minute.  The window that
+    finds the pauses then sees one row for each minute at most, however hot a domain is.
+    Records whose time is no valid date-time are left out.
+    """
+    timed = records.withColumn("_at", event_timestamp("time")).where(F.col("_at").isNotNull())
+    minutes = timed.groupBy("domain", "_at").agg(F.count(F.lit(1)).alias("_n"), F.sum("traffic").alias("_t"))
+    in_order = Window.partitionBy("domain").orderBy("_at")
+    pause = F.unix_seconds("_at") - F.unix_seconds(F.lag("_at").over(in_order))
+    starts = minutes.withColumn("_new", F.coalesce(pause > gap_minutes * 60, F.lit(True)).cast("int"))
+    periods = starts.withColumn("_period", F.sum("_new").over(in_order))
+    return periods.groupBy("domain", "_period").agg(
+        F.min("_at").alias("session_start"),
+        F.max("_at").alias("session_end"),
+        F.sum("_n").alias("rows"),
+        F.sum("_t").alias("traffic"),
+    ).drop("_period")

@@ -250,3 +250,8 @@ def clean_domain_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
     each distinct line before parsing keeps them from inflating the totals.
     """
     return traffic.domain_totals(ingest.access_records(dedup_access_lines(spark, folder)))
+
+
+def domain_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each domain's busy periods: stretches of event time without a pause of more than an hour."""
+    return traffic.busy_periods(_records(spark, folder))

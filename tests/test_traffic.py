@@ -108,3 +108,18 @@ def test_percentiles_rank_error(spark):
     vals = [f"1,a,{v}" for v in range(1, 1001)]
     (_, n, p50, p95, p99), = bag(traffic.traffic_percentiles(records(spark, vals)))
     assert n == 1000 and abs(p50 - 500) <= 10 and abs(p95 - 950) <= 10 and abs(p99 - 990) <= 10
+
+
+def test_busy_periods_break_after_more_than_an_hour(spark):
+    times = {"a": [202603021200, 202603021300, 202603021300, 202603021401, 202603022359, 202603030010], "": [202603021200, 1234567]}
+    rows = [(i, t, d, float(i)) for i, (d, t) in enumerate((d, t) for d, ts in times.items() for t in ts)]
+    records = spark.createDataFrame(rows, "seq long, time long, domain string, traffic double").repartition(3)
+    got = traffic.busy_periods(records).selectExpr(
+        "domain", "date_format(session_start, 'ddHHmm')", "date_format(session_end, 'ddHHmm')", "rows", "traffic"
+    )
+    assert sorted(map(tuple, got.collect())) == [
+        ("", "021200", "021200", 1, 6.0),
+        ("a", "021200", "021300", 3, 3.0),
+        ("a", "021401", "021401", 1, 3.0),
+        ("a", "022359", "030010", 2, 9.0),
+    ]
