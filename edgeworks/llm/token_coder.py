@@ -1,137 +1,175 @@
 """Compression of token ids: an adaptive context-mixing range coder over independent blocks.
 
-An id below 65536 is coded as four digits of 4 bits, the highest first.  Three models predict a
-digit from the digits before it: order 0 from nothing else, order 1 also from the id before,
-order 2 from the two ids before.  Each keeps cumulative frequencies that move towards what it
-has seen.  The mix is their weighted sum; a context's weight grows with how often it was used.
+Three models predict the next id, and each gets a share of the code range:
+
+* order 0 knows how often every id came up in the block so far, on top of a falling start
+  curve, so it can code any id.  Its counts are renewed when the block has doubled in length.
+* order 1 names the id that last followed the id before, order 2 the one that last followed
+  the two ids before.  A context's share grows while its guesses come true and falls when
+  they don't; where both name the same id, their shares add up.
 
 Every block of ``BLOCK`` ids starts with fresh models and has its own header (number of ids,
 CRC-32 of the ids, number of code words), so a damaged block is noticed and costs no other.
-As blocks are independent, up to ``LANES`` of them are coded side by side with numpy, one digit of
+As blocks are independent, up to ``LANES`` of them are coded side by side with numpy, one id of
 each at a time.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import cached_property
 
 import numpy as np
 
 BLOCK, LANES = 2048, 1024
 
-#: Every frequency table sums to TOTAL.  The last of a row's 16 numbers tells how often it was used.
-TOTAL = 1 << 11
-_ROWS = (512, 1024, 1024)
-_RATES = (5, 2, 2)
-#: Weight of order 1 and 2 by use of the context; order 0 always has BASE.  The sum stays below 16.
-_WEIGHTS = (np.array([0, 2, 3, 4]), np.array([0, 4, 6, 7]))
-_BASE = 4
+#: Order 0: sum of the start curve, what every id of the block adds, and the first length at which it counts.
+_CURVE, _SEEN, _FIRST_COUNT = 1 << 19, 1 << 10, 16
+#: Contexts that order 1 and order 2 tell apart in a block.
+_CONTEXTS = 2048
+_TOP_BITS = np.uint32(33 - _CONTEXTS.bit_length())
+_MIX = np.array([0x9E3779B1, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
+#: Shares of order 1 and 2 beside order 0's 1, by how many of the context's last guesses came true.
+_SHARES = (np.array([0, 0.1, 0.5, 1.5]), np.array([0, 0.5, 2.0, 6.0]))
 _HEADER = np.dtype([("ids", "<u4"), ("crc32", "<u4"), ("words", "<u4")])
 
 
-def _start_rows() -> np.ndarray:
-    """Order-0 rows before any id: low ids are frequent, about as 1 / (id + 60), in vocabularies built by merges."""
-    mass = np.concatenate([[0], np.cumsum(1 / (np.arange(1 << 16) + 60.0))])
-    rows = np.zeros((_ROWS[0], 16), dtype=np.int16)
-    share = np.arange(1, 16) / 16
-    rows[:, :15] = share * TOTAL
-    for depth, (first, nodes) in enumerate(((0, 1), (1, 16), (17, 256))):
-        step = 1 << (12 - 4 * depth)
-        edges = mass[np.arange(nodes)[:, None] * 16 * step + np.arange(17) * step]
-        part = (edges[:, 1:16] - edges[:, :1]) / (edges[:, 16:] - edges[:, :1])
-        rows[first : first + nodes, :15] = np.arange(1, 16) + part * (TOTAL - 16)
-    return rows
-
-
-_FRESH = [_start_rows(), *(np.tile(np.append(np.arange(1, 16) * TOTAL // 16, 0), (n, 1)).astype(np.int16) for n in _ROWS[1:])]
-#: Where a row's numbers move after each digit; neighbours stay at least 1 apart.
-_GOALS = np.array([[i + 1 if i < d else TOTAL - 15 + i for i in range(15)] + [TOTAL - 1] for d in range(16)], dtype=np.int16)
-#: numpy moves a whole row faster as one item.
-_ROW = np.dtype("V32")
-_GOALS = _GOALS.view(_ROW).reshape(-1)
-
-
-def _take(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return rows.take(at).view(np.int16).reshape(-1, 16)
-
-
-class _Models:
-    """The three models of every block that is being coded."""
+def _start_curve() -> np.ndarray:
+    """Cumulative frequencies before any id: about as 1 / (id + 60), as vocabularies built by merges have them."""
+    mass = np.cumsum(1 / (np.arange(1 << 16) + 60.0))
+    own = (mass / mass[-1] * (_CURVE - (1 << 16))).astype(np.int64) + np.arange(1, (1 << 16) + 1)
+    return np.concatenate([[0], own]).astype(np.int32)
+
+
+_BELOW = _start_curve()
+_ID_AT = np.repeat(np.arange(1 << 16, dtype=np.int32), np.diff(_BELOW))
+
+
+class _Counts:
+    """Order 0: the ids that every block had when it was ``n`` ids long."""
+
+    def __init__(self, seen: np.ndarray):
+        lanes, self.n = seen.shape
+        ids = np.sort(seen.astype(np.uint16), axis=1).astype(np.int32)
+        first = np.zeros(ids.shape, dtype=np.int32)
+        first[:, 1:] = np.arange(1, self.n, dtype=np.int32) * (ids[:, 1:] != ids[:, :-1])
+        self.ids = ids.reshape(-1)
+        self.starts = _BELOW[self.ids] + _SEEN * np.maximum.accumulate(first, axis=1).reshape(-1)
+        self.base = np.arange(lanes) * self.n
+        self.total = _CURVE + _SEEN * self.n
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        return self.ids.astype(np.uint32) + (np.repeat(np.arange(len(self.base), dtype=np.uint32), self.n) << np.uint32(16))
+
+    def ranges(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of each id begins and how long it is; ``ids`` has a row for each block."""
+        if not self.n:
+            return _BELOW[ids], _BELOW[ids + 1] - _BELOW[ids]
+        wanted = (ids + (np.arange(len(ids)) << 16)[:, None]).astype(np.uint32)
+        upto = np.searchsorted(self._keys, wanted.reshape(-1), side="right").astype(np.int32).reshape(ids.shape)
+        last = np.maximum(upto - 1, 0)
+        added = _SEEN * (upto - self.base[:, None].astype(np.int32))
+        begin = np.where(self._keys[last] == wanted, self.starts[last], _BELOW[ids] + added)
+        return begin, _BELOW[ids + 1] + added - begin
+
+    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id of each block whose share holds ``value``, where that begins and how long it is."""
+        if not self.n:
+            ids = _ID_AT[value]
+            return ids, _BELOW[ids], _BELOW[ids + 1] - _BELOW[ids]
+        at, step = self.base, self.n >> 1
+        while step:
+            at = at + (self.starts.take(at + (step - 1)) <= value) * at.dtype.type(step)
+            step >>= 1
+        at = at + (self.starts.take(at) <= value)
+        added = (_SEEN * (at - self.base)).astype(np.int32)
+        last = np.maximum(at - 1, self.base)
+        known, begin = self.ids[last], self.starts[last]
+        inside = (begin <= value) & (value < _BELOW[known + 1] + added)
+        ids = np.where(inside, known, _ID_AT[np.minimum(np.maximum(value - added, 0), _CURVE - 1)])
+        begin = np.where(inside, begin, _BELOW[ids] + added)
+        return ids, begin, _BELOW[ids + 1] + added - begin
+
+
+class _Guesses:
+    """Orders 1 and 2 of every block: the id that last followed a context, and how far to trust it."""
 
     def __init__(self, lanes: int):
-        self.tables = [np.tile(fresh, (lanes, 1)).view(_ROW).reshape(-1) for fresh in _FRESH]
-        self.bases = [np.arange(lanes) * n for n in _ROWS]
-        self.weights = [np.repeat(w[:, None], 16, axis=1).astype(np.int16).view(_ROW).reshape(-1) for w in _WEIGHTS]
-        self.before = [np.zeros(lanes, dtype=np.int64), np.zeros(lanes, dtype=np.int64)]
-
-    def mix(self, depth: int, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cumulative frequencies of the next digit, and their sum."""
-        place = node * 5 + depth
-        one, two = self.before
-        plain = node + (0, 1, 17)[depth] if depth < 3 else 273 + node % 239
-        first = (one * 0x9E3779B1 + place * 0x85EBCA6B >> 15) & (_ROWS[1] - 1)
-        second = (one * 0x27D4EB2F + two * 0x165667B1 + place * 0xC2B2AE35 >> 15) & (_ROWS[2] - 1)
-        self.at = [base + row for base, row in zip(self.bases, (plain, first, second))]
-        self.rows = [_take(table, at) for table, at in zip(self.tables, self.at)]
-        mixed, total = self.rows[0] * np.int16(_BASE), _BASE
-        for rows, weights, by_use in zip(self.rows[1:], self.weights, _WEIGHTS):
-            use = rows[:, 15] >> 9
-            mixed += rows * _take(weights, use)
-            total = total + by_use[use]
-        total = total * TOTAL
-        mixed[:, 15] = total
-        return mixed, total
-
-    def learn(self, digit: np.ndarray) -> None:
-        goals = _take(_GOALS, digit)
-        for table, at, rows, rate in zip(self.tables, self.at, self.rows, _RATES):
-            rows += (goals - rows) >> rate
-            table[at] = rows.view(_ROW).reshape(-1)
-
-    def next_id(self, ids: np.ndarray) -> None:
-        self.before = [ids, self.before[0]]
-
-
-def _limits(mixed: np.ndarray, digit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cumulative frequency below a digit, and the digit's own."""
-    flat, at = mixed.reshape(-1), np.arange(len(digit)) * 16 + digit
-    high = flat[at].astype(np.uint64)
-    low = np.where(digit > 0, flat[at - 1], 0).astype(np.uint64)
-    return low, high - low
+        self.tables = [np.zeros(lanes * _CONTEXTS, dtype=np.int32) for _ in _SHARES]  # id * 4 + trust
+        self.base = np.arange(lanes) * _CONTEXTS
+        self.one = self.two = np.zeros(lanes, dtype=np.uint32)
+
+    def weigh(self, total: int) -> None:
+        """Set the shares beside an order 0 of ``total``."""
+        self.shares = [(s * total).astype(np.int64) for s in _SHARES]
+
+    def next(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Order 2's id and share, and order 1's."""
+        first = self.one * _MIX[0] >> _TOP_BITS
+        second = self.one * _MIX[1] + self.two * _MIX[2] >> _TOP_BITS
+        self.at = (self.base + first, self.base + second)
+        self.found = [table[at] for table, at in zip(self.tables, self.at)]
+        (id1, share1), (id2, share2) = ((f >> 2, s[f & 3]) for f, s in zip(self.found, self.shares))
+        agreed = share1 * ((id1 == id2) & (share2 > 0))
+        return id2, share2 + agreed, id1, share1 - agreed
+
+    def learn(self, ids: np.ndarray) -> None:
+        fresh = ids * 4 + 1
+        for table, at, found in zip(self.tables, self.at, self.found):
+            trust = found & 3
+            right = found >> 2 == ids
+            doubted = (trust > 1) & ~right
+            kept = found + np.where(right, trust < 3, -1)
+            table[at] = np.where((right & (trust > 0)) | doubted, kept, fresh)
+        self.one, self.two = ids.astype(np.uint32), self.one
 
 
 _FULL, _LEAST, _SHIFT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
 
 
+def _stages(size: int) -> list[tuple[int, int]]:
+    """Stretches of a block that share one order 0; each starts where its counts end."""
+    cuts = [0]
+    while (at := max(_FIRST_COUNT, 2 * cuts[-1])) < size:
+        cuts.append(at)
+    return list(zip(cuts, [*cuts[1:], size]))
+
+
 def _encode_lanes(blocks: np.ndarray) -> list[bytes]:
     """Code words of blocks of one size, one block in each row."""
-    lanes, longest = blocks.shape
+    lanes, size = blocks.shape
     low, span = np.zeros(lanes, dtype=np.uint64), np.full(lanes, _FULL)
-    words, count = np.zeros((lanes, 3 * longest + 8), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
-    models = _Models(lanes)
-    for i in range(longest):
-        ids = blocks[:, i]
-        for depth in range(4):
-            digit = ids >> (12 - 4 * depth) & 15
-            mixed, total = models.mix(depth, ids >> (16 - 4 * depth))
-            below, own = _limits(mixed, digit)
-            unit = span // total.astype(np.uint64)
-            low += unit * below
-            span = unit * own
-            models.learn(digit)
+    words, count = np.zeros((2 * size + 8, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
+    guesses = _Guesses(lanes)
+    for start, stop in _stages(size):
+        counts = _Counts(blocks[:, :start])
+        guesses.weigh(counts.total)
+        columns = (np.ascontiguousarray(x.T) for x in (blocks[:, start:stop], *counts.ranges(blocks[:, start:stop])))
+        for ids, begin, own in zip(*columns):
+            id2, share2, id1, share1 = guesses.next()
+            guessed = share2 + share1
+            by_two = (ids == id2) & (share2 > 0)
+            by_one = (ids == id1) & (share1 > 0) & ~by_two
+            below = np.where(by_two, 0, np.where(by_one, share2, guessed + begin))
+            own = np.where(by_two, share2, np.where(by_one, share1, own))
+            unit = span // (guessed + counts.total).astype(np.uint64)
+            low += unit * below.astype(np.uint64)
+            span = unit * own.astype(np.uint64)
+            guesses.learn(ids)
             full = np.flatnonzero(span < _LEAST)
-            if len(full):
-                words[full, count[full]] = low[full] >> np.uint64(32)  # may exceed 16 bits: a carry
+            while len(full):
+                words[count[full], full] = low[full] >> np.uint64(32)  # may exceed 16 bits: a carry
                 count[full] += 1
                 low[full] = (low[full] & np.uint64(0xFFFFFFFF)) << _SHIFT
                 span[full] <<= _SHIFT
-        models.next_id(ids)
+                full = full[span[full] < _LEAST]
     for shift in (32, 16, 0):
-        words[np.arange(lanes), count] = (low >> np.uint64(shift)) & np.uint64(0xFFFFFFFF if shift == 32 else 0xFFFF)
+        words[count, np.arange(lanes)] = (low >> np.uint64(shift)) & np.uint64(0xFFFFFFFF if shift == 32 else 0xFFFF)
         count += 1
     for j in range(int(count.max()) - 1, 0, -1):
-        words[:, j - 1] += words[:, j] >> 16
-    plain = words.astype("<u2")
+        words[j - 1] += words[j] >> 16
+    plain = np.ascontiguousarray(words[: count.max()].astype("<u2").T)
     return [plain[k, : count[k]].tobytes() for k in range(lanes)]
 
 
@@ -142,28 +180,32 @@ def _decode_lanes(words: list[np.ndarray], size: int) -> np.ndarray:
     stream = np.concatenate([*words, np.zeros(4, dtype="<u2")]).astype(np.uint64)
     code = stream[starts] << np.uint64(32) | stream[starts + 1] << _SHIFT | stream[starts + 2]
     at, span = starts + 3, np.full(lanes, _FULL)
-    out, models = np.zeros((lanes, size), dtype=np.int64), _Models(lanes)
-    for i in range(size):
-        ids = np.zeros(lanes, dtype=np.int64)
-        for depth in range(4):
-            mixed, total = models.mix(depth, ids)
+    out, guesses = np.zeros((size, lanes), dtype=np.int64), _Guesses(lanes)
+    for start, stop in _stages(size):
+        counts = _Counts(out[:start].T)
+        guesses.weigh(counts.total)
+        for i in range(start, stop):
+            id2, share2, id1, share1 = guesses.next()
+            guessed = share2 + share1
+            total = guessed + counts.total
             unit = span // total.astype(np.uint64)
-            value = np.minimum(code // unit, (total - 1).astype(np.uint64)).astype(np.int16)
-            passed = np.bitwise_count((mixed <= value[:, None]).view("<u8"))  # the row's last number is never passed
-            digit = (passed[:, 0] + passed[:, 1]).astype(np.int64)
-            below, own = _limits(mixed, digit)
-            code -= unit * below
-            span = unit * own
-            models.learn(digit)
+            value = np.minimum(code // unit, (total - 1).astype(np.uint64)).astype(np.int64)
+            ids, begin, own = counts.find(np.maximum(value - guessed, 0))
+            by_two, by_guess = value < share2, value < guessed
+            ids = np.where(by_two, id2, np.where(by_guess, id1, ids))
+            below = np.where(by_two, 0, np.where(by_guess, share2, guessed + begin))
+            own = np.where(by_two, share2, np.where(by_guess, share1, own))
+            code -= unit * below.astype(np.uint64)
+            span = unit * own.astype(np.uint64)
+            guesses.learn(ids)
             full = np.flatnonzero(span < _LEAST)
-            if len(full):
+            while len(full):
                 code[full] = code[full] << _SHIFT | stream[np.minimum(at[full], len(stream) - 1)]
                 at[full] += 1
                 span[full] <<= _SHIFT
-            ids = ids << 4 | digit
-        models.next_id(ids)
-        out[:, i] = ids
-    return out
+                full = full[span[full] < _LEAST]
+            out[i] = ids
+    return out.T
 
 
 def _groups(sizes: np.ndarray) -> list[np.ndarray]:

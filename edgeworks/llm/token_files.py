@@ -11,6 +11,7 @@ rows are all kept, next to each other.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +21,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from edgeworks.llm.bpe import PIECE
+from edgeworks.llm.bpe import WIDE_SPACES
+from edgeworks.llm.textbatch import IS_SEPARATOR, TextBatch, slices
 from edgeworks.llm.token_coder import BLOCK, LANES, decode_ids, encode_ids
 
 END_ID = 2
 #: Ids after which a segment is closed; a document is never split.
 SEGMENT_IDS = BLOCK * LANES
 #: Pieces an encoder remembers before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
+_IS_LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
+_IS_SIGN = np.array([0x20 < b < 0x7F for b in range(256)]) & ~_IS_LETTER
+#: White space beyond ASCII as UTF-8 bytes, by their number.
+_WIDE_SPACES = {n: [int.from_bytes(c.encode()) for c in WIDE_SPACES if len(c.encode()) == n] for n in (2, 3)}
 
 _SEGMENT = pa.schema(
     [
@@ -41,22 +47,67 @@ _SEGMENT = pa.schema(
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that remembers the ids of pieces it has seen."""
+    """A byte-level BPE tokenizer that encodes every distinct piece of a batch once and remembers it.
+
+    Pieces are what the tokenizer's split pattern never joins: see :func:`piece_starts`.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        self._names = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        pieces, known = PIECE.findall(text), self._known
-        new = list({p for p in pieces if p not in known})
-        if new:
-            if len(known) + len(new) > CACHED_PIECES:
-                known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = np.array(found.ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join([known[p] for p in pieces]), dtype="<u4")
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``END_ID``, and how many each text has."""
+        batch = TextBatch(texts)
+        cuts = piece_starts(batch, self._names)
+        limits = pa.py_buffer(np.append(cuts, len(batch.data)).astype(np.int64))
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts), [None, limits, pa.py_buffer(batch.data)])
+        distinct = pieces.dictionary_encode()
+        ids = pa.array(self._ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[: len(ids) + 1] // 4
+        flat = np.frombuffer(data, "<u4")[: ends[-1]] if ends[-1] else np.zeros(0, "<u4")
+        at = ends[np.searchsorted(cuts, batch.limits)]
+        return np.insert(flat, at[1:], END_ID), np.diff(at) + 1
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        known = self._known
+        new = [p for p in pieces if p not in known]
+        if len(known) + len(new) > CACHED_PIECES:
+            known.clear()
+            new = pieces
+        for a in range(0, len(new), 4096):  # an encoding takes about a kilobyte until it is read
+            part = new[a : a + 4096]
+            for piece, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                known[piece] = array("I", found.ids).tobytes()
+        return [known[p] for p in pieces]
+
+
+def piece_starts(batch: TextBatch, names: list[bytes]) -> np.ndarray:
+    """First byte of every piece.
+
+    Pieces start with a text, with white space after another character, and with an ASCII sign or
+    digit after an ASCII letter.  ``names`` are tokens with a name of their own, which stay whole.
+    """
+    space = IS_SEPARATOR[batch.data]
+    leads = np.flatnonzero(batch.data >= 0xC2)
+    lead, second, third = (batch.padded[leads + k].astype(np.int32) for k in range(3))
+    for width, code in ((2, lead << 8 | second), (3, lead << 16 | second << 8 | third)):
+        found = leads[np.isin(code, _WIDE_SPACES[width])]
+        for k in range(width):
+            space[found + k] = True
+    begins = space.copy()
+    begins[1:] &= ~space[:-1]
+    begins[1:] |= _IS_LETTER[batch.data[:-1]] & _IS_SIGN[batch.data[1:]]
+    data = batch.data.tobytes()
+    for name in names:
+        at = data.find(name)
+        while at >= 0:
+            begins[at + 1 : at + len(name)] = False
+            at = data.find(name, at + 1)
+    begins[batch.limits[:-1][np.diff(batch.limits) > 0]] = True
+    return np.flatnonzero(begins)
 
 
 def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
@@ -67,20 +118,21 @@ def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, file, segment = Encoder(shared.value), TaskContext.get().partitionId(), 0
-        doc_ids, parts, size = [], [], 0
+        doc_ids, lengths, parts, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
-            row = {"file": file, "segment": segment, "doc_ids": doc_ids, "lengths": [len(p) for p in parts]}
+            row = {"file": file, "segment": segment, "doc_ids": doc_ids, "lengths": lengths}
             return pa.RecordBatch.from_pylist([row | {"blocks": encode_ids(np.concatenate(parts))}], _SEGMENT)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                doc_ids.append(doc_id)
-                parts.append(np.append(tokens.encode(text or ""), np.uint32(END_ID)))
-                size += len(parts[-1])
-                if size >= SEGMENT_IDS:
-                    yield close()
-                    doc_ids, parts, size, segment = [], [], 0, segment + 1
+        for batch in slices(batches, "text"):
+            ids, counts = tokens.encode(batch.column(1))
+            doc_ids += batch.column(0).to_pylist()
+            lengths += counts.tolist()
+            parts.append(ids)
+            size += len(ids)
+            if size >= SEGMENT_IDS:
+                yield close()
+                doc_ids, lengths, parts, size, segment = [], [], [], 0, segment + 1
         if parts:
             yield close()
 
