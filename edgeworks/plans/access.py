@@ -126,15 +126,16 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_routing(spark: SparkSession, folder: str) -> DataFrame:
-    """Each record with its route, placed in the output partition numbered by that route.
+    """Each record with its route, placed in the output partitions that belong to that route.
 
-    The routed records are also written split by route under the checkpoint folder.
+    Every route has an equal share of the session's shuffle partitions, so that a busy route
+    isn't left to one task: ``partition id div share`` is the route.  The routed records are also
+    written split by route under the checkpoint folder.
     """
     routed = routing.route_records(_records(spark, folder), read_table(spark, folder, "route_rules"))
-    placed = routing.place_by_route(routed)
-    out = work_dir(spark, "domain_routing")
-    routing.write_by_route(placed, out)
-    return placed
+    routing.write_by_route(routed, work_dir(spark, "domain_routing"))
+    share = int(spark.conf.get("spark.sql.shuffle.partitions")) // routing.ROUTES
+    return routing.place_by_route(routed, spread=max(share, 1))
 
 
 def route_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,11 +144,19 @@ def route_traffic_summary(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.route_summary(routed)
 
 
-def labelled_text_output(spark: SparkSession, folder: str, label: str = "access") -> DataFrame:
-    """Records as ``label> AccessLog{...}`` text lines, written as text files to a folder."""
+def labelled_text_output(
+    spark: SparkSession, folder: str, label: str = "access", one_file: bool = False, out: str | None = None
+) -> DataFrame:
+    """Records as ``label> AccessLog{...}`` text lines, written as text files to a new folder.
+
+    ``out`` defaults to a folder of the run's own.  With ``one_file`` a single task writes all lines
+    to one file, which only suits outputs that one disk and one task can take.
+    """
     text = traffic.access_log_text(_records(spark, folder), label)
-    out = work_dir(spark, "labelled_text_output")
-    text.select("line").write.mode("errorifexists").text(out)
+    lines = text.select("line")
+    if one_file:
+        lines = lines.repartition(1)  # unlike coalesce, leaves parsing to many tasks
+    lines.write.mode("errorifexists").text(out or work_dir(spark, "labelled_text_output"))
     return text
 
 

@@ -304,9 +304,6 @@ UNION ALL
 SELECT 'topic' AS origin, decode(value) AS value FROM log_messages
 WHERE topic = 'edge-access' AND value IS NOT NULL AND try(decode(value)) IS NOT NULL"""
 
-USER_DEFINED_SOURCE_READ = "SELECT seq, source_file, value FROM access_lines"
-
-
 REDELIVERED_LOG_FILES = r"""WITH t AS (SELECT regexp_replace(source_file, '\.1$', '') AS file, source_file LIKE '%.1' AS again, value
            FROM access_lines),
 o AS (SELECT file, value FROM t WHERE NOT again),
@@ -391,7 +388,6 @@ def reference_sql() -> dict[str, str]:
         "hash_value_check": HASH_VALUE_CHECK,
         "co_flat_map_lines": CO_FLAT_MAP_LINES,
         "union_log_sources": UNION_LOG_SOURCES,
-        "user_defined_source_read": USER_DEFINED_SOURCE_READ,
         "stream_small_then_large_alerts": SMALL_THEN_LARGE_ALERTS,
         "redelivered_log_files": REDELIVERED_LOG_FILES,
         "clean_domain_traffic_totals": CLEAN_DOMAIN_TRAFFIC_TOTALS,

@@ -1,4 +1,4 @@
-"""Streaming jobs, and the batch jobs built on user functions and user sources.
+"""Streaming jobs, and the batch jobs built on user functions.
 
 Each ``*_job`` function takes a streaming DataFrame plus output and checkpoint
 folders, runs the stream until the available input is processed, and can be
@@ -13,6 +13,8 @@ with identical content, and absolute (never incremental) values in upserts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,7 +27,6 @@ from edgeworks.schemas import TRAFFIC_HASH, TRAFFIC_STORE, TRANSACTIONS, schema_
 from edgeworks.session import work_dir
 from edgeworks.sinks.console import print_rows
 from edgeworks.sinks.store import VersionedTable, upsert_rows, versioned_upsert
-from edgeworks.sources import custom
 from edgeworks.sources.tables import balanced, read_table, stream_table
 from edgeworks.sources.topic import stream_topic_export
 from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state, running_with_totals
@@ -172,6 +173,13 @@ class TrafficUpsertJob:
     of the per-domain state (printed and, optionally, written as text); advance
     the state; upsert each touched domain's absolute total into the store.  The
     batch is persisted while its outputs are written and released afterwards.
+
+    The store is a file table under ``base`` unless ``writer`` is given: it then gets the
+    updates of every batch, ``(domain, traffic)`` or for ``store_kind="hash"``
+    ``(hash_name, field, value)``, and writes them to a database or key-value service, as
+    :func:`~edgeworks.sinks.store.jdbc_upsert` and
+    :func:`~edgeworks.sinks.store.hash_upsert_partitions` do.  A batch may come twice, with
+    the same values.
     """
 
     def __init__(
@@ -182,6 +190,7 @@ class TrafficUpsertJob:
         print_records: bool = True,
         text_sink: bool = False,
         running_sink: bool = False,
+        writer: Callable[[DataFrame], None] | None = None,
     ):
         self.spark = spark
         self.base = base
@@ -189,6 +198,7 @@ class TrafficUpsertJob:
         self.print_records = print_records
         self.text_sink = text_sink
         self.running_sink = running_sink
+        self.writer = writer
         schema = TRAFFIC_HASH if store_kind == "hash" else TRAFFIC_STORE
         self.store = VersionedTable(spark, f"{base}/store", schema)
         self.state = VersionedTable(spark, f"{base}/state", TRAFFIC_STATE)
@@ -256,6 +266,9 @@ class TrafficUpsertJob:
             if self.store_kind is None:
                 return
             updates, keys, values = self._updates(totals)
+            if self.writer:
+                self.writer(updates)
+                return
             self.store.write(upsert_rows(self.store.read(at_most=batch_id), updates, keys, values), batch_id + 1)
         finally:
             totals.unpersist()
@@ -644,9 +657,3 @@ def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parse_lines_with_setup(read_table(spark, folder, "access_lines"))
     write_outcomes(parsed, f"{base}/out", 0)
     return read_outcomes(spark, f"{base}/out")[0]
-
-
-def user_defined_source_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Access lines read through the partitioned user-written source."""
-    custom.register(spark)
-    return spark.read.format(custom.AccessLineSource.name()).load(f"{folder.rstrip('/')}/access_lines.parquet")

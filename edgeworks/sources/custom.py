@@ -1,126 +1,101 @@
-"""A user-written, partitioned data source for access-log line tables.
+"""A user-written, partitioned data source for log lines in ``.xz`` archives, which Spark can't read itself.
 
-Shows how teams plug their own readers into Spark with the Python data source
-API: the reader splits its input into partitions (one per parquet row group),
-Spark reads the partitions in parallel tasks, and the streaming reader hands
-out row groups as offsets so that a query can be stopped (cancelled) with
-``query.stop()`` and resumed from its checkpoint.
+Shows how teams plug their own readers into Spark with the Python data source API.
+Every archive is one partition, read by one task; the Spark driver only lists names.
+A stream's offsets are the names of the archives that were there, so an archive may
+arrive under any name, and a query can be stopped (cancelled) with ``query.stop()``
+and resumed from its checkpoint.  Move old archives away to keep the list short.
 
-Options: ``path`` (a parquet file or a folder of parquet files holding
-``seq, source_file, value``) and, for streams, ``maxRowGroupsPerTrigger``.
+Option ``path`` is the folder.  Lines end at a line feed and keep a carriage return;
+bytes that aren't UTF-8 become replacement characters.  Archives must arrive whole,
+by a rename; names that start with a dot or an underscore are left alone.
 """
 
 from __future__ import annotations
 
-import os
+import lzma
+import posixpath
+from itertools import batched
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
-SCHEMA = "seq long, source_file string, value string"
+SCHEMA = "archive string, line long, value string"
+LINES_AT_ONCE = 10_000
 
 
-class RowGroupPartition(InputPartition):
-    def __init__(self, path: str, row_group: int):
-        super().__init__((path, row_group))
-        self.path = path
-        self.row_group = row_group
-
-
-def _filesystem(path: str):
+def open_filesystem(path: str):
     """The pyarrow filesystem for ``path`` (local, HDFS, S3, ...) and the path inside it."""
     from pyarrow import fs
 
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(path)
-
-
-def _files(path: str) -> list[tuple[object, str]]:
-    from pyarrow import fs as pafs
+    if path.startswith("file:"):
+        path = "/" + path[5:].lstrip("/")
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
-    filesystem, root = _filesystem(path)
-    info = filesystem.get_file_info(root)
-    if info.type == pafs.FileType.Directory:
-        found = filesystem.get_file_info(pafs.FileSelector(root, recursive=False))
-        names = sorted(
-            f.path for f in found if f.path.endswith(".parquet") and not os.path.basename(f.path).startswith((".", "_"))
-        )
-        return [(filesystem, n) for n in names]
-    return [(filesystem, root)]
 
+class _Archives:
+    """What the batch and the stream reader share: listing and reading archives."""
 
-def _row_groups(path: str) -> list[RowGroupPartition]:
-    import pyarrow.parquet as pq
-
-    parts = []
-    scheme = path.split("://", 1)[0] + "://" if "://" in path else ""
-    for filesystem, name in _files(path):
-        with filesystem.open_input_file(name) as handle:
-            groups = pq.ParquetFile(handle).num_row_groups
-        location = f"{scheme}{name}" if scheme and "://" not in name else name
-        parts.extend(RowGroupPartition(location, i) for i in range(groups))
-    return parts
+    def __init__(self, options):
+        self.path = options["path"]
 
+    def names(self) -> list[str]:
+        from pyarrow import fs
 
-def _read_row_group(part: RowGroupPartition):
-    import pyarrow.parquet as pq
+        filesystem, root = open_filesystem(self.path)
+        found = (posixpath.basename(f.path) for f in filesystem.get_file_info(fs.FileSelector(root)) if f.is_file)
+        return sorted(name for name in found if name.endswith(".xz") and name[0] not in "._")
 
-    filesystem, name = _filesystem(part.path)
-    with filesystem.open_input_file(name) as handle:
-        table = pq.ParquetFile(handle).read_row_group(part.row_group, columns=["seq", "source_file", "value"])
-    yield from table.to_batches()
+    def read(self, partition: InputPartition):
+        import pyarrow as pa
 
+        filesystem, root = open_filesystem(self.path)
+        with filesystem.open_input_file(posixpath.join(root, partition.value)) as packed, lzma.open(packed) as lines:
+            for part in batched(enumerate(lines), LINES_AT_ONCE):
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "archive": [partition.value] * len(part),
+                        "line": [number for number, _ in part],
+                        "value": [line.removesuffix(b"\n").decode(errors="replace") for _, line in part],
+                    }
+                )
 
-class AccessLineReader(DataSourceReader):
-    def __init__(self, options):
-        self.path = options["path"]
 
+class ArchiveReader(_Archives, DataSourceReader):
     def partitions(self):
-        return _row_groups(self.path)
+        return [InputPartition(name) for name in self.names()]
 
-    def read(self, partition):
-        yield from _read_row_group(partition)
-
-
-class AccessLineStreamReader(DataSourceStreamReader):
-    def __init__(self, options):
-        self.path = options["path"]
-        self.per_trigger = int(options.get("maxRowGroupsPerTrigger", "0"))
 
+class ArchiveStreamReader(_Archives, DataSourceStreamReader):
     def initialOffset(self):
-        return {"row_group": 0}
+        return {"archives": []}
 
     def latestOffset(self):
-        return {"row_group": len(_row_groups(self.path))}
+        return {"archives": self.names()}
 
     def partitions(self, start, end):
-        groups = _row_groups(self.path)
-        return groups[start["row_group"] : end["row_group"]]
-
-    def read(self, partition):
-        yield from _read_row_group(partition)
+        return [InputPartition(name) for name in sorted(set(end["archives"]) - set(start["archives"]))]
 
     def commit(self, end):
         pass
 
 
-class AccessLineSource(DataSource):
-    """``spark.read.format("access_line_parquet").load(path)`` and the same for ``readStream``."""
+class LineArchiveSource(DataSource):
+    """``spark.read.format("line_archives").load(path)`` and the same for ``readStream``."""
 
     @classmethod
     def name(cls):
-        return "access_line_parquet"
+        return "line_archives"
 
     def schema(self):
         return SCHEMA
 
     def reader(self, schema):
-        return AccessLineReader(self.options)
+        return ArchiveReader(self.options)
 
     def streamReader(self, schema):
-        return AccessLineStreamReader(self.options)
+        return ArchiveStreamReader(self.options)
 
 
 def register(spark) -> None:
     """Make the source available to ``spark.read.format`` / ``spark.readStream.format``."""
-    spark.dataSource.register(AccessLineSource)
+    spark.dataSource.register(LineArchiveSource)

@@ -1,3 +1,4 @@
+import lzma
 import os
 
 from pyspark.sql import functions as F
@@ -50,22 +51,36 @@ def test_console_prints_every_row(spark, capsys):
     print_rows(df)
 
 
-def test_user_defined_source_batch_and_stream(spark, data_dir, scratch):
+def _archive(folder, name, data):
+    with lzma.open(f"{folder}/.{name}", "wb") as file:
+        file.write(data)
+    os.rename(f"{folder}/.{name}", f"{folder}/{name}")
+
+
+def test_line_archives_batch_and_stream(spark, scratch):
     custom.register(spark)
-    path = os.path.join(data_dir, "sf0.001", "access_lines.parquet")
-    got = spark.read.format("access_line_parquet").load(path)
-    assert bag(got) == bag(spark.read.parquet(path))
-    stream = spark.readStream.format("access_line_parquet").option("path", path).load()
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", os.path.join(scratch, "out"))
-        .option("checkpointLocation", os.path.join(scratch, "ck"))
-        .start()
-    )
+    folder = os.path.join(scratch, "archives")
+    os.mkdir(folder)
+    _archive(folder, "m.xz", "1,a,2\r\n\nédge".encode() + b"\xff\n")  # made-up lines, one with a bad byte
+    _archive(folder, "z.xz", b"")
+    first = [("m.xz", 0, "1,a,2\r"), ("m.xz", 1, ""), ("m.xz", 2, "édge\ufffd")]
+    assert sorted(map(tuple, spark.read.format("line_archives").load(folder).collect())) == first
+
+    def run():
+        stream = spark.readStream.format("line_archives").load(folder)
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").start(f"{scratch}/out")
+        query.processAllAvailable()
+        return query
+
+    query = run()
+    _archive(folder, "a.xz", b"early name\n")  # sorts before those already read
     query.processAllAvailable()
     query.stop()
     assert not query.isActive
-    assert spark.read.parquet(os.path.join(scratch, "out")).count() == spark.read.parquet(path).count()
+    _archive(folder, "n.xz", b"after a stop\n")
+    run().stop()
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+    assert got == sorted([*first, ("a.xz", 0, "early name"), ("n.xz", 0, "after a stop")])
 
 
 def test_synthetic_log_is_seeded_and_in_range(spark):
