@@ -12,9 +12,9 @@ A text's features are the weights of its insults and threats, summed by the kind
 a clause counts for what it says and not for single words.  A logistic layer gives the score.
 
 Insults are learned, as whole words or as word beginnings: ``learn`` compares toxic and clean
-labelled documents and keeps terms that are significantly more frequent in toxic ones and that
-occur there after many different words, which copied passages don't.  It uses at most
-``SAMPLE_ROWS`` documents of each label.  Part of them is kept apart to fit the logistic layer.
+labelled documents and keeps terms that are significantly more frequent in toxic ones.  Copied
+texts and passages count once, however many documents hold them, and a term counts in full where
+the words around it differ.  It uses at most ``SAMPLE_ROWS`` documents of each label.  Part of them is kept apart to fit the logistic layer.
 Without labelled documents of both kinds, only the words listed here count, with fixed weights.
 
 A null or empty text has no clauses and gets the lowest score.
@@ -39,8 +39,9 @@ STEMS = (4, 5, 6)
 #: Least log-likelihood ratio of a term, and its rise with the logarithm of the documents compared:
 #: more documents have more words, of which more would pass a fixed limit by chance.
 LEAST_RATIO, RATIO_RISE = 12.0, 2.5
-#: Least number of different words before a term, most terms.
-LEAST_CONTEXTS, MOST_TERMS = 5, 5000
+MOST_TERMS = 5000
+#: Words on each side of a term that tell its uses apart; longer than most fixed phrases.
+AROUND = 4
 #: Words after a negation that it reaches.
 NEGATION_REACH = 3
 
@@ -138,34 +139,43 @@ class ToxicityModel:
 
 
 def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text``, ``toxic`` and ``fits`` (kept for the logistic layer) of the labelled documents to learn from."""
+    """``text``, ``toxic`` and ``fits`` (kept for the logistic layer) of the different texts to learn from."""
     usable = labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     position = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
     counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     share = F.coalesce(*[F.when(F.col("toxic") == k, min(1.0, SAMPLE_ROWS / n)) for k, n in counts.items()], F.lit(0.0))
     chosen = F.broadcast(usable.filter(position < share))  # about SAMPLE_ROWS of each label
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select(
-        "text", F.col("toxic").cast("int").alias("toxic"), (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("fits")
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id")
+    return texts.select("text", F.col("toxic").cast("int").alias("toxic")).distinct().withColumn(
+        "fits", F.pmod(F.xxhash64("text"), F.lit(3)) == 0
     )
 
 
-def _terms(sample: DataFrame) -> DataFrame:
-    """``term``, ``toxic`` and ``context``, the word before, for every different word of every document."""
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """``word``, ``toxic`` and ``uses``: in how many different surroundings texts of that label first use the word.
+
+    The words before and the words after are counted apart, and the smaller count holds: inside a
+    copied passage at least one of them is always the same.  Beyond its ends a text differs from all others.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms, marks, contexts = [], [], []
-        for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        found, marks, befores, afters = [], [], [], []
+        for text, toxic, own in zip(*(column.to_pylist() for column in batch.columns)):
             words = _WORD.findall((text or "").lower())
-            different = dict(zip(reversed(words), reversed(["", *words[:-1]])))
-            for word, before in different.items():
-                forms = [word, *(f"{word[:n]}*" for n in STEMS if len(word) > n)]
-                terms += forms
-                contexts += [before] * len(forms)
-                marks += [toxic] * len(forms)
-        columns = [pa.array(terms, pa.string()), pa.array(marks, pa.int32()), pa.array(contexts, pa.string())]
-        return pa.RecordBatch.from_arrays(columns, names=["term", "toxic", "context"])
-
-    return map_texts(sample.select("text", "toxic"), "term string, toxic int, context string", run)
+            around = [own] * AROUND + words + [own] * AROUND
+            for word, i in dict(zip(reversed(words), range(len(words) - 1, -1, -1))).items():
+                found.append(word)
+                marks.append(toxic)
+                befores.append(" ".join(around[i : i + AROUND]))
+                afters.append(" ".join(around[i + AROUND + 1 : i + 2 * AROUND + 1]))
+        columns = [pa.array(found, pa.string()), pa.array(marks, pa.int32()), pa.array(befores, pa.string()), pa.array(afters, pa.string())]
+        return pa.RecordBatch.from_arrays(columns, names=["word", "toxic", "before", "after"])
+
+    texts = sample.select("text", "toxic", F.xxhash64("text").cast("string").alias("own"))
+    words = map_texts(texts, "word string, toxic int, before string, after string", run)
+    sides = F.posexplode(F.array(F.xxhash64("before"), F.xxhash64("after"))).alias("side", "near")
+    different = words.select("word", "toxic", sides).distinct().groupBy("word", "toxic", "side").count()
+    return different.groupBy("word", "toxic").agg(F.min("count").alias("uses"))
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -174,20 +184,20 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     sizes = {r["toxic"]: r["count"] for r in sample.filter("not fits").groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel()
-    toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    contexts = F.approx_count_distinct(F.when(F.col("toxic") == 1, F.col("context")))
-    counts = _terms(sample.filter("not fits")).groupBy("term").agg(
-        toxic.alias("a"), clean.alias("b"), contexts.alias("contexts")
+    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
+    terms = F.explode(F.array_compact(F.array("word", *stems))).alias("term")
+    uses = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("uses")).otherwise(0))
+    counts = _word_uses(sample.filter("not fits")).select(terms, "toxic", "uses").groupBy("term").agg(
+        uses(1).alias("a"), uses(0).alias("b")
     )
     share = sizes[1] / (sizes[0] + sizes[1])
     total = F.col("a") + F.col("b")
     part = lambda n, expected: F.when(n > 0, n * F.log(n / (total * expected))).otherwise(0.0)
     ratio = 2 * (part(F.col("a"), share) + part(F.col("b"), 1 - share))
     odds = F.log((F.col("a") + 0.5) / sizes[1]) - F.log((F.col("b") + 0.5) / sizes[0])
-    table = counts.select("term", "a", "contexts", ratio.alias("ratio"), odds.alias("odds")).filter(
+    table = counts.select("term", ratio.alias("ratio"), odds.alias("odds")).filter(
         (F.col("ratio") >= LEAST_RATIO + RATIO_RISE * math.log(sizes[0] + sizes[1]))
         & (F.col("odds") >= 2)
-        & (F.col("contexts") >= F.greatest(F.lit(LEAST_CONTEXTS), F.col("a") / 4))
     )
     rows = table.orderBy(F.desc("ratio"), "term").limit(MOST_TERMS).collect()
     model = ToxicityModel(
