@@ -32,8 +32,11 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 _SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Keys are stored on one line or wrapped into lines of 40 characters or more.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Keys are stored on one line or wrapped into lines of 40 characters or more.  This is the first line; its
+#: start is that of a DER sequence, of an SSH length or of an SSH private key.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?=M[A-P]|AAAA|b3BlbnNzaC1r)[A-Za-z0-9+/_-]{40,}")
+_NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/]+)")
+_PADDING = re.compile("={0,2}")
 
 _SSH_NAMES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-", b"sk-ssh-", b"sk-ecdsa-")
 _SSH_PRIVATE = b"openssh-key-v1\0"
@@ -84,6 +87,37 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) > 1 and fields[0].startswith(_SSH_NAMES)
 
 
+def _longer_key(data: bytes) -> int | None:
+    """Least size of a key that begins with ``data`` and is longer, or None if there can't be one."""
+    if data.startswith(_SSH_PRIVATE):
+        return len(data) + 1
+    if data[:1] == b"\x30":
+        width = data[1] & 0x7F if data[1] & 0x80 else 0
+        size = 2 + width + (int.from_bytes(data[2 : 2 + width]) if width else data[1])
+        return size if width <= 4 and size > len(data) else None
+    at = 0
+    while at + 4 <= len(data):
+        size = int.from_bytes(data[at : at + 4])
+        if data[at + 4 : at + 4 + size].startswith(_SSH_NAMES) != (at == 0):
+            return None  # no key, or the next one begins here
+        at += 4 + size
+    return max(at, len(data) + 1)
+
+
+def _key_end(text: str, low: int, high: int) -> int | None:
+    """End of the longest base64 key that begins at ``low`` and ends with a line; the first line ends at ``high``."""
+    code, end, least, found = text[low:high], high, 0, None
+    while True:
+        if len(code) * 3 // 4 >= least and (data := decode_base64(code)):
+            least = _longer_key(data)
+            if (found is None or least is not None) and (is_der_key(data) or is_ssh_key(data)):
+                found = _PADDING.match(text, end).end()
+        line = _NEXT_LINE.match(text, end) if least is not None else None
+        if not line:
+            return found
+        code, end = code + line[1], line.end()
+
+
 def decode_base64(text: str) -> bytes | None:
     """Standard or URL-safe base64, with or without padding; None if it isn't any."""
     plain = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
@@ -110,10 +144,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_token_header(m[1])]
-    for m in _BASE64.finditer(text):
-        data = decode_base64(m[0])
-        if data and (is_der_key(data) or is_ssh_key(data)):
-            found.append(("encoded_key", *m.span()))
+    at = 0
+    while m := _BASE64.search(text, at):
+        end = _key_end(text, *m.span())
+        if end:
+            found.append(("encoded_key", m.start(), end))
+        at = end or m.end()
     for kind, a, b in [x for x in found if x[0] == "hex" and (x[2] - x[1]) % 2 == 0]:
         data = bytes.fromhex(text[a:b])
         if is_der_key(data) or is_ssh_key(data):
