@@ -31,6 +31,8 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+#: Hex that may hold an encoded key, in either case or both.
+_HEX_CODE = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}")
 _SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: Keys are stored on one line or wrapped into lines of 40 characters or more.  This is the first line; its
 #: start is that of a DER sequence, of an SSH length or of an SSH private key.
@@ -150,8 +152,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if end:
             found.append(("encoded_key", m.start(), end))
         at = end or m.end()
-    for kind, a, b in [x for x in found if x[0] == "hex" and (x[2] - x[1]) % 2 == 0]:
-        data = bytes.fromhex(text[a:b])
+    for a, b in {m.span() for pattern in (_HEX, _HEX_CODE) for m in pattern.finditer(text)}:
+        data = bytes.fromhex(text[a:b]) if (b - a) % 2 == 0 else b""
         if is_der_key(data) or is_ssh_key(data):
             found.append(("encoded_key", a, b))
     return sorted(set(found), key=lambda x: (x[1], _RANK[x[0]], x[2]))
