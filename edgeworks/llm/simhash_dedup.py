@@ -62,13 +62,14 @@ def fingerprint_texts(texts: pa.Array, shingle: int) -> np.ndarray:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 3, text: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row.  A null text has no words."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` (all long) of every row.  A null text has no words."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = fingerprint_texts(batch.column(1), shingle)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["doc_id", "fingerprint"])
+        found = pa.array(fingerprint_texts(batch.column(2), shingle))
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], names=["doc_id", "text_hash", "fingerprint"])
 
-    return map_texts(documents.select("doc_id", text), "doc_id long, fingerprint long", run, text)
+    rows = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), text)
+    return map_texts(rows, "doc_id long, text_hash long, fingerprint long", run, text)
 
 
 def covering_masks(max_bits: int) -> list[int]:
@@ -143,7 +144,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     names a group unless none of its members has an id (then ``component_id`` is null).
     """
     checkpoint_root(documents.sparkSession)
-    found = fingerprints(documents, shingle).checkpoint()
+    found = fingerprints(documents, shingle).drop("text_hash").checkpoint()
     firsts = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     labels = components(links(firsts.select("fingerprint"), max_bits))
     grouped = firsts.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -156,11 +157,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
 def keep_one_of_each(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The rows of ``documents`` without near copies: of every group, the row with the smallest ``doc_id``.
 
-    Of rows with the same ``doc_id`` one stays.  A row without ``doc_id`` can't be named as a
-    copy and stays.
+    Rows are told apart by ``doc_id`` and text, so rows of different groups all stay, even if they
+    share a ``doc_id``.  A row without ``doc_id`` comes after those with one.
     """
-    copies = near_duplicates(documents, shingle, max_bits).filter("doc_id <> component_id").select("doc_id")
-    rest = documents.join(copies.distinct(), "doc_id", "left_anti").select(*documents.columns)
-    order = Window.partitionBy("doc_id").orderBy("doc_id")
-    numbered = rest.select(F.struct(*rest.columns).alias("row"), "doc_id", F.row_number().over(order).alias("n"))
-    return numbered.filter("n = 1 or doc_id is null").select("row.*")
+    checkpoint_root(documents.sparkSession)
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    firsts = fingerprints(documents, shingle).groupBy("fingerprint").agg(F.min(row).alias("first")).checkpoint()
+    labels = components(links(firsts.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    grouped = firsts.join(labels, "fingerprint", "left").groupBy(F.coalesce("label", "fingerprint"))
+    kept = grouped.agg(F.min("first").alias("first"))
+    # Hashes are never null, so rows without doc_id join as well.
+    hashes = lambda doc_id, text: [F.xxhash64(doc_id).alias("id_hash"), text.alias("text_hash")]
+    kept = kept.select(*hashes(F.col("first.doc_id"), F.col("first.text_hash")))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), *hashes(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    same = Window.partitionBy("id_hash", "text_hash").orderBy(F.xxhash64("row"))
+    rest = rows.join(kept, ["id_hash", "text_hash"], "left_semi").withColumn("n", F.row_number().over(same))
+    return rest.filter("n = 1").select("row.*")

@@ -75,6 +75,13 @@ def test_near_duplicate_groups_equal_brute_force(documents):
     assert sorted(-1 if r["doc_id"] is None else r["doc_id"] for r in kept.collect()) == sorted({top(i) for i in prints} | {-1})
 
 
+def test_different_documents_with_the_same_id_stay(documents):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, one), (1, two), (2, one), (2, three), (2, three), (None, two), (None, "of its own")]
+    kept = simhash_dedup.keep_one_of_each(documents(rows)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "of its own"), (1, one), (1, two), (2, three)]
+
+
 def test_masks_cover_every_pair_of_bits():
     masks = simhash_dedup.covering_masks(2)
     assert all(any(not m >> a & 1 and not m >> b & 1 for m in masks) for a in range(64) for b in range(64))
