@@ -3,7 +3,7 @@
 A text is the average of the embeddings of its character runs (``NGRAMS`` bytes long, hashed
 into ``BUCKETS`` rows); a linear layer turns the average into one score for each language.
 Training is stochastic gradient descent in numpy over a bounded sample of labelled documents:
-``SAMPLE_ROWS`` documents at most for each language, chosen by a hash of their text, each
+``SAMPLE_ROWS`` different texts at most for each language, chosen by a hash, each
 represented by ``SAMPLE_RUNS`` runs drawn evenly from its whole length.
 
 For prediction the linear layer is folded into the embeddings, which leaves one row of language
@@ -84,17 +84,22 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def sample_runs(documents: DataFrame) -> DataFrame:
-    """``lang`` and ``runs`` (buckets as bytes) of the labelled documents to learn from.
+    """``lang`` and ``runs`` (buckets as bytes) of the different texts to learn from.
 
-    Every language gives the ``SAMPLE_ROWS`` texts with the smallest hashes.  A limit by language
-    on the hash alone keeps the choice cheap: the largest hash needed comes from a count.
+    Every language gives the ``SAMPLE_ROWS`` texts with the smallest hashes.  They are found among
+    the hashes alone, so that only chosen texts are moved, and copies of a text count once.
     """
-    usable = documents.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = usable.groupBy("lang").count()
-    share = F.least(F.lit(1.0), F.lit(1.0 * SAMPLE_ROWS) / F.col("count"))
-    limits = F.broadcast(counts.orderBy(F.desc("count"), "lang").limit(1000).select("lang", share.alias("share")))
-    position = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    chosen = usable.join(limits, "lang").filter(position < F.col("share")).select("lang", "text")
+    position = F.xxhash64("text")
+    usable = documents.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text", position.alias("position"))
+    # About one and a half times the rows needed pass a limit by the number of texts; the exact limit is their last hash.
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("position").alias("n"))
+    share = F.least(F.lit(1.0), F.lit(1.5 * SAMPLE_ROWS + 50) / F.col("n"))
+    near = F.shiftrightunsigned("position", 11) / float(1 << 53) < F.col("share")
+    hashes = usable.join(F.broadcast(counts.select("lang", share.alias("share"))), "lang").filter(near).select("lang", "position")
+    order = F.shiftrightunsigned("position", 1)
+    smallest = hashes.distinct().groupBy("lang").agg(F.sort_array(F.collect_list(F.struct(order.alias("order"), "position"))).alias("all"))
+    wanted = smallest.select("lang", F.explode(F.slice("all", 1, SAMPLE_ROWS)["position"]).alias("position"))
+    chosen = usable.join(F.broadcast(wanted), ["lang", "position"]).select("lang", "text").distinct()
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = TextBatch(batch.column(1))
