@@ -5,6 +5,7 @@ Every job takes ``(spark, folder)`` and covers all rows and whole texts of ``doc
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,11 @@ from edgeworks.llm import (
     repeated_windows,
     secret_scan,
     simhash_dedup,
+    spelling,
     token_files,
     toxicity,
+    vector_codes,
+    vector_dedup,
 )
 from edgeworks.session import checkpoint_root, work_dir
 from edgeworks.sources.tables import table_path
@@ -147,3 +151,31 @@ def token_positions(spark: SparkSession, folder: str, tokenizer_dir: str | None
     size = F.expr("octet_length(ids) div 4").cast("long")
     found = token_files.read_token_files(spark, target)
     return found.select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_codes_and_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every usable vector, its error, and the error of all vectors with its label."""
+    checkpoint_root(spark)
+    vectors = _table(spark, folder, "embeddings")
+    books = vector_codes.train(vectors, parts=16, entries=64, rounds=2)
+    found = vector_codes.encode(vectors.select("vec_id", "embedding", "label"), books).drop("embedding").checkpoint()
+    by_label = found.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(books.text().encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents with their near words and most frequent form; one word in 97 loses a letter first."""
+    found = spelling.word_counts(_table(spark, folder, "documents"), shortest=5, least=3, change=spelling.slip_of_pen)
+    return spelling.variants(found).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every vector among those with a cosine of 0.95 or more; the first of a group is kept."""
+    found = vector_dedup.near_vectors(_table(spark, folder, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
