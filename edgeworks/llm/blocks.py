@@ -30,7 +30,10 @@ def deal_in_blocks(rows: DataFrame, member: str, size: Column | int) -> DataFram
     dealt = dealt.withColumn("chunk", F.pmod(F.xxhash64(member, F.lit(7)), F.col("chunks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     dealt = dealt.withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-    return dealt.drop("chunks", "other").repartition("block", "low", "high").sortWithinPartitions("block", "low", "high")
+    # A fixed number of partitions: comparing takes far longer than the size of the rows suggests.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = dealt.drop("chunks", "other").repartition(partitions, "block", "low", "high")
+    return dealt.sortWithinPartitions("block", "low", "high")
 
 
 def whole_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -35,8 +35,10 @@ LETTERS = re.compile("[a-zÀ-ÿ]+")
 _OTHER = re.compile("[^a-zÀ-ÿ]")
 #: Characters of a text searched at once.
 PIECE = 1 << 20
+#: Different words that a task counts before it passes them on.
+HELD = 200_000
 #: Words compared at once, and most code points in the matrix of a block.
-TILE, CELLS = 512, 1 << 24
+TILE, CELLS = 256, 1 << 24
 
 
 def letter_runs(text: str) -> Counter:
@@ -65,14 +67,20 @@ def word_counts(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter = Counter()
         for batch in slices(batches, text):
-            total: Counter = Counter()
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for word, n in letter_runs(value or "").items():
                     if len(word) >= shortest:
                         total[change(doc_id or "", word) if change else word] += n
-            kept = [w for w in total if len(w) >= shortest]
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([total[w] for w in kept], pa.int64())], names=["word", "n"])
+            if len(total) > HELD:
+                yield counted(total)
+                total.clear()
+        yield counted(total)
+
+    def counted(total: Counter) -> pa.RecordBatch:
+        kept = [w for w in total if len(w) >= shortest]
+        return pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([total[w] for w in kept], pa.int64())], names=["word", "n"])
 
     rows = documents.select(F.col("doc_id").cast("string").alias("doc_id"), text)
     return rows.mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
@@ -100,7 +108,7 @@ def code_points(words: list[str], width: int, right: bool, pad: int) -> np.ndarr
 
 def common_length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many first positions every row of ``a`` shares with every row of ``b``."""
-    kind = np.uint16 if a.shape[1] < 1 << 15 else np.uint32
+    kind = np.uint8 if a.shape[1] < 128 else np.uint32  # so that the sum of two lengths fits
     found, alive = np.zeros((len(a), len(b)), dtype=kind), np.ones((len(a), len(b)), dtype=bool)
     for x, y in zip(a.T, b.T):
         alive &= x[:, None] == y
@@ -126,15 +134,18 @@ def near_in_tile(tile: pa.Table, blocks: np.ndarray) -> pa.RecordBatch:
     for at in range(0, len(words), TILE):
         some = slice(at, at + TILE)
         prefix = common_length(left[some], left_b)
-        longer = length[some, None]
-        near = prefix + common_length(right[some], right_b) >= longer - 1
-        near &= (blocks[some, None] == blocks) & ((sizes[some, None] == longer) | (sizes == longer))
-        near &= (prefix < longer // 2) == ending[some, None]  # words that share the first half meet there only
-        near &= ~apart[some, None] | (chunk[some, None] != chunk)
-        near[np.arange(near.shape[0]), np.arange(at, at + near.shape[0])] = False
-        counts = near.sum(1)
-        best = np.where(near, order, len(words)).min(1)
-        out += [(words[at + i], int(counts[i]), words[by_order[best[i]]], int(n[by_order[best[i]]])) for i in np.flatnonzero(counts)]
+        i, j = np.nonzero(prefix + common_length(right[some], right_b) >= (length[some, None] - 1))
+        ends_shared = prefix[i, j] < length[at + i] // 2
+        i += at
+        near = (i != j) & (blocks[i] == blocks[j]) & ((sizes[i] == length[i]) | (sizes[j] == length[i]))
+        near &= ends_shared == ending[i]  # words that share the first half meet there only
+        near &= ~apart[i] | (chunk[i] != chunk[j])
+        i, j = i[near], j[near]
+        if not len(i):
+            continue
+        first = np.flatnonzero(np.diff(i, prepend=-1))
+        best, counts = by_order[np.minimum.reduceat(order[j], first)], np.diff(np.append(first, len(i)))
+        out += [(words[a], c, words[b], int(n[b])) for a, c, b in zip(i[first].tolist(), counts.tolist(), best.tolist())]
     columns = list(zip(*out)) or [()] * 4
     kinds = [pa.string(), pa.int64(), pa.string(), pa.int64()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["word", "n_near", "best", "best_n"])
@@ -150,7 +161,7 @@ def near_words(words: DataFrame) -> DataFrame:
         for tile, blocks in whole_blocks(batches, TILE):
             yield near_in_tile(tile, blocks)
 
-    size = F.greatest(F.lit(1), F.least(F.lit(2 * TILE), F.floor(F.lit(CELLS) / F.col("length")))).cast("int")
+    size = F.greatest(F.lit(1), F.least(F.lit(4 * TILE), F.floor(F.lit(CELLS) / F.col("length")))).cast("int")
     dealt = deal_in_blocks(_halves(words.select("word", "n")), "word", size)
     found = dealt.mapInArrow(run, "word string, n_near long, best string, best_n long")
     best = F.min_by(F.struct("best", "best_n"), F.struct(-F.col("best_n"), "best"))
