@@ -150,3 +150,75 @@ def small_then_large(
         F.col("amount").alias("large_amount"),
         F.col("ts").alias("large_ts"),
     )
+
+
+def risk_features(txns: DataFrame, bucket_seconds: int = TS_BUCKET_SECONDS) -> DataFrame:
+    """Every transaction with what its account did before it: pace, small payments and amounts.
+
+    Earlier transactions are those of the account with a smaller time, or the same time and a smaller
+    ``txn_id``.  Copies count once and rows with a null time are left out.
+
+    An account's rows are dealt by time range (``bucket_seconds``, a whole part of a day and a minute or
+    more), so a hot account spreads over many tasks.  What a row needs from before its range comes from two
+    places.  A small summary of ranges gives the totals of whole ranges.  For windows that begin inside a range, every
+    transaction is also sent to the ranges in which it leaves the last minute and the last day.
+    There, each row adds up those that leave after it.  So amounts are only ever added, never subtracted.
+    """
+    minute, day, width = 60_000_000, 86_400_000_000, bucket_seconds * 1_000_000
+    if day % width or width < minute:
+        raise ValueError("bucket_seconds must divide a day and be 60 or more")
+    at, ranges = F.unix_micros("ts"), day // width
+    moments = F.array(*[F.struct(F.lit(k).alias("kind"), (at + shift).alias("at")) for k, shift in enumerate((minute, day, 0))])
+    rows = txns.where(F.col("ts").isNotNull()).select("txn_id", "account_id", "ts", "amount", F.inline(moments))
+    rows = rows.withColumn("range", F.floor(F.col("at") / width)).repartition("account_id", "range")
+    # Copies of a transaction meet here, so this needs no shuffle of its own.
+    rows = rows.dropDuplicates(["account_id", "range", "kind", "txn_id"])
+    left_minute, left_day, here = (F.col("kind") == k for k in range(3))
+
+    own = rows.where(here).groupBy("account_id", "range").agg(
+        F.count("*").alias("n"), F.sum("amount").alias("total"), F.count("amount").alias("amounts"), F.max("at").alias("last")
+    )
+    by_range = Window.partitionBy("account_id").orderBy("range")
+    ever, within_day = by_range.rowsBetween(Window.unboundedPreceding, -1), by_range.rangeBetween(1 - ranges, -1)
+    before = own.select(
+        "account_id", "range",
+        F.sum("n").over(within_day).alias("day_n"), F.sum("total").over(within_day).alias("day_total"),
+        F.sum("total").over(ever).alias("ever_total"), F.sum("amounts").over(ever).alias("ever_amounts"),
+        F.max("last").over(ever).alias("ever_last"),
+    )
+
+    in_range = Window.partitionBy("account_id", "range")
+    earlier = in_range.orderBy("at", "kind", "txn_id").rowsBetween(Window.unboundedPreceding, -1)
+    later = in_range.orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    small = F.col("amount") < 1
+    # Those that entered and left the last minute in this range, and those that entered before it.
+    entered_here = F.floor((F.col("at") - minute) / width) == F.col("range")
+    gone, crossing = left_minute & entered_here, left_minute & ~entered_here
+
+    def count(condition, window):
+        return F.count(F.when(condition, 1)).over(window)
+
+    def total(condition, window):
+        return F.sum(F.when(condition, F.col("amount"))).over(window)
+
+    def plus(*parts):
+        return sum((F.coalesce(p, F.lit(0.0)) for p in parts[1:]), F.coalesce(parts[0], F.lit(0.0)))
+
+    seen = rows.select(
+        "txn_id", "account_id", "ts", "amount", "kind", "range", "at",
+        count(here, earlier).alias("here_n"), total(here, earlier).alias("here_total"),
+        count(here & F.col("amount").isNotNull(), earlier).alias("here_amounts"),
+        F.max(F.when(here, F.col("at"))).over(earlier).alias("here_last"),
+        (count(here, earlier) - count(gone, earlier) + count(crossing, later)).alias("txns_1m"),
+        (count(here & small, earlier) - count(gone & small, earlier) + count(crossing & small, later)).alias("small_1m"),
+        count(left_day, later).alias("old_n"), total(left_day, later).alias("old_total"),
+    ).where(here)
+    amounts = F.coalesce("ever_amounts", F.lit(0)) + F.col("here_amounts")
+    return seen.join(before, ["account_id", "range"]).select(
+        "txn_id", "account_id", "ts", "amount",
+        ((F.col("at") - F.coalesce("here_last", "ever_last")) / 1e6).alias("seconds_since_last"),
+        "txns_1m", "small_1m",
+        (F.col("here_n") + F.coalesce("day_n", F.lit(0)) + F.col("old_n")).alias("txns_1d"),
+        plus(F.col("old_total"), F.col("day_total"), F.col("here_total")).alias("amount_1d"),
+        F.when(amounts > 0, plus(F.col("ever_total"), F.col("here_total")) / amounts).alias("mean_before"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeworks.operators import ingest, routing, traffic
+from edgeworks.operators import delivery, ingest, routing, traffic
 from edgeworks.session import work_dir
 from edgeworks.sources.tables import read_table
 
@@ -264,3 +264,8 @@ def clean_domain_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
 def domain_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's busy periods: stretches of event time without a pause of more than an hour."""
     return traffic.busy_periods(_records(spark, folder))
+
+
+def edge_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per edge server and day: hourly log files that are missing, and how many lines came damaged."""
+    return delivery.delivery_report(ingest.parse_access_lines(_lines(spark, folder)))

@@ -335,6 +335,41 @@ SELECT account_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS txns, s
 FROM u GROUP BY 1, 2"""
 
 
+# Earlier transactions of the account, told by time and then by id.
+TRANSACTION_RISK_FEATURES = """WITH u AS (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions WHERE ts IS NOT NULL)
+SELECT t.txn_id, t.account_id, t.ts, t.amount,
+       (epoch_us(t.ts) - max(epoch_us(e.ts))) / 1e6 AS seconds_since_last,
+       count(*) FILTER (WHERE epoch_us(e.ts) > epoch_us(t.ts) - 60000000) AS txns_1m,
+       count(*) FILTER (WHERE epoch_us(e.ts) > epoch_us(t.ts) - 60000000 AND e.amount < 1) AS small_1m,
+       count(*) FILTER (WHERE epoch_us(e.ts) > epoch_us(t.ts) - 86400000000) AS txns_1d,
+       coalesce(sum(e.amount) FILTER (WHERE epoch_us(e.ts) > epoch_us(t.ts) - 86400000000), 0) AS amount_1d,
+       avg(e.amount) AS mean_before
+FROM u t LEFT JOIN u e ON e.account_id = t.account_id AND (e.ts < t.ts OR (e.ts = t.ts AND e.txn_id < t.txn_id))
+GROUP BY t.txn_id, t.account_id, t.ts, t.amount"""
+
+# Log files by server and hour; an hour is due if any server has a line in a file of it.
+EDGE_DELIVERY_REPORT = _access(r""", named AS (
+    SELECT regexp_extract(source_file, '^([^/]+)/access-([0-9]{10})\.log(\.1)?$', ['server', 'digits']) AS f, reason
+    FROM judged WHERE regexp_full_match(source_file, '[^/]+/access-[0-9]{10}\.log(\.1)?')
+), timed AS (
+    SELECT f.server AS server, try_strptime(f.digits, '%Y%m%d%H') AS began, reason FROM named
+), hourly AS (
+    SELECT server, CAST(began AS DATE) AS day, CAST(hour(began) AS INTEGER) AS hour, count(*) AS lines, count(reason) AS rejected
+    FROM timed WHERE began IS NOT NULL GROUP BY ALL
+), wanted AS (
+    SELECT s.server, h.day, h.hour FROM (SELECT DISTINCT server FROM hourly) s, (SELECT DISTINCT day, hour FROM hourly) h
+)
+SELECT w.server, w.day, coalesce(list(w.hour ORDER BY w.hour) FILTER (WHERE h.lines IS NULL), []) AS missing_hours,
+       CAST(coalesce(sum(h.lines), 0) AS BIGINT) AS lines, CAST(coalesce(sum(h.rejected), 0) AS BIGINT) AS rejected
+FROM wanted w LEFT JOIN hourly h ON h.server = w.server AND h.day = w.day AND h.hour = w.hour GROUP BY w.server, w.day""")
+
+WORD_SEARCH_INDEX = _words("""SELECT word, source_file, count(*) AS count, list(DISTINCT line_id ORDER BY line_id) AS lines,
+       any_value(files) AS files, count(*) * ln((SELECT count(DISTINCT source_file) FROM word_lines) / any_value(files)) AS weight
+FROM kept JOIN word_lines USING (line_id)
+JOIN (SELECT word, count(DISTINCT source_file) AS files FROM kept JOIN word_lines USING (line_id) GROUP BY word) USING (word)
+GROUP BY word, source_file""")
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state exactly."""
     return {
@@ -393,5 +428,8 @@ def reference_sql() -> dict[str, str]:
         "clean_domain_traffic_totals": CLEAN_DOMAIN_TRAFFIC_TOTALS,
         "domain_peak_hour": DOMAIN_PEAK_HOUR,
         "account_daily_spend": ACCOUNT_DAILY_SPEND,
+        "transaction_risk_features": TRANSACTION_RISK_FEATURES,
+        "edge_delivery_report": EDGE_DELIVERY_REPORT,
+        "word_search_index": WORD_SEARCH_INDEX,
         "stream_keyed_transaction_sequence": KEYED_TRANSACTION_SEQUENCE,
     }

@@ -40,3 +40,8 @@ def keyed_transaction_sequence(spark: SparkSession, folder: str) -> DataFrame:
 def small_then_large_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """A payment under 1.00 directly followed within a minute by one over 500.00."""
     return txn.small_then_large(_txns(spark, folder))
+
+
+def transaction_risk_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction with what its account did before it, as input for fraud rules and models."""
+    return txn.risk_features(_txns(spark, folder))

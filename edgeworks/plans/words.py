@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeworks.operators import basic, words
+from edgeworks.operators import basic, search, words
+from edgeworks.session import work_dir
 from edgeworks.sources.tables import read_table
 
 
@@ -41,3 +42,10 @@ def exclude_literal_lines(spark: SparkSession, folder: str, literal: str = "pk")
     """Lines whose value is not exactly ``literal`` (case counts, nothing trimmed, null kept)."""
     lines = read_table(spark, folder, "word_lines")
     return basic.exclude_literal(lines, literal).select("line_id", "value")
+
+
+def word_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored search index over the text files: where each word occurs and how telling it is."""
+    path = f"{work_dir(spark, 'word_search_index')}/index"
+    search.write_index(search.word_index(read_table(spark, folder, "word_lines")), path)
+    return search.read_index(spark, path)
