@@ -26,7 +26,7 @@ from edgeworks.operators.udf import parse_lines_with_setup
 from edgeworks.schemas import TRAFFIC_HASH, TRAFFIC_STORE, TRANSACTIONS, schema_of
 from edgeworks.session import work_dir
 from edgeworks.sinks.console import print_rows
-from edgeworks.sinks.store import VersionedTable, upsert_rows, versioned_upsert
+from edgeworks.sinks.store import GroupedTable, VersionedTable, versioned_upsert
 from edgeworks.sources.tables import balanced, read_table, stream_table
 from edgeworks.sources.topic import stream_topic_export
 from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state, running_with_totals
@@ -93,7 +93,7 @@ def ingest_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 def running_word_count_job(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """One row per word occurrence with the word's count so far, in a folder for each micro-batch."""
-    state = VersionedTable(lines.sparkSession, f"{checkpoint}/totals", schema_of(("word", StringType()), *_TOTALS))
+    state = GroupedTable(lines.sparkSession, f"{checkpoint}/totals", schema_of(("word", StringType()), *_TOTALS), ["word"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         found = words.tokenize(balanced(batch)).persist()
@@ -110,7 +110,8 @@ def running_word_count_job(lines: DataFrame, out_dir: str, checkpoint: str) -> N
 
 def keyed_sequence_job(txns: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Every arriving transaction with its number and the running amount of its account."""
-    state = VersionedTable(txns.sparkSession, f"{checkpoint}/totals", schema_of(("account_id", LongType()), *_TOTALS))
+    schema = schema_of(("account_id", LongType()), *_TOTALS)
+    state = GroupedTable(txns.sparkSession, f"{checkpoint}/totals", schema, ["account_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = balanced(batch).select("account_id", "txn_id", "amount").persist()
@@ -137,7 +138,7 @@ _SEQUENCE = schema_of(
 
 # ------------------------------------------------------------------ results tables
 
-def totals_table_job(totals: DataFrame, table: VersionedTable, keys: list[str], values: list[str], checkpoint: str) -> None:
+def totals_table_job(totals: DataFrame, table: VersionedTable | GroupedTable, keys: list[str], values: list[str], checkpoint: str) -> None:
     """Keep a results table current from a streaming aggregation in update mode."""
     run_available(
         totals.writeStream.outputMode("update").foreachBatch(versioned_upsert(table, keys, values)), checkpoint
@@ -199,9 +200,9 @@ class TrafficUpsertJob:
         self.text_sink = text_sink
         self.running_sink = running_sink
         self.writer = writer
-        schema = TRAFFIC_HASH if store_kind == "hash" else TRAFFIC_STORE
-        self.store = VersionedTable(spark, f"{base}/store", schema)
-        self.state = VersionedTable(spark, f"{base}/state", TRAFFIC_STATE)
+        schema, keys = (TRAFFIC_HASH, ["hash_name", "field"]) if store_kind == "hash" else (TRAFFIC_STORE, ["domain"])
+        self.store = GroupedTable(spark, f"{base}/store", schema, keys)
+        self.state = GroupedTable(spark, f"{base}/state", TRAFFIC_STATE, ["domain"])
         self.quarantine = f"{base}/quarantine"
         self.text_dir = f"{base}/text"
         self.counts_dir = f"{base}/sink_counts"
@@ -225,7 +226,7 @@ class TrafficUpsertJob:
         try:
             rejected.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
             records = ingest.accepted_records(parsed)
-            previous = self.state.read(at_most=batch_id)
+            previous = self.state.read(at_most=batch_id, near=records)
             if self.print_records or self.text_sink or self.running_sink:
                 running = running_with_state(records, previous).persist()
                 try:
@@ -243,11 +244,11 @@ class TrafficUpsertJob:
                             f"{self.text_dir}/batch={batch_id}"
                         )
                     totals = latest_per_domain(running)
-                    self._upsert(totals, previous, batch_id)
+                    self._upsert(totals, batch_id)
                     if self.text_sink:
                         written = self.spark.read.text(f"{self.text_dir}/batch={batch_id}").count()
                         held = lambda table: table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-                        counts = [("text", written), ("store", held(self.state.read(batch_id + 1)) - held(previous))]
+                        counts = [("text", written), ("store", held(self.state.read(batch_id + 1)) - held(self.state.read(batch_id)))]
                     if counts:
                         self.spark.createDataFrame(counts, "sink string, rows long").write.mode("overwrite").parquet(
                             f"{self.counts_dir}/batch={batch_id}"
@@ -255,21 +256,21 @@ class TrafficUpsertJob:
                 finally:
                     running.unpersist()
             else:
-                self._upsert(accumulate_totals(previous, records), previous, batch_id)
+                self._upsert(accumulate_totals(previous, records), batch_id)
         finally:
             parsed.unpersist()
 
-    def _upsert(self, totals: DataFrame, previous: DataFrame, batch_id: int) -> None:
+    def _upsert(self, totals: DataFrame, batch_id: int) -> None:
         totals = totals.persist()
         try:
-            self.state.write(upsert_rows(previous, totals, ["domain"], ["total", "first_time", "n"]), batch_id + 1)
+            self.state.upsert(totals, ["domain"], ["total", "first_time", "n"], batch_id + 1)
             if self.store_kind is None:
                 return
             updates, keys, values = self._updates(totals)
             if self.writer:
                 self.writer(updates)
                 return
-            self.store.write(upsert_rows(self.store.read(at_most=batch_id), updates, keys, values), batch_id + 1)
+            self.store.upsert(updates, keys, values, batch_id + 1)
         finally:
             totals.unpersist()
 
@@ -503,7 +504,8 @@ def stream_running_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Latest traffic total and row count per domain, kept current from the stream."""
     base = work_dir(spark, "stream_latest_traffic")
-    table = VersionedTable(spark, f"{base}/table", schema_of(("domain", StringType()), ("traffic", DoubleType()), ("rows", LongType())))
+    schema = schema_of(("domain", StringType()), ("traffic", DoubleType()), ("rows", LongType()))
+    table = GroupedTable(spark, f"{base}/table", schema, ["domain"])
     records = ingest.access_records(stream_table(spark, folder, "access_lines"))
     totals_table_job(domain_totals_stream(records), table, ["domain"], ["traffic", "rows"], f"{base}/checkpoint")
     return table.read()
@@ -512,7 +514,7 @@ def stream_latest_traffic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts kept current from a stream of text lines."""
     base = work_dir(spark, "stream_word_count_totals")
-    table = VersionedTable(spark, f"{base}/table", schema_of(("word", StringType()), ("count", LongType())))
+    table = GroupedTable(spark, f"{base}/table", schema_of(("word", StringType()), ("count", LongType())), ["word"])
     counts = words.word_counts(words.tokenize(stream_table(spark, folder, "word_lines")))
     totals_table_job(counts, table, ["word"], ["count"], f"{base}/checkpoint")
     return table.read()
@@ -640,7 +642,7 @@ def kafka_domain_traffic_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the word topic, each record counted once."""
     base = work_dir(spark, "kafka_word_count")
-    table = VersionedTable(spark, f"{base}/table", schema_of(("word", StringType()), ("count", LongType())))
+    table = GroupedTable(spark, f"{base}/table", schema_of(("word", StringType()), ("count", LongType())), ["word"])
     records = dedup_topic_stream(stream_topic_export(spark, folder).where(F.col("topic") == WORDS_TOPIC))
     decoded = topic.decode_values(records).where(F.col("problem").isNull())
     counts = words.word_counts(words.tokenize(decoded, value="line", keep=[]))

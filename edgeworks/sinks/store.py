@@ -9,8 +9,9 @@ content.
 ``b`` of a stream writes version ``b + 1`` computed from the newest committed
 version at or below ``b``; a replay of ``b`` rewrites the same version from the
 same input.  Spark's output committer writes ``_SUCCESS`` last, so a version
-interrupted mid-write is ignored by readers.  Relational and key-value
-back-ends receive the same per-batch rows through :func:`jdbc_upsert` and
+interrupted mid-write is ignored by readers.  :class:`GroupedTable` does the same
+for tables that are large next to a batch: it rewrites only the groups of keys that a
+batch touches.  Relational and key-value back-ends receive the same per-batch rows through :func:`jdbc_upsert` and
 :func:`hash_upsert_partitions`.
 """
 
@@ -18,9 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 
 class VersionedTable:
@@ -104,6 +105,89 @@ class VersionedTable:
         if not self.versions():
             self.write(df, 0)
 
+    def upsert(self, updates: DataFrame, keys: list[str], value_cols: list[str], version: int) -> None:
+        """Write ``version``: the one before it with the values of ``updates``, see :func:`upsert_rows`."""
+        self.write(upsert_rows(self.read(version - 1), updates, keys, value_cols), version)
+
+
+class GroupedTable:
+    """A keyed table in shared storage of which a new version rewrites only what changed.
+
+    Rows are stored by groups of keys (a hash of ``keys``).  Every version has a short list that names the
+    version in which each group was last written; the rows of all other groups stay where they are.  The
+    list is committed after the rows, so readers never see half a version, and a replayed batch writes
+    its groups again with the same content.
+
+    Choose ``groups`` so that one holds about 100 MB.  Groups replaced more than ``keep``
+    versions ago are removed if this object wrote them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], groups: int = 32, keep: int = 3):
+        self.spark, self.path, self.schema, self.keys, self.groups, self.keep = spark, path.rstrip("/"), schema, keys, groups, keep
+        listed = StructType([StructField("group", IntegerType()), StructField("version", LongType())])
+        self._lists = VersionedTable(spark, f"{self.path}/lists", listed, keep)
+        self._own: set[tuple[int, int]] = set()
+        self._recent: dict[int, dict[int, int]] = {}
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return self._lists.versions()
+
+    def _group(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.groups)).cast("int")
+
+    def _dir(self, group: int, version: int) -> str:
+        return f"{self.path}/rows/v={version:012d}/group={group}"
+
+    def _listed(self, at_most: int | None) -> dict[int, int]:
+        return {r["group"]: r["version"] for r in self._lists.read(at_most).collect()}  # one row for each group
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return sorted(r[0] for r in rows.select(self._group()).distinct().collect())  # one row for each group at most
+
+    def _rows(self, listed: dict[int, int]) -> DataFrame:
+        if not listed:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self._dir(g, v) for g, v in sorted(listed.items())])
+
+    def read(self, at_most: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Content of the newest version (at most ``at_most``); only the groups with keys of ``near``, if given."""
+        listed = self._listed(at_most)
+        if near is not None:
+            listed = {g: listed[g] for g in self._touched(near) if g in listed}
+        return self._rows(listed)
+
+    def seed(self, df: DataFrame) -> None:
+        """Write the initial content as version 0 unless the table already has content."""
+        if not self.versions():
+            self._write(df, {}, self._touched(df), 0)
+
+    def upsert(self, updates: DataFrame, keys: list[str], value_cols: list[str], version: int) -> None:
+        """Write ``version``: the one before it with the values of ``updates``, see :func:`upsert_rows`."""
+        listed, touched = self._listed(version - 1), self._touched(updates)
+        before = self._rows({g: listed[g] for g in touched if g in listed})
+        self._write(upsert_rows(before, updates, keys, value_cols), listed, touched, version)
+
+    def _write(self, df: DataFrame, listed: dict[int, int], touched: list[int], version: int) -> None:
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn("group", self._group())
+        if touched:
+            typed.repartition("group").write.mode("overwrite").partitionBy("group").parquet(f"{self.path}/rows/v={version:012d}")
+        listed = listed | dict.fromkeys(touched, version)
+        self._lists.write(self.spark.createDataFrame(sorted(listed.items()), self._lists.schema), version)
+        self._own |= {(g, version) for g in touched}
+        self._recent[version] = listed
+        self._drop_old()
+
+    def _drop_old(self) -> None:
+        """Remove groups this object wrote that none of the last versions lists."""
+        self._recent = {v: self._recent[v] for v in sorted(self._recent)[-self.keep :]}
+        needed = {pair for listed in self._recent.values() for pair in listed.items()}
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for group, version in [pair for pair in self._own - needed if pair[1] < min(self._recent)]:
+            old = path(self._dir(group, version))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+            self._own.remove((group, version))
+
 
 def upsert_rows(store: DataFrame, updates: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
     """Store content after setting ``value_cols`` of every row whose keys equal an update's.
@@ -129,7 +213,7 @@ def upsert_rows(store: DataFrame, updates: DataFrame, keys: list[str], value_col
 
 
 def versioned_upsert(
-    table: VersionedTable, keys: list[str], value_cols: list[str]
+    table: VersionedTable | GroupedTable, keys: list[str], value_cols: list[str]
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` callback merging each batch's absolute values into ``table``.
 
@@ -140,8 +224,7 @@ def versioned_upsert(
         batch = batch.persist()  # it is read several times, and each read would run the stream's update again
         try:
             if not batch.isEmpty():
-                current = table.read(at_most=batch_id)
-                table.write(upsert_rows(current, batch, keys, value_cols), batch_id + 1)
+                table.upsert(batch, keys, value_cols, batch_id + 1)
         finally:
             batch.unpersist()
 
