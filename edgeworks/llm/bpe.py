@@ -37,6 +37,7 @@ CHUNK, OVERLAP = 1 << 16, 1 << 10
 #: White space with the characters after it: what the split pattern never crosses.
 WIDE_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = "\t-\r\x20" + WIDE_SPACES  # Unicode's White_Space
+LONG_SPACE = re.compile(f"[{SPACE}]{{4096,}}")
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
@@ -51,7 +52,15 @@ class Vocabulary:
             self._tokens[rank] = token
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        ids, low = [], 0
+        # The split pattern fails on very long runs of white space.  It would take all of a run but the last
+        # character, which may go with what follows, so that much is encoded without it.
+        for run in LONG_SPACE.finditer(text):
+            high = run.end() - (run.end() < len(text))
+            ids += self._encoding.encode_ordinary(text[low : run.start()])
+            ids += self._encoding._encode_single_piece(text[run.start() : high])
+            low = high
+        return np.array(ids + self._encoding.encode_ordinary(text[low:]), dtype="<u4").tobytes()
 
     def encode_pieces(self, text: str) -> tuple[list[str], list[bytes]]:
         """The pieces of a text and the ids of each."""

@@ -16,7 +16,6 @@ A null text, or one without a letter, is ``und`` with score 0.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,7 +41,6 @@ UNDETERMINED = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def run_buckets(padded: np.ndarray, size: int) -> np.ndarray:
@@ -163,7 +161,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (its probability) and ``confident`` for every row."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lettered = np.array([bool(x and _LETTER.search(x)) for x in batch.column(1).to_pylist()], dtype=bool)
+        lettered = np.array([any(map(str.isalpha, x or "")) for x in batch.column(1).to_pylist()], dtype=bool)
         names, scores = np.full(len(lettered), UNDETERMINED, dtype=object), np.zeros(len(lettered))
         if model.languages:
             found = model.probabilities(batch.column(1))

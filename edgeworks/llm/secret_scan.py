@@ -15,6 +15,7 @@ import base64
 import binascii
 import json
 import re
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,90 +35,141 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: Hex that may hold an encoded key, in either case or both.
 _HEX_CODE = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}")
 _SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Keys are stored on one line or wrapped into lines of 40 characters or more.  This is the first line; its
-#: start is that of a DER sequence, of an SSH length or of an SSH private key.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?=M[A-P]|AAAA|b3BlbnNzaC1r)[A-Za-z0-9+/_-]{40,}")
-_NEXT_LINE = re.compile(r"\r?\n([A-Za-z0-9+/]+)")
+#: Keys are stored on one line or wrapped into lines of 40 characters or more.  A key's first line begins as a
+#: DER sequence, an SSH length or an SSH private key does.
+_KEY_START = re.compile(r"(?=M[A-P]|AAAA|b3BlbnNzaC1r)[A-Za-z0-9+/_-]{40,}")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])" + _KEY_START.pattern + r"(?:\r?\n[A-Za-z0-9+/_-]+)*+")
+_LINE = re.compile("[A-Za-z0-9+/_-]+")
 _PADDING = re.compile("={0,2}")
 
 _SSH_NAMES = (b"ssh-rsa", b"ssh-dss", b"ssh-ed25519", b"ecdsa-sha2-", b"sk-ssh-", b"sk-ecdsa-")
 _SSH_PRIVATE = b"openssh-key-v1\0"
+#: Keys have a dozen fields at most, and files a few keys.
+MOST_FIELDS = 32
 
 
-def _der_fields(data: bytes, low: int, high: int) -> list[tuple[int, int, int]] | None:
-    """Tag and content limits of the DER values that fill ``data[low:high]`` exactly, or None."""
+class Decoded:
+    """Bytes of base64 text from ``low`` on, decoded only where they are read."""
+
+    def __init__(self, code: str, low: int):
+        self.code, self.low, self.size = code, low, (len(code) - low) * 3 // 4
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getitem__(self, at: int | slice) -> int | bytes:
+        if isinstance(at, int):
+            return self[at : at + 1][0]
+        start, stop, _ = at.indices(self.size)
+        first = start // 3
+        code = self.code[self.low + 4 * first : self.low + (stop * 4 + 2) // 3]
+        return base64.b64decode(code + "=" * (-len(code) % 4))[start - 3 * first :]
+
+
+def _der_value(data: bytes | Decoded, low: int, high: int) -> tuple[int, int, int] | None:
+    """Tag and content limits of the DER value that begins at ``low`` and ends by ``high``, or None."""
+    if high - low < 2:
+        return None
+    tag, size, at = data[low], data[low + 1], low + 2
+    if size & 0x80:
+        width = size & 0x7F
+        if not 1 <= width <= 4 or at + width > high:
+            return None
+        size, at = int.from_bytes(data[at : at + width]), at + width
+    return (tag, at, at + size) if at + size <= high else None
+
+
+def _der_fields(data: bytes | Decoded, low: int, high: int) -> list[tuple[int, int, int]] | None:
+    """The DER values that fill ``data[low:high]`` exactly, or None if there are none or too many for a key."""
     out = []
     while low < high:
-        if high - low < 2:
+        found = _der_value(data, low, high)
+        if not found or len(out) == MOST_FIELDS:
             return None
-        tag, size, at = data[low], data[low + 1], low + 2
-        if size & 0x80:
-            width = size & 0x7F
-            if not 1 <= width <= 4 or at + width > high:
-                return None
-            size, at = int.from_bytes(data[at : at + width]), at + width
-        if at + size > high:
-            return None
-        out.append((tag, at, at + size))
-        low = at + size
+        out.append(found)
+        low = found[2]
     return out
 
 
-def is_der_key(data: bytes) -> bool:
-    """A DER sequence of at least two values, of which one is an integer or an algorithm sequence."""
-    outer = _der_fields(data, 0, len(data))
-    if not outer or len(outer) != 1 or outer[0][0] != 0x30:
-        return False
-    inner = _der_fields(data, outer[0][1], outer[0][2])
+def der_key_size(data: bytes | Decoded) -> int | None:
+    """Size of the DER key that ``data`` begins with: a sequence with an integer or an algorithm sequence."""
+    outer = _der_value(data, 0, len(data))
+    inner = _der_fields(data, *outer[1:]) if outer and outer[0] == 0x30 else None
     if not inner or len(inner) < 2:
-        return False
+        return None
     for tag, low, high in inner[:2]:
-        if tag == 0x30 and (parts := _der_fields(data, low, high)) and parts[0][0] in (0x02, 0x06):
-            return True
-    return inner[0][0] == 0x02 and all(tag in (0x02, 0x04, 0x30, 0xA0, 0xA1) for tag, _, _ in inner)
+        first = _der_value(data, low, high) if tag == 0x30 else None
+        if first and first[0] in (0x02, 0x06) and _der_fields(data, low, high):
+            return outer[2]
+    plain = inner[0][0] == 0x02 and all(tag in (0x02, 0x04, 0x30, 0xA0, 0xA1) for tag, _, _ in inner)
+    return outer[2] if plain else None
+
+
+def _ssh_field(data: bytes | Decoded, at: int) -> int | None:
+    """End of the length-prefixed field at ``at``, or None if it doesn't fit."""
+    end = at + 4 + int.from_bytes(data[at : at + 4])
+    return end if at + 4 <= len(data) and end <= len(data) else None
+
+
+def ssh_key_sizes(data: bytes | Decoded) -> list[int]:
+    """Sizes at which an SSH key may end that ``data`` begins with.
+
+    A public key is a type and more fields; how many depends on the type.  A private key file has three fields
+    about its cipher, the number of keys, so many public keys and one field of private keys.
+    """
+    if data[: len(_SSH_PRIVATE)] == _SSH_PRIVATE:
+        at = len(_SSH_PRIVATE)
+        for _ in range(3):
+            at = at and _ssh_field(data, at)
+        keys = int.from_bytes(data[at : at + 4]) if at else 0
+        if not 1 <= keys <= MOST_FIELDS:
+            return []
+        at += 4
+        for _ in range(keys):
+            if not data[at + 8 : at + 24].startswith(_SSH_NAMES):
+                return []
+            at = _ssh_field(data, at)
+            if not at:
+                return []
+        at = _ssh_field(data, at)
+        return [at] if at else []
+    ends, at = [], 0
+    while at is not None and len(ends) < MOST_FIELDS:
+        if data[at + 4 : at + 20].startswith(_SSH_NAMES) != (at == 0):
+            break  # no key, or the next one begins here
+        at = _ssh_field(data, at)
+        ends.append(at)
+    return [x for x in ends[1:] if x]
+
+
+def is_der_key(data: bytes) -> bool:
+    """Whether all of ``data`` is a DER key."""
+    return der_key_size(data) == len(data)
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """Length-prefixed fields up to the end, the first a key type; or the header of a private key file."""
-    if data.startswith(_SSH_PRIVATE):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4])
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) > 1 and fields[0].startswith(_SSH_NAMES)
-
-
-def _longer_key(data: bytes) -> int | None:
-    """Least size of a key that begins with ``data`` and is longer, or None if there can't be one."""
-    if data.startswith(_SSH_PRIVATE):
-        return len(data) + 1
-    if data[:1] == b"\x30":
-        width = data[1] & 0x7F if data[1] & 0x80 else 0
-        size = 2 + width + (int.from_bytes(data[2 : 2 + width]) if width else data[1])
-        return size if width <= 4 and size > len(data) else None
-    at = 0
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4])
-        if data[at + 4 : at + 4 + size].startswith(_SSH_NAMES) != (at == 0):
-            return None  # no key, or the next one begins here
-        at += 4 + size
-    return max(at, len(data) + 1)
-
-
-def _key_end(text: str, low: int, high: int) -> int | None:
-    """End of the longest base64 key that begins at ``low`` and ends with a line; the first line ends at ``high``."""
-    code, end, least, found = text[low:high], high, 0, None
-    while True:
-        if len(code) * 3 // 4 >= least and (data := decode_base64(code)):
-            least = _longer_key(data)
-            if (found is None or least is not None) and (is_der_key(data) or is_ssh_key(data)):
-                found = _PADDING.match(text, end).end()
-        line = _NEXT_LINE.match(text, end) if least is not None else None
-        if not line:
-            return found
-        code, end = code + line[1], line.end()
+    """Whether all of ``data`` is an SSH key."""
+    return len(data) in ssh_key_sizes(data)
+
+
+def _encoded_keys(text: str, low: int, high: int) -> list[tuple[int, int]]:
+    """Limits of the keys in the lines of base64 from ``low`` to ``high``; a key begins and ends with a line."""
+    lines = [m.span() for m in _LINE.finditer(text, low, high)]
+    code = "".join(text[a:b] for a, b in lines).replace("-", "+").replace("_", "/")
+    starts = list(accumulate((b - a for a, b in lines), initial=0))
+    line_of_end = {at: k for k, at in enumerate(starts)}
+    found, k = [], 0
+    while k < len(lines):
+        begin, k = k, k + 1
+        if _KEY_START.match(text, lines[begin][0]):
+            data = Decoded(code, starts[begin])
+            for size in [der_key_size(data), *reversed(ssh_key_sizes(data))]:
+                last = line_of_end.get(starts[begin] + (size * 4 + 2) // 3) if size else None
+                if last:
+                    found.append((lines[begin][0], _PADDING.match(text, lines[last - 1][1]).end()))
+                    k = last
+                    break
+    return found
 
 
 def decode_base64(text: str) -> bytes | None:
@@ -146,12 +198,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_token_header(m[1])]
-    at = 0
-    while m := _BASE64.search(text, at):
-        end = _key_end(text, *m.span())
-        if end:
-            found.append(("encoded_key", m.start(), end))
-        at = end or m.end()
+    for m in _BASE64.finditer(text):
+        found += [("encoded_key", a, b) for a, b in _encoded_keys(text, *m.span())]
     for a, b in {m.span() for pattern in (_HEX, _HEX_CODE) for m in pattern.finditer(text)}:
         data = bytes.fromhex(text[a:b]) if (b - a) % 2 == 0 else b""
         if is_der_key(data) or is_ssh_key(data):
