@@ -53,6 +53,15 @@ PARSED_LINE_SCHEMA = (
 )
 
 
+def parse_long(text: str) -> int | None:
+    """The value of signed decimal digits, or None if it doesn't fit 64 bits.  Python itself refuses very long numbers."""
+    digits = text.lstrip("+-").lstrip("0") or "0"
+    if len(digits) > 19:
+        return None
+    value = -int(digits) if text[0] == "-" else int(digits)
+    return value if -(2**63) <= value < 2**63 else None
+
+
 class AccessLineParser(TaskFunction):
     """Parses ``time,domain,traffic`` lines by the log-format rule in pandas.
 
@@ -78,11 +87,9 @@ class AccessLineParser(TaskFunction):
         p3 = pieces.str.get(2).str.strip(JAVA_TRIM_CHARS)
 
         time_ok = p1.str.fullmatch(self.long_re.pattern.strip("^$")).fillna(False).astype(bool)
-        parsed_times = [int(v) if ok else None for v, ok in zip(p1, time_ok)]
+        parsed_times = [parse_long(v) if ok else None for v, ok in zip(p1, time_ok)]
         times = pd.Series(
-            [t if t is not None and -(2**63) <= t < 2**63 else None for t in parsed_times],
-            index=batch.index,
-            dtype="Int64",
+            parsed_times, index=batch.index, dtype="Int64"
         )
         traffic_ok = p3.str.fullmatch(self.double_re.pattern.strip("^$")).fillna(False).astype(bool)
         traffic = pd.Series(np.nan, index=batch.index, dtype="float64")

@@ -277,6 +277,21 @@ FROM (SELECT DISTINCT topic, "partition", "offset", value FROM log_messages WHER
 WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL""",
 )
 
+TOPIC_TRENDING_WORDS = _words(
+    """, daily AS (
+    SELECT CAST(to_timestamp(line_id * 86400) AS DATE) AS day, word, count(*) AS count FROM kept GROUP BY ALL
+), gained AS (
+    SELECT d.day, d.word, d.count, d.count - coalesce(b.count, 0) AS gain
+    FROM daily d LEFT JOIN daily b ON b.word = d.word AND b.day = d.day - 1 WHERE d.day > (SELECT min(day) FROM daily)
+)
+SELECT day, CAST(rank() OVER (PARTITION BY day ORDER BY gain DESC) AS INTEGER) AS rank, word, count, gain
+FROM gained WHERE gain > 0 QUALIFY rank() OVER (PARTITION BY day ORDER BY gain DESC) <= 20""",
+    # The day of the record, counted from the epoch, stands in for line_id.
+    """SELECT CAST(floor(epoch("timestamp") / 86400) AS BIGINT) AS line_id, decode(value) AS value
+FROM (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM log_messages WHERE topic = 'edge-words')
+WHERE value IS NOT NULL AND try(decode(value)) IS NOT NULL""",
+)
+
 KAFKA_OFFSET_AUDIT = """WITH r AS (SELECT topic, "partition", "offset", count(*) AS copies, any_value(value) AS value
            FROM log_messages GROUP BY 1, 2, 3)
 SELECT topic, "partition" AS partition, CAST(sum(copies) AS BIGINT) AS records, count(*) AS offsets,
@@ -428,6 +443,7 @@ def reference_sql() -> dict[str, str]:
         "clean_domain_traffic_totals": CLEAN_DOMAIN_TRAFFIC_TOTALS,
         "domain_peak_hour": DOMAIN_PEAK_HOUR,
         "account_daily_spend": ACCOUNT_DAILY_SPEND,
+        "topic_trending_words": TOPIC_TRENDING_WORDS,
         "transaction_risk_features": TRANSACTION_RISK_FEATURES,
         "edge_delivery_report": EDGE_DELIVERY_REPORT,
         "word_search_index": WORD_SEARCH_INDEX,

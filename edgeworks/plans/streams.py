@@ -31,6 +31,8 @@ from edgeworks.sources.tables import balanced, read_table, stream_table
 from edgeworks.sources.topic import stream_topic_export
 from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state, running_with_totals
 from edgeworks.streaming.runner import append_to_files, run_available
+from edgeworks.streaming.seen_offsets import SeenOffsets
+from edgeworks.streaming.trending import TrendingWords
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
 
 ACCESS_TOPIC = "edge-access"
@@ -286,12 +288,19 @@ class TrafficUpsertJob:
         run_available(lines.writeStream.foreachBatch(write), checkpoint)
 
     def run_topic(self, records: DataFrame, checkpoint: str) -> None:
-        """Run over de-duplicated topic records; undecodable and rejected records are quarantined."""
+        """Run over topic records, each of which counts once; undecodable and rejected ones are quarantined."""
+        seen = SeenOffsets(self.spark, f"{checkpoint}/seen")
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if batch.isEmpty():
-                return
-            decoded = topic.decode_values(balanced(batch)).withColumn("payload", F.col("value"))
+            batch = balanced(batch).persist()
+            try:
+                if not batch.isEmpty():
+                    write_records(seen.first_deliveries(batch, batch_id), batch_id)
+            finally:
+                batch.unpersist()
+
+        def write_records(batch: DataFrame, batch_id: int) -> None:
+            decoded = topic.decode_values(batch).withColumn("payload", F.col("value"))
             parsed = ingest.parse_access_lines(
                 decoded.withColumn("seq", F.col("offset")).withColumn("source_file", F.concat_ws(":", "topic", "partition")),
                 value="line",
@@ -328,12 +337,19 @@ def dedup_topic_stream(records: DataFrame) -> DataFrame:
 
 
 def topic_ingest_job(records: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Decode and parse access lines from topic records; bad records are quarantined."""
+    """Decode and parse access lines from topic records, each record once; bad records are quarantined."""
+    seen = SeenOffsets(records.sparkSession, f"{checkpoint}/seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        decoded = topic.decode_values(balanced(batch))
+        batch = balanced(batch).persist()
+        try:
+            if not batch.isEmpty():
+                write_records(seen.first_deliveries(batch, batch_id), batch_id)
+        finally:
+            batch.unpersist()
+
+    def write_records(batch: DataFrame, batch_id: int) -> None:
+        decoded = topic.decode_values(batch)
         parsed = ingest.parse_access_lines(decoded.withColumn("payload", F.col("value")), value="line")
         parsed = parsed.withColumn("reason", F.coalesce(F.col("problem"), F.col("reason")))
         parsed.select(
@@ -621,7 +637,7 @@ def stream_traffic_hourly_watermark(spark: SparkSession, folder: str, lateness:
 def kafka_access_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Access lines from the topic: copies dropped, decoded and parsed (bad records quarantined)."""
     base = work_dir(spark, "kafka_access_ingest")
-    records = dedup_topic_stream(stream_topic_export(spark, folder).where(F.col("topic") == ACCESS_TOPIC))
+    records = stream_topic_export(spark, folder).where(F.col("topic") == ACCESS_TOPIC)
     topic_ingest_job(records, f"{base}/out", f"{base}/checkpoint")
     written = _read_or_empty(spark, f"{base}/out", _TOPIC_OUTCOMES)
     return written.where(F.col("outcome") == "accepted").select(
@@ -634,7 +650,7 @@ def kafka_domain_traffic_upsert(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "kafka_domain_traffic_upsert")
     job = TrafficUpsertJob(spark, base, store_kind="table", print_records=False)
     job.seed_store(read_table(spark, folder, "traffic_store"))
-    records = dedup_topic_stream(stream_topic_export(spark, folder).where(F.col("topic") == ACCESS_TOPIC))
+    records = stream_topic_export(spark, folder).where(F.col("topic") == ACCESS_TOPIC)
     job.run_topic(records, f"{base}/checkpoint")
     return job.store.read()
 
@@ -650,6 +666,14 @@ def kafka_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def topic_trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the word topic that gained most against the day before, kept current from the stream."""
+    base = work_dir(spark, "topic_trending_words")
+    job = TrendingWords(spark, base)
+    job.run(stream_topic_export(spark, folder).where(F.col("topic") == WORDS_TOPIC), f"{base}/checkpoint")
+    return job.trends()
+
+
 def map_with_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Access lines parsed by a user function with per-task setup and teardown.
 

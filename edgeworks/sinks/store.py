@@ -118,12 +118,15 @@ class GroupedTable:
     list is committed after the rows, so readers never see half a version, and a replayed batch writes
     its groups again with the same content.
 
-    Choose ``groups`` so that one holds about 100 MB.  Groups replaced more than ``keep``
+    Choose ``groups`` so that one holds about 100 MB, or name a ``group`` expression of your own, such as
+    the day of a row.  Groups replaced more than ``keep``
     versions ago are removed if this object wrote them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], groups: int = 32, keep: int = 3):
-        self.spark, self.path, self.schema, self.keys, self.groups, self.keep = spark, path.rstrip("/"), schema, keys, groups, keep
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], groups: int = 32, keep: int = 3,
+                 group: Column | None = None):
+        self.spark, self.path, self.schema, self.keep = spark, path.rstrip("/"), schema, keep
+        self._group = (F.pmod(F.xxhash64(*keys), F.lit(groups)) if group is None else group).cast("int")
         listed = StructType([StructField("group", IntegerType()), StructField("version", LongType())])
         self._lists = VersionedTable(spark, f"{self.path}/lists", listed, keep)
         self._own: set[tuple[int, int]] = set()
@@ -133,8 +136,9 @@ class GroupedTable:
         """Committed versions, oldest first."""
         return self._lists.versions()
 
-    def _group(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.groups)).cast("int")
+    def stored_groups(self, at_most: int | None = None) -> list[int]:
+        """Groups that hold rows."""
+        return sorted(self._listed(at_most))
 
     def _dir(self, group: int, version: int) -> str:
         return f"{self.path}/rows/v={version:012d}/group={group}"
@@ -143,7 +147,7 @@ class GroupedTable:
         return {r["group"]: r["version"] for r in self._lists.read(at_most).collect()}  # one row for each group
 
     def _touched(self, rows: DataFrame) -> list[int]:
-        return sorted(r[0] for r in rows.select(self._group()).distinct().collect())  # one row for each group at most
+        return sorted(r[0] for r in rows.select(self._group).distinct().collect())  # one row for each group at most
 
     def _rows(self, listed: dict[int, int]) -> DataFrame:
         if not listed:
@@ -168,10 +172,15 @@ class GroupedTable:
         before = self._rows({g: listed[g] for g in touched if g in listed})
         self._write(upsert_rows(before, updates, keys, value_cols), listed, touched, version)
 
+    def replace_groups(self, rows: DataFrame, groups: list[int], version: int) -> None:
+        """Write ``version``: the one before it with ``rows`` in place of everything in ``groups``."""
+        listed = {g: v for g, v in self._listed(version - 1).items() if g not in groups}
+        self._write(rows, listed, self._touched(rows), version)
+
     def _write(self, df: DataFrame, listed: dict[int, int], touched: list[int], version: int) -> None:
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn("group", self._group())
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).withColumn("group", self._group)
         if touched:
-            typed.repartition("group").write.mode("overwrite").partitionBy("group").parquet(f"{self.path}/rows/v={version:012d}")
+            typed.hint("rebalance", "group").write.mode("overwrite").partitionBy("group").parquet(f"{self.path}/rows/v={version:012d}")
         listed = listed | dict.fromkeys(touched, version)
         self._lists.write(self.spark.createDataFrame(sorted(listed.items()), self._lists.schema), version)
         self._own |= {(g, version) for g in touched}

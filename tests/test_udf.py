@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark import cloudpickle
 
-from edgeworks.operators.udf import TaskFunction, map_with_setup, parse_lines_with_setup
+from edgeworks.operators.udf import TaskFunction, map_with_setup, parse_lines_with_setup, parse_long
 from conftest import bag
 from edgeworks.operators import ingest
 
@@ -59,3 +59,11 @@ def test_python_parser_equals_column_parser(spark):
     expected = ingest.parse_access_lines(df)
     assert bag(ingest.accepted_records(got)) == bag(ingest.accepted_records(expected))
     assert bag(ingest.rejected_lines(got)) == bag(ingest.rejected_lines(expected))
+
+
+def test_long_numbers_are_read_or_rejected(spark):
+    limits = {"-9223372036854775808": -(2**63), "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "-0": 0}
+    assert {text: parse_long(text) for text in limits} == limits
+    rows = [(1, "f", "9" * 5000 + ",a,1"), (2, "f", "-" + "0" * 5000 + "7,a,1")]
+    got = parse_lines_with_setup(spark.createDataFrame(rows, "seq long, source_file string, value string"))
+    assert sorted((r["seq"], r["time"], r["reason"]) for r in got.collect()) == [(1, None, "bad_time"), (2, -7, None)]
