@@ -6,13 +6,17 @@ the other, and are composed into one table before use:
 
 * negation turns an insult or threat in the next few words into a negated one,
 * report turns those in the rest of the clause into reported ones,
-* target turns those in the rest of the clause into aimed ones.
+* target turns those in the rest of the clause into aimed ones.  Read backwards, a target also reaches the insults
+  and threats right before it.
 
 A text's features are the weights of its insults and threats, summed by the kind they end as, so
-a clause counts for what it says and not for single words.  A logistic layer gives the score.
+a clause counts for what it says and not for single words.  A logistic layer gives the score.  In it, an aimed
+insult counts more than a plain one, and that more than a negated or reported one, whatever the labels
+say; a threat counts little unless it is aimed at somebody.
 
-Insults are learned, as whole words or as word beginnings: ``learn`` compares toxic and clean
-labelled documents and keeps terms that are significantly more frequent in toxic ones.  Copied
+Insults are learned: ``learn`` compares toxic and clean labelled documents and keeps words that are significantly
+more frequent in toxic ones.  Word beginnings count as well if clean texts hardly use them and toxic ones do in
+several words, none of which makes up most of them.  The words listed here keep their own meaning.  Copied
 texts and passages count once, however many documents hold them, and a term counts in full where
 the words around it differ.  It uses at most ``SAMPLE_ROWS`` documents of each label.  Part of them is kept apart to fit the logistic layer.
 Without labelled documents of both kinds, only the words listed here count, with fixed weights.
@@ -34,8 +38,9 @@ from pyspark.sql import functions as F
 from edgeworks.llm.textbatch import map_texts
 
 SAMPLE_ROWS = 4000
-#: Word beginnings that can be a term, in characters.
+#: Word beginnings that can be a term, in characters, and the most that one word may make up of a beginning's uses.
 STEMS = (4, 5, 6)
+ONE_WORD = 0.5
 #: Least log-likelihood ratio of a term, and its rise with the logarithm of the documents compared:
 #: more documents have more words, of which more would pass a fixed limit by chance.
 LEAST_RATIO, RATIO_RISE = 12.0, 2.5
@@ -61,15 +66,22 @@ _CLAUSE = re.compile(r"[.,;:!?\n]+")
 KINDS = ("plain", "negated", "reported", "aimed")
 FEATURES = [f"{kind} {word}" for word in (INSULT, THREAT) for kind in KINDS]
 
+#: How much each kind counts against the others of its class, and the weight of a threat.
+COUNTS = np.array([[1.0, 0.3, 0.4, 1.3], [0.2, 0.1, 0.1, 1.3]])
+THREAT_WEIGHT = 6.0
+#: Words that may stand between an insult or threat and the target after it.
+TARGET_REACH = 2
+
 #: A transducer: (state, symbol) -> (next state, symbol written).  Missing entries copy the symbol.
 Transducer = dict[tuple[int, str], tuple[int, str]]
 
 
-def _negation() -> Transducer:
-    table: Transducer = {(s, NEGATION): (NEGATION_REACH, OTHER) for s in range(NEGATION_REACH + 1)}
-    for s in range(1, NEGATION_REACH + 1):
-        table |= {(s, x): (s - 1, x) for x in (TARGET, REPORT, OTHER)}
-        table |= {(s, x): (s - 1, f"negated {x}") for x in (INSULT, THREAT)}
+def _next_words(sign: str, kind: str, reach: int) -> Transducer:
+    """Insults and threats among the ``reach`` words after ``sign`` become ``kind``."""
+    table: Transducer = {(s, sign): (reach, OTHER if sign == NEGATION else sign) for s in range(reach + 1)}
+    for s in range(1, reach + 1):
+        table |= {(s, x): (s - 1, x) for x in {TARGET, NEGATION, REPORT, OTHER} - {sign}}
+        table |= {(s, x): (s - 1, f"{kind} {x}") for x in (INSULT, THREAT)}
     return table
 
 
@@ -93,20 +105,40 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return table
 
 
-GRAMMAR = compose(compose(_negation(), _rest_of_clause(REPORT, "reported")), _rest_of_clause(TARGET, "aimed"))
+GRAMMAR = compose(compose(_next_words(NEGATION, "negated", NEGATION_REACH), _rest_of_clause(REPORT, "reported")), _rest_of_clause(TARGET, "aimed"))
+#: What is left plain is read once more, from the end of the clause.
+BACKWARDS = _next_words(TARGET, "aimed", TARGET_REACH + 1)
+
+
+def rewrite(clause: list[str]) -> list[str]:
+    """The symbols of a clause with its insults and threats by kind."""
+    state, forward = 0, []
+    for symbol in clause:
+        state, written = GRAMMAR.get((state, symbol), (state, symbol))
+        forward.append(TARGET if symbol == TARGET else written)
+    state, out = 0, []
+    for symbol in reversed(forward):
+        state, written = BACKWARDS.get((state, symbol), (max(state - 1, 0), symbol))
+        out.append(f"plain {written}" if written in (INSULT, THREAT) else written)
+    return out[::-1]
+
+
+def by_class(features: np.ndarray) -> np.ndarray:
+    """What the insults and the threats of each text count for."""
+    return (features.reshape(-1, *COUNTS.shape) * COUNTS).sum(2)
 
 
 @dataclass
 class ToxicityModel:
-    """Learned terms with their weights, and the logistic layer over ``FEATURES``."""
+    """Learned terms with their weights, and the logistic layer: a strength for insults and one for threats."""
 
     words: dict[str, float] = field(default_factory=dict)
     stems: dict[str, float] = field(default_factory=dict)
-    layer: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.2, 0.3, 1.2, 0.5, 0.1, 0.2, 1.5]))
-    bias: float = -3.0
+    strengths: np.ndarray = field(default_factory=lambda: np.array([2.5, 2.5]))
+    bias: float = -4.0
 
     def __post_init__(self):
-        self._closed = {w: (kind, 1.0) for kind, words in WORDS.items() for w in words.split()}
+        self._closed = {w: (kind, THREAT_WEIGHT) for kind, words in WORDS.items() for w in words.split()}
         self._seen: dict[str, tuple[str, float]] = {}
 
     def symbol(self, word: str) -> tuple[str, float]:
@@ -114,7 +146,7 @@ class ToxicityModel:
         found = self._seen.get(word)
         if found is None:
             weight = max([self.words.get(word, 0.0), *(self.stems.get(word[:n], 0.0) for n in STEMS)])
-            found = (INSULT, weight) if weight else self._closed.get(word, (OTHER, 0.0))
+            found = self._closed.get(word, (INSULT, weight) if weight else (OTHER, 0.0))
             if len(self._seen) > 500_000:
                 self._seen.clear()
             self._seen[word] = found
@@ -126,16 +158,15 @@ class ToxicityModel:
         lowered = (text or "").lower()
         if any(self.symbol(w)[0] in (INSULT, THREAT) for w in set(_WORD.findall(lowered))):
             for clause in _CLAUSE.split(lowered):
-                state = 0
-                for word in _WORD.findall(clause):
-                    symbol, weight = self.symbol(word)
-                    state, written = GRAMMAR.get((state, symbol), (state, symbol))
-                    if weight and symbol in (INSULT, THREAT):
-                        out[written if " " in written else f"plain {written}"] += weight
+                found = [self.symbol(w) for w in _WORD.findall(clause)]
+                if any(symbol in (INSULT, THREAT) for symbol, _ in found):
+                    for (_, weight), written in zip(found, rewrite([symbol for symbol, _ in found])):
+                        if written in out:
+                            out[written] += weight
         return np.log1p(np.array(list(out.values())))
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(features @ self.layer + self.bias)))
+        return 1 / (1 + np.exp(-(by_class(features) @ self.strengths + self.bias)))
 
 
 def _sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -188,18 +219,20 @@ def learn(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     terms = F.explode(F.array_compact(F.array("word", *stems))).alias("term")
     uses = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("uses")).otherwise(0))
     counts = _word_uses(sample.filter("not fits")).select(terms, "toxic", "uses").groupBy("term").agg(
-        uses(1).alias("a"), uses(0).alias("b")
+        uses(1).alias("a"), uses(0).alias("b"), F.max(F.when(F.col("toxic") == 1, F.col("uses"))).alias("most")
     )
     share = sizes[1] / (sizes[0] + sizes[1])
     total = F.col("a") + F.col("b")
     part = lambda n, expected: F.when(n > 0, n * F.log(n / (total * expected))).otherwise(0.0)
     ratio = 2 * (part(F.col("a"), share) + part(F.col("b"), 1 - share))
     odds = F.log((F.col("a") + 0.5) / sizes[1]) - F.log((F.col("b") + 0.5) / sizes[0])
-    table = counts.select("term", ratio.alias("ratio"), odds.alias("odds")).filter(
+    table = counts.select("term", "a", "most", ratio.alias("ratio"), odds.alias("odds")).filter(
         (F.col("ratio") >= LEAST_RATIO + RATIO_RISE * math.log(sizes[0] + sizes[1]))
         & (F.col("odds") >= 2)
+        & (~F.endswith("term", F.lit("*")) | (F.col("most") <= ONE_WORD * F.col("a")))
     )
-    rows = table.orderBy(F.desc("ratio"), "term").limit(MOST_TERMS).collect()
+    listed = [w for words in WORDS.values() for w in words.split()]
+    rows = table.filter(~F.col("term").isin(listed)).orderBy(F.desc("ratio"), "term").limit(MOST_TERMS).collect()
     model = ToxicityModel(
         {r["term"]: r["odds"] for r in rows if not r["term"].endswith("*")},
         {r["term"][:-1]: r["odds"] for r in rows if r["term"].endswith("*")},
@@ -221,10 +254,12 @@ def _fit_layer(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
         return model
     x = np.stack(found["features"])
     each = np.where(truth == 1, 0.5 / (truth == 1).sum(), 0.5 / (truth == 0).sum())
+    counted, start = by_class(x), model.strengths
     for _ in range(3000):
         error = each * (model.scores(x) - truth)
-        model.layer = np.maximum(model.layer - 2.0 * (x.T @ error + 1e-4 * model.layer), 0.0)
-        model.bias -= 2.0 * error.sum()
+        # What the labels don't tell, such as threats that they lack, stays as it was.
+        model.strengths = np.maximum(model.strengths - counted.T @ error - 1e-3 * (model.strengths - start), 0.5)
+        model.bias -= error.sum()
     return model
 
 
