@@ -9,7 +9,7 @@ aggregation, so a hot domain costs one partial row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeworks.functions.eventtime import event_day, event_hour, event_timestamp
@@ -280,3 +280,54 @@ def busy_periods(records: DataFrame, gap_minutes: int = 60) -> DataFrame:
         F.sum("_n").alias("rows"),
         F.sum("_t").alias("traffic"),
     ).drop("_period")
+
+
+def anomalies(records: DataFrame, factor: float = 10.0) -> DataFrame:
+    """``domain, window_start, traffic, usual, spread, kind``: hours in which a domain's traffic was far from usual.
+
+    ``usual`` is the median of the domain's hourly traffic over all hours in which any domain has a line, 0 where it has
+    none itself; ``spread`` is the median distance from it.  Hours further away than ``factor`` spreads are reported.
+    Domains whose usual traffic is not above 0 are left out.
+
+    A median above 0 needs traffic in half of the hours.  So rare domains, which are most, drop out after the
+    grouping by hour, and what is left is at most twice as large once silent hours are filled in.
+    """
+    hourly = hourly_traffic(records.where(_finite(F.col("traffic"))))
+    hours = hourly.agg(F.collect_set("window_start")).scalar()
+    own = hourly.groupBy("domain").agg(
+        F.collect_list(F.struct("window_start", "traffic")).alias("own"), F.count(F.when(F.col("traffic") > 0, 1)).alias("busy")
+    )
+    often = own.withColumn("hours", hours).where(2 * F.col("busy") >= F.size("hours"))
+    silent = F.transform(F.array_except("hours", "own.window_start"), lambda h: F.struct(h.alias("window_start"), F.lit(0.0).alias("traffic")))
+    usual = compute_once(often.select("domain", F.concat("own", silent).alias("hourly")), {"usual": _median(F.col("hourly.traffic"))}).where("usual > 0")
+    spread = compute_once(usual, {"spread": _median(F.transform("hourly.traffic", lambda t: F.abs(t - F.col("usual"))))})
+    away, rounding = F.abs(F.col("traffic") - F.col("usual")), 1e-9 * F.greatest(F.abs("traffic"), "usual")
+    rows = spread.select("domain", "usual", "spread", F.inline("hourly")).where(away > factor * F.col("spread") + rounding)
+    kind = F.when(F.col("traffic") > F.col("usual"), "surge").otherwise("drop")
+    return rows.select("domain", "window_start", "traffic", "usual", "spread", kind.alias("kind"))
+
+
+def _median(numbers: Column) -> Column:
+    """Exact median of an array; the mean of the middle two if their number is even."""
+    ordered, last = F.array_sort(numbers), F.size(numbers) - 1
+    middle = lambda at: F.get(ordered, F.floor(at).cast("int"))
+    return (middle(last / 2) + middle((last + 1) / 2)) / 2
+
+
+def burst_billing(records: DataFrame, free_percent: int = 5) -> DataFrame:
+    """``domain, month, traffic, peak, billed``: monthly traffic billed by the level that bursts may exceed for free.
+
+    A UTC month is cut into five-minute intervals; ``billed`` is the largest interval once the largest
+    ``free_percent`` of all intervals are left out.  Intervals without lines count as 0 but are never made: it is enough to know
+    how many there are.
+    """
+    timed = compute_once(records.where(_finite(F.col("traffic"))), {"at": event_timestamp("time"), "day": event_day("time")})
+    slot = F.floor(F.unix_seconds("at") / 300).alias("slot")
+    slots = timed.where("at is not null").groupBy("domain", F.trunc("day", "month").alias("month"), slot).agg(F.sum("traffic").alias("traffic"))
+    months = slots.groupBy("domain", "month").agg(F.sum("traffic").alias("total"), F.sort_array(F.collect_list("traffic"), asc=False).alias("levels"))
+    intervals = F.dayofmonth(F.last_day("month")) * 288
+    free, silent = F.floor(intervals * free_percent / 100).cast("int"), intervals - F.size("levels")
+    above = F.size(F.filter("levels", lambda t: t > 0))
+    billed = F.when(free < above, F.get("levels", free)).when(free < above + silent, 0.0).otherwise(F.get("levels", free - silent))
+    peak = F.when(silent > 0, F.greatest(F.get("levels", F.lit(0)), F.lit(0.0))).otherwise(F.get("levels", F.lit(0)))
+    return months.select("domain", "month", F.col("total").alias("traffic"), peak.alias("peak"), billed.alias("billed"))

@@ -261,6 +261,16 @@ def clean_domain_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.domain_totals(ingest.access_records(dedup_access_lines(spark, folder)))
 
 
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a domain's traffic was far from its usual level: attacks, surges and outages."""
+    return traffic.anomalies(_records(spark, folder))
+
+
+def domain_burst_billing(spark: SparkSession, folder: str) -> DataFrame:
+    """What each domain pays for per month by the 95th-percentile method; re-sent lines count once."""
+    return traffic.burst_billing(ingest.access_records(dedup_access_lines(spark, folder)))
+
+
 def domain_hourly_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each domain's busy periods: stretches of event time without a pause of more than an hour."""
     return traffic.busy_periods(_records(spark, folder))

@@ -223,6 +223,18 @@ SELECT account_id, prev_id AS small_txn_id, txn_id AS large_txn_id, prev_amount
        amount AS large_amount, ts AS large_ts
 FROM p WHERE prev_amount < 1.0 AND amount > 500.0 AND ts < prev_ts + INTERVAL 60 SECOND"""
 
+FRAUD_CASES = f"""WITH alerts AS ({SMALL_THEN_LARGE_ALERTS}),
+marked AS (SELECT *, lag(large_ts) OVER (PARTITION BY account_id ORDER BY large_ts) AS before FROM alerts),
+numbered AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR large_ts >= before + INTERVAL 24 HOUR)
+             OVER (PARTITION BY account_id ORDER BY large_ts) AS bout FROM marked),
+cases AS (SELECT account_id, min(large_ts) AS opened, max(large_ts) + INTERVAL 24 HOUR AS closes, count(*) AS alerts
+          FROM numbered GROUP BY account_id, bout)
+SELECT c.account_id, opened, closes, alerts, count(*) AS txns, sum(coalesce(amount, 0)) AS amount,
+       (SELECT max(ts) FROM transactions) >= closes AS closed
+FROM cases c JOIN (SELECT DISTINCT txn_id, account_id, ts, amount FROM transactions) t
+  ON t.account_id = c.account_id AND t.ts >= opened AND t.ts < closes
+GROUP BY ALL"""
+
 TRANSACTION_ALERTS = "SELECT account_id AS id FROM transactions"
 
 KAFKA_INVALID_VALUES = """WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM log_messages)
@@ -334,6 +346,36 @@ CLEAN_DOMAIN_TRAFFIC_TOTALS = _access(
     "SELECT min(seq) AS seq, arg_min(source_file, seq) AS source_file, value FROM access_lines GROUP BY value",
 )
 
+TRAFFIC_ANOMALIES = _access(
+    """, hourly AS (SELECT domain, date_trunc('hour', event_ts) AS window_start, sum(traffic) AS traffic
+                FROM accepted WHERE event_ts IS NOT NULL AND isfinite(traffic) GROUP BY 1, 2),
+filled AS (SELECT d.domain, h.window_start, coalesce(hourly.traffic, 0) AS traffic
+           FROM (SELECT DISTINCT domain FROM hourly) d CROSS JOIN (SELECT DISTINCT window_start FROM hourly) h
+           LEFT JOIN hourly ON hourly.domain = d.domain AND hourly.window_start = h.window_start),
+usual AS (SELECT domain, median(traffic) AS usual FROM filled GROUP BY domain),
+spread AS (SELECT domain, any_value(usual) AS usual, median(abs(traffic - usual)) AS spread
+           FROM filled JOIN usual USING (domain) WHERE usual > 0 GROUP BY domain)
+SELECT domain, window_start, traffic, usual, spread, CASE WHEN traffic > usual THEN 'surge' ELSE 'drop' END AS kind
+FROM filled JOIN spread USING (domain)
+WHERE abs(traffic - usual) > 10 * spread + 1e-9 * greatest(abs(traffic), usual)"""
+)
+
+DOMAIN_BURST_BILLING = _access(
+    """, sums AS (SELECT domain, CAST(date_trunc('month', event_ts) AS DATE) AS month,
+                     time_bucket(INTERVAL 5 MINUTE, event_ts) AS slot, sum(traffic) AS traffic
+              FROM accepted WHERE event_ts IS NOT NULL AND isfinite(traffic) GROUP BY 1, 2, 3),
+months AS (SELECT DISTINCT domain, month FROM sums),
+filled AS (SELECT m.domain, m.month, coalesce(s.traffic, 0) AS traffic, 288 * day(last_day(m.month)) AS slots
+           FROM (SELECT domain, month, unnest(generate_series(CAST(month AS TIMESTAMP), CAST(last_day(month) AS TIMESTAMP)
+                 + INTERVAL 1435 MINUTE, INTERVAL 5 MINUTE)) AS slot FROM months) m
+           LEFT JOIN sums s ON s.domain = m.domain AND s.slot = m.slot),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY domain, month ORDER BY traffic DESC) AS place FROM filled)
+SELECT domain, month, sum(traffic) AS traffic, max(traffic) AS peak,
+       max(traffic) FILTER (WHERE place > slots * 5 // 100) AS billed
+FROM ranked GROUP BY domain, month""",
+    "SELECT min(seq) AS seq, arg_min(source_file, seq) AS source_file, value FROM access_lines GROUP BY value",
+)
+
 
 DOMAIN_PEAK_HOUR = _access(
     """, hourly AS (SELECT domain, date_trunc('hour', event_ts) AS window_start, count(*) AS rows,
@@ -421,6 +463,7 @@ def reference_sql() -> dict[str, str]:
         "account_minute_spend": ACCOUNT_MINUTE_SPEND,
         "keyed_transaction_sequence": KEYED_TRANSACTION_SEQUENCE,
         "small_then_large_alerts": SMALL_THEN_LARGE_ALERTS,
+        "fraud_cases": FRAUD_CASES,
         "transaction_alerts": TRANSACTION_ALERTS,
         "kafka_invalid_values": KAFKA_INVALID_VALUES,
         "student_table_scan": STUDENT_TABLE_SCAN,
@@ -441,6 +484,8 @@ def reference_sql() -> dict[str, str]:
         "stream_small_then_large_alerts": SMALL_THEN_LARGE_ALERTS,
         "redelivered_log_files": REDELIVERED_LOG_FILES,
         "clean_domain_traffic_totals": CLEAN_DOMAIN_TRAFFIC_TOTALS,
+        "traffic_anomalies": TRAFFIC_ANOMALIES,
+        "domain_burst_billing": DOMAIN_BURST_BILLING,
         "domain_peak_hour": DOMAIN_PEAK_HOUR,
         "account_daily_spend": ACCOUNT_DAILY_SPEND,
         "topic_trending_words": TOPIC_TRENDING_WORDS,

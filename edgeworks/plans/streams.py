@@ -30,6 +30,7 @@ from edgeworks.sinks.store import GroupedTable, VersionedTable, versioned_upsert
 from edgeworks.sources.tables import balanced, read_table, stream_table
 from edgeworks.sources.topic import stream_topic_export
 from edgeworks.streaming.batch_state import TRAFFIC_STATE, latest_per_domain, running_with_state, running_with_totals
+from edgeworks.streaming.fraud_cases import FraudCases
 from edgeworks.streaming.runner import append_to_files, run_available
 from edgeworks.streaming.seen_offsets import SeenOffsets
 from edgeworks.streaming.trending import TrendingWords
@@ -615,6 +616,14 @@ def stream_small_then_large_alerts(spark: SparkSession, folder: str) -> DataFram
     return job.alerts(ended=True)
 
 
+def fraud_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud alerts of a live transaction stream as cases: one for each account and bout, closed after a quiet day."""
+    base = work_dir(spark, "fraud_cases")
+    job = FraudCases(spark, base)
+    job.run(stream_table(spark, folder, "transactions"), f"{base}/checkpoint")
+    return job.cases()
+
+
 def stream_traffic_hourly_watermark(spark: SparkSession, folder: str, lateness: str = "2 hours") -> DataFrame:
     """Hourly traffic per domain; a window closes once event time passes its end plus ``lateness``.
 
