@@ -7,7 +7,7 @@ severity downwards and keeps a cutoff only while the exact (Clopper-Pearson) upp
 the share of good documents above it stays within ``max_false_rejection``.  The walk stops
 at the first failure, so one test level covers all cutoffs of a stratum, and the level is
 divided by the number of strata (Bonferroni): with probability ``1 - error`` no stratum
-loses more good documents than allowed.  Among the proven cutoffs the one that separates
+loses more good texts than allowed.  Among the proven cutoffs the one that separates
 the labels best is used; a stratum with too few labels to prove anything rejects nothing.
 
 Null and empty texts have no words and fail the base rule.  Labels that are null or belong
@@ -158,11 +158,13 @@ def risk_controlled_cutoffs(
 ) -> dict[str, int]:
     """For every stratum, the lowest severity to reject.
 
-    ``labelled`` has the ``COUNTS`` and ``good`` (1 or 0).  All of it is counted by Spark; the
-    driver gets one row for each stratum, severity step and label.
+    ``labelled`` has the ``COUNTS``, ``good`` (1 or 0) and ``text_hash``.  The bound holds for independent trials, so
+    copies of a text count once for each label.  All of it is counted by Spark; the driver gets one row for
+    each stratum, severity step and label.
     """
     table = (
         labelled.filter(~base_failed() & F.col("good").isNotNull())
+        .dropDuplicates(["text_hash", "good"])
         .groupBy(stratum().alias("stratum"), severity().alias("severity"))
         .agg(F.sum(F.col("good").cast("long")).alias("good"), F.count("*").alias("all"))
         .collect()
@@ -202,7 +204,13 @@ def keeps(cutoffs: dict[str, int]) -> Column:
 def good_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts of the labelled documents with ``good`` from ``labels.quality``."""
     marks = labels.select("doc_id", F.col("quality").alias("good")).filter("good is not null")
-    return quality_counts(documents.select("doc_id", "text"), ["doc_id"]).join(marks, "doc_id")
+    return counts_by_text(documents).join(marks, "doc_id")
+
+
+def counts_by_text(documents: DataFrame) -> DataFrame:
+    """``doc_id``, the ``COUNTS`` and ``text_hash``, which copies of a text share."""
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return quality_counts(hashed, ["doc_id", "text_hash"])
 
 
 def keep_good(documents: DataFrame, cutoffs: dict[str, int]) -> DataFrame:

@@ -117,7 +117,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of every document, the base rule, and whether the calibrated rules keep it."""
     checkpoint_root(spark)
-    counts = quality.quality_counts(_table(spark, folder, "documents"), ["doc_id"]).checkpoint()
+    counts = quality.counts_by_text(_table(spark, folder, "documents")).checkpoint()
     marks = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"))
     cutoffs = quality.risk_controlled_cutoffs(counts.join(marks, "doc_id"))
     return counts.select(

@@ -41,6 +41,39 @@ def test_repeated_windows_of_an_empty_table(documents):
     assert repeated_windows.remove_repeats(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def brute_votes(text):
+    votes, total = [0] * 64, 0
+    for word in filter(None, re.split("[\x20\x09-\x0D]+", text)):
+        weight, bits = min(max(len(word) - 4, 1), 10) ** 2, xxhash.xxh64_intdigest(word.encode(), 42)
+        total += weight
+        votes = [v + weight * (bits >> b & 1) for b, v in enumerate(votes)]
+    return sum(1 << b for b, v in enumerate(votes) if 2 * v > total)
+
+
+def test_fingerprints_and_likeness_equal_brute_force(documents):
+    rows = passages(5, 300) + [(2000, "é中🙂 " * 9), (2001, "q"), (2002, "long " * 20_000)]
+    rows.sort()
+    texts = [x or "" for _, x in rows]
+    alike = lambda a, b: 1 - bin(a ^ b).count("1") / 64
+    expected = {}
+    for k, (i, _) in enumerate(rows):
+        text, following = texts[k], texts[(k + 1) % len(rows)]
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        own, other, after = map(brute_votes, (text, edited, following))
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        expected[i] = (len(text), digest, own, other, alike(own, other), alike(own, after))
+    found = fingerprints.compare_with_edit(documents(rows).repartition(3)).collect()
+    unsigned = lambda x: x % (1 << 64)
+    got = {
+        r["doc_id"]: (
+            r["n_chars"], r["edited_sha256"], unsigned(r["fingerprint"]), unsigned(r["edited_fingerprint"]), r["near_edited"], r["near_next"],
+        )
+        for r in found
+    }
+    assert len(found) == len(rows) and got == expected
+
+
 def brute_fingerprint(text):
     lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     found = WORD.findall(lowered)
