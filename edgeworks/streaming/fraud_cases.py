@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from edgeworks.operators import transactions
 from edgeworks.sinks.store import GroupedTable, VersionedTable
-from edgeworks.streaming.keyed_rules import Decision, KeyedRule, apply_rule
+from edgeworks.streaming.keyed_rules import Decision, KeyedRule, apply_rule, rule_memory
 from edgeworks.streaming.runner import run_available
 
 HOUR = 3_600_000_000
@@ -141,7 +141,8 @@ class FraudCases:
         run_available(txns.writeStream.foreachBatch(self.store), f"{checkpoint}/transactions")
         bouts = self.spark.readStream.schema(_BOUTS).parquet(f"{self.base}/bouts/batch=*").withWatermark("clock", "1 second")
         cases = apply_rule(bouts, ["account_id"], CaseRule(self.quiet))
-        run_available(cases.writeStream.foreachBatch(self._update), f"{checkpoint}/cases")
+        with rule_memory(self.spark):
+            run_available(cases.writeStream.foreachBatch(self._update), f"{checkpoint}/cases")
 
     def cases(self) -> DataFrame:
         """The cases so far, with all transactions of the account between their start and end."""

@@ -65,6 +65,21 @@ def test_cases_do_not_depend_on_arrival_order_or_restarts(spark, scratch):
     assert len({r[6] for r in found(job)}) == 2 or all(r[6] for r in found(job))
 
 
+def test_cases_need_no_state_store_setting(spark, scratch):
+    store, default = "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(store)
+    rows = transactions(5)[:40]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/in")
+    spark.conf.set(store, default)
+    try:
+        job = FraudCases(spark, f"{scratch}/job", int(QUIET.total_seconds()))
+        job.run(spark.readStream.schema(SCHEMA).parquet(f"{scratch}/in"), f"{scratch}/checkpoint")
+        assert spark.conf.get(store) == default
+    finally:
+        spark.conf.set(store, before)
+    assert found(job) == expected(rows) != []
+
+
 def test_a_case_rule_joins_moves_and_takes_back_cases():
     rule = CaseRule(2 * HOUR)
     fact = lambda hour, first, last, n, version: {"hour": hour, "first": first, "last": last, "n": n, "version": version}
