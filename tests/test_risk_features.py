@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from edgeworks.operators import transactions as transactions_module
 from edgeworks.operators.transactions import risk_features
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -64,3 +65,11 @@ def test_a_hot_account_is_spread_over_tasks(spark):
     table = spark.createDataFrame(spread, "txn_id long, account_id long, ts timestamp, amount double")
     shuffled = [line for line in risk_features(table)._jdf.queryExecution().toString().splitlines() if "RepartitionByExpression" in line]
     assert shuffled and all("account_id" in line and "range" in line for line in shuffled)
+
+
+def test_tasks_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(transactions_module, "TASK_ROWS", 50)
+    table = spark.createDataFrame(transactions(6, 1000), "txn_id long, account_id long, ts timestamp, amount double")
+    tasks = -(-table.where("ts is not null").count() // 50)
+    dealt = [line for line in risk_features(table)._jdf.queryExecution().toString().splitlines() if "RepartitionByExpression" in line]
+    assert tasks > 20 and dealt and all(line.endswith(f"], {tasks}") for line in dealt)
