@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from edgeworks.operators import transactions as transactions_module
 from edgeworks.operators.risk_model import ranking_quality, risky
 from edgeworks.plans.transactions import fraud_risk_model
 
@@ -36,6 +37,14 @@ def test_labels_equal_a_comparison_of_all_rows(spark, bucket_seconds):
     assert len(found) == len(expected) and {r[0]: r[1] for r in found} == expected
 
 
+def test_tasks_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(transactions_module, "TASK_ROWS", 50)
+    table = spark.createDataFrame(transactions(1), SCHEMA)
+    tasks = -(-table.where("ts is not null").count() // 50)
+    dealt = [line for line in risky(table)._jdf.queryExecution().toString().splitlines() if "RepartitionByExpression" in line]
+    assert tasks > 20 and dealt and all(line.endswith(f"], {tasks}") for line in dealt)
+
+
 def test_scores_rank_risky_transactions_first_and_ignore_later_ones(spark, scratch):
     rows = transactions(2)
     noon = START + dt.timedelta(days=2, hours=12)
