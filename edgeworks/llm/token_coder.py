@@ -17,11 +17,14 @@ each at a time.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 
 BLOCK, LANES = 2048, 1024
+#: Places of all lanes whose order 0 is looked up at a time.
+_STRIP = 64
 
 #: Order 0: sum of the start curve, what every id of the block adds, and the first length at which it counts.
 _CURVE, _SEEN, _FIRST_COUNT = 1 << 19, 1 << 10, 16
@@ -136,6 +139,13 @@ def _stages(size: int) -> list[tuple[int, int]]:
     return list(zip(cuts, [*cuts[1:], size]))
 
 
+def _places(blocks: np.ndarray, counts: _Counts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """One place of all blocks after the other: the ids, where their shares of order 0 begin and how long these are."""
+    for a in range(0, blocks.shape[1], _STRIP):
+        strip = blocks[:, a : a + _STRIP]
+        yield from zip(*(np.ascontiguousarray(x.T) for x in (strip, *counts.ranges(strip))))
+
+
 def _encode_lanes(blocks: np.ndarray) -> list[bytes]:
     """Code words of blocks of one size, one block in each row."""
     lanes, size = blocks.shape
@@ -145,8 +155,7 @@ def _encode_lanes(blocks: np.ndarray) -> list[bytes]:
     for start, stop in _stages(size):
         counts = _Counts(blocks[:, :start])
         guesses.weigh(counts.total)
-        columns = (np.ascontiguousarray(x.T) for x in (blocks[:, start:stop], *counts.ranges(blocks[:, start:stop])))
-        for ids, begin, own in zip(*columns):
+        for ids, begin, own in _places(blocks[:, start:stop], counts):
             id2, share2, id1, share1 = guesses.next()
             guessed = share2 + share1
             by_two = (ids == id2) & (share2 > 0)
@@ -180,7 +189,7 @@ def _decode_lanes(words: list[np.ndarray], size: int) -> np.ndarray:
     stream = np.concatenate([*words, np.zeros(4, dtype="<u2")]).astype(np.uint64)
     code = stream[starts] << np.uint64(32) | stream[starts + 1] << _SHIFT | stream[starts + 2]
     at, span = starts + 3, np.full(lanes, _FULL)
-    out, guesses = np.zeros((size, lanes), dtype=np.int64), _Guesses(lanes)
+    out, guesses = np.zeros((size, lanes), dtype=np.int32), _Guesses(lanes)
     for start, stop in _stages(size):
         counts = _Counts(out[:start].T)
         guesses.weigh(counts.total)
@@ -223,7 +232,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     parts = [ids[a : a + BLOCK] for a in range(0, len(ids), BLOCK)]
     sizes, coded = np.array([len(p) for p in parts], dtype=np.int64), [b""] * len(parts)
     for group in _groups(sizes):
-        block = np.stack([parts[k] for k in group]).astype(np.int64)
+        block = np.stack([parts[k] for k in group]).astype(np.int32)
         for k, words in zip(group, _encode_lanes(block)):
             coded[k] = words
     out = []
