@@ -2,12 +2,15 @@
 
 Three models predict the next id, and each gets a share of the code range:
 
-* order 0 knows how often every id came up in the block so far, on top of a falling start
+* order 0 knows how often every id came up in the block so far, beside a falling start
   curve, so it can code any id.  Its counts are renewed when the block has doubled in length.
 * order 1 names the id that last followed the id before, order 2 the one that last followed
   the two ids before.  A context's share grows while its guesses come true and falls when
   they don't; where both name the same id, their shares add up.
 
+An id is coded in two steps: first where it is found (order 2, order 1, counts or curve), then, for the
+last two, its place there.
+
 Every block of ``BLOCK`` ids starts with fresh models and has its own header (number of ids,
 CRC-32 of the ids, number of code words), so a damaged block is noticed and costs no other.
 As blocks are independent, up to ``LANES`` of them are coded side by side with numpy, one id of
@@ -18,7 +21,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 
@@ -26,8 +28,12 @@ BLOCK, LANES = 2048, 1024
 #: Places of all lanes whose order 0 is looked up at a time.
 _STRIP = 64
 
-#: Order 0: sum of the start curve, what every id of the block adds, and the first length at which it counts.
-_CURVE, _SEEN, _FIRST_COUNT = 1 << 19, 1 << 10, 16
+#: Where an id is found.
+_TWO, _ONE, _COUNTS, _CURVE = range(4)
+#: Bits of the start curve's sum, and of the sum of the shares.
+_CURVE_BITS, _SHARE_BITS = 19, 16
+#: Length of a block at which its counts weigh as much as the start curve, and the first at which they are used.
+_EVEN, _FIRST_COUNT = 512, 16
 #: Contexts that order 1 and order 2 tell apart in a block.
 _CONTEXTS = 2048
 _TOP_BITS = np.uint32(33 - _CONTEXTS.bit_length())
@@ -37,98 +43,94 @@ _SHARES = (np.array([0, 0.1, 0.5, 1.5]), np.array([0, 0.5, 2.0, 6.0]))
 _HEADER = np.dtype([("ids", "<u4"), ("crc32", "<u4"), ("words", "<u4")])
 
 
+#: Entries of order 0 hold the first place of an id in their lower 20 bits and its size above.
+_FIRST, _SIZE = np.uint64((1 << 20) - 1), np.uint64(20)
+
+
 def _start_curve() -> np.ndarray:
     """Cumulative frequencies before any id: about as 1 / (id + 60), as vocabularies built by merges have them."""
     mass = np.cumsum(1 / (np.arange(1 << 16) + 60.0))
-    own = (mass / mass[-1] * (_CURVE - (1 << 16))).astype(np.int64) + np.arange(1, (1 << 16) + 1)
-    return np.concatenate([[0], own]).astype(np.int32)
+    own = (mass / mass[-1] * ((1 << _CURVE_BITS) - (1 << 16))).astype(np.int64) + np.arange(1, (1 << 16) + 1)
+    return np.concatenate([[0], own]).astype(np.uint32)
 
 
 _BELOW = _start_curve()
-_ID_AT = np.repeat(np.arange(1 << 16, dtype=np.int32), np.diff(_BELOW))
+_WIDTH = np.diff(_BELOW)
+_ID_AT = np.repeat(np.arange(1 << 16, dtype=np.uint16), _WIDTH)
+_CURVE_ENTRIES = _WIDTH.astype(np.uint64) << _SIZE | _BELOW[:-1]
+
+
+def _shares(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the shares of a block of ``n`` ids begin and how long they are: four for each state of :class:`_Guesses`."""
+    trust2, trust1, agreed = np.unravel_index(np.arange(32), (4, 4, 2))
+    one, two = _SHARES[0][trust1], _SHARES[1][trust2]
+    moved = one * (agreed & (trust2 > 0))
+    counts = np.full(32, n / (n + _EVEN))
+    parts = np.stack([two + moved, one - moved, counts, 1 - counts], axis=1) / (1 + one + two)[:, None]
+    limits = np.zeros((32, 5), dtype=np.uint64)
+    limits[:, 1:4] = np.cumsum(parts[:, :3], axis=1) * (1 << _SHARE_BITS)
+    limits[:, 4] = 1 << _SHARE_BITS
+    return np.ascontiguousarray(limits[:, :4]).reshape(-1), np.diff(limits, axis=1).reshape(-1)
 
 
 class _Counts:
-    """Order 0: the ids that every block had when it was ``n`` ids long."""
+    """The ids that every block had when it was ``n`` ids long, in order, each with its entry."""
 
     def __init__(self, seen: np.ndarray):
         lanes, self.n = seen.shape
-        ids = np.sort(seen.astype(np.uint16), axis=1).astype(np.int32)
-        first = np.zeros(ids.shape, dtype=np.int32)
-        first[:, 1:] = np.arange(1, self.n, dtype=np.int32) * (ids[:, 1:] != ids[:, :-1])
+        self.bits = np.uint64(max(self.n, 1).bit_length() - 1)
+        ids = np.sort(seen.astype(np.uint16), axis=1)
+        new = np.ones(ids.shape, dtype=bool)
+        new[:, 1:] = ids[:, 1:] != ids[:, :-1]
+        heads = np.flatnonzero(new)
+        sizes = np.diff(np.append(heads, ids.size))
         self.ids = ids.reshape(-1)
-        self.starts = _BELOW[self.ids] + _SEEN * np.maximum.accumulate(first, axis=1).reshape(-1)
-        self.base = np.arange(lanes) * self.n
-        self.total = _CURVE + _SEEN * self.n
-
-    @cached_property
-    def _keys(self) -> np.ndarray:
-        return self.ids.astype(np.uint32) + (np.repeat(np.arange(len(self.base), dtype=np.uint32), self.n) << np.uint32(16))
-
-    def ranges(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the share of each id begins and how long it is; ``ids`` has a row for each block."""
-        if not self.n:
-            return _BELOW[ids], _BELOW[ids + 1] - _BELOW[ids]
-        wanted = (ids + (np.arange(len(ids)) << 16)[:, None]).astype(np.uint32)
-        upto = np.searchsorted(self._keys, wanted.reshape(-1), side="right").astype(np.int32).reshape(ids.shape)
-        last = np.maximum(upto - 1, 0)
-        added = _SEEN * (upto - self.base[:, None].astype(np.int32))
-        begin = np.where(self._keys[last] == wanted, self.starts[last], _BELOW[ids] + added)
-        return begin, _BELOW[ids + 1] + added - begin
-
-    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id of each block whose share holds ``value``, where that begins and how long it is."""
-        if not self.n:
-            ids = _ID_AT[value]
-            return ids, _BELOW[ids], _BELOW[ids + 1] - _BELOW[ids]
-        at, step = self.base, self.n >> 1
-        while step:
-            at = at + (self.starts.take(at + (step - 1)) <= value) * at.dtype.type(step)
-            step >>= 1
-        at = at + (self.starts.take(at) <= value)
-        added = (_SEEN * (at - self.base)).astype(np.int32)
-        last = np.maximum(at - 1, self.base)
-        known, begin = self.ids[last], self.starts[last]
-        inside = (begin <= value) & (value < _BELOW[known + 1] + added)
-        ids = np.where(inside, known, _ID_AT[np.minimum(np.maximum(value - added, 0), _CURVE - 1)])
-        begin = np.where(inside, begin, _BELOW[ids] + added)
-        return ids, begin, _BELOW[ids + 1] + added - begin
+        self.entries = np.repeat(sizes.astype(np.uint64) << _SIZE | (heads % max(self.n, 1)).astype(np.uint64), sizes)
+
+    def strips(self, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The next places of all blocks, a row for each: ids, where order 0 finds them, and first place, size and bits there."""
+        found = np.full(blocks.shape, -1, dtype=np.int32)
+        entry = np.full(1 << 16, -1, dtype=np.int32)
+        for k in range(len(blocks) if self.n else 0):
+            own = self.ids[k * self.n : (k + 1) * self.n]
+            entry[own] = np.arange(k * self.n, (k + 1) * self.n)
+            found[k] = entry[blocks[k]]
+            entry[own] = -1
+        for a in range(0, blocks.shape[1], _STRIP):
+            ids, at = (np.ascontiguousarray(x[:, a : a + _STRIP].T) for x in (blocks, found))
+            entries, known = _CURVE_ENTRIES.take(ids), at >= 0
+            entries[known] = self.entries[at[known]]
+            bits = np.where(known, self.bits, np.uint64(_CURVE_BITS))
+            yield ids, np.where(known, _COUNTS, _CURVE), entries & _FIRST, entries >> _SIZE, bits
 
 
 class _Guesses:
     """Orders 1 and 2 of every block: the id that last followed a context, and how far to trust it."""
 
     def __init__(self, lanes: int):
-        self.tables = [np.zeros(lanes * _CONTEXTS, dtype=np.int32) for _ in _SHARES]  # id * 4 + trust
-        self.base = np.arange(lanes) * _CONTEXTS
+        self.table = np.zeros(2 * lanes * _CONTEXTS, dtype=np.int32)  # id * 4 + trust, order 2 first
+        self.base = np.arange(2 * lanes).reshape(2, lanes) * _CONTEXTS
         self.one = self.two = np.zeros(lanes, dtype=np.uint32)
 
-    def weigh(self, total: int) -> None:
-        """Set the shares beside an order 0 of ``total``."""
-        self.shares = [(s * total).astype(np.int64) for s in _SHARES]
-
-    def next(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Order 2's id and share, and order 1's."""
-        first = self.one * _MIX[0] >> _TOP_BITS
-        second = self.one * _MIX[1] + self.two * _MIX[2] >> _TOP_BITS
-        self.at = (self.base + first, self.base + second)
-        self.found = [table[at] for table, at in zip(self.tables, self.at)]
-        (id1, share1), (id2, share2) = ((f >> 2, s[f & 3]) for f, s in zip(self.found, self.shares))
-        agreed = share1 * ((id1 == id2) & (share2 > 0))
-        return id2, share2 + agreed, id1, share1 - agreed
-
-    def learn(self, ids: np.ndarray) -> None:
-        fresh = ids * 4 + 1
-        for table, at, found in zip(self.tables, self.at, self.found):
-            trust = found & 3
-            right = found >> 2 == ids
-            doubted = (trust > 1) & ~right
-            kept = found + np.where(right, trust < 3, -1)
-            table[at] = np.where((right & (trust > 0)) | doubted, kept, fresh)
+    def next(self) -> np.ndarray:
+        """Look up ``ids`` and ``trust``, order 2 first; returns the state: trust in both and whether they agree."""
+        second = (self.one * _MIX[1] + self.two * _MIX[2]) >> _TOP_BITS
+        self.at = self.base + np.stack([second, (self.one * _MIX[0]) >> _TOP_BITS])
+        self.found = self.table.take(self.at, mode="clip")
+        self.ids, self.trust = self.found >> 2, self.found & 3
+        return (self.trust[0] * 8 + self.trust[1] * 2 + (self.ids[0] == self.ids[1])).astype(np.int64)
+
+    def learn(self, ids: np.ndarray) -> np.ndarray:
+        """Take in the next ids; returns which of them order 2 and order 1 had named."""
+        right = self.ids == ids
+        kept = np.where(self.trust > 1, self.found - 1, ids * 4 + 1)
+        self.table[self.at] = np.where(right, self.found + (self.trust < 3), kept)
         self.one, self.two = ids.astype(np.uint32), self.one
+        return right & (self.trust > 0)
 
 
 _FULL, _LEAST, _SHIFT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
+_UNIT = np.uint64(_SHARE_BITS)
 
 
 def _stages(size: int) -> list[tuple[int, int]]:
@@ -139,40 +141,39 @@ def _stages(size: int) -> list[tuple[int, int]]:
     return list(zip(cuts, [*cuts[1:], size]))
 
 
-def _places(blocks: np.ndarray, counts: _Counts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """One place of all blocks after the other: the ids, where their shares of order 0 begin and how long these are."""
-    for a in range(0, blocks.shape[1], _STRIP):
-        strip = blocks[:, a : a + _STRIP]
-        yield from zip(*(np.ascontiguousarray(x.T) for x in (strip, *counts.ranges(strip))))
-
-
 def _encode_lanes(blocks: np.ndarray) -> list[bytes]:
     """Code words of blocks of one size, one block in each row."""
     lanes, size = blocks.shape
     low, span = np.zeros(lanes, dtype=np.uint64), np.full(lanes, _FULL)
-    words, count = np.zeros((2 * size + 8, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
+    words, count = np.zeros((size // 2 + 4 * _STRIP, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
     guesses = _Guesses(lanes)
     for start, stop in _stages(size):
-        counts = _Counts(blocks[:, :start])
-        guesses.weigh(counts.total)
-        for ids, begin, own in _places(blocks[:, start:stop], counts):
-            id2, share2, id1, share1 = guesses.next()
-            guessed = share2 + share1
-            by_two = (ids == id2) & (share2 > 0)
-            by_one = (ids == id1) & (share1 > 0) & ~by_two
-            below = np.where(by_two, 0, np.where(by_one, share2, guessed + begin))
-            own = np.where(by_two, share2, np.where(by_one, share1, own))
-            unit = span // (guessed + counts.total).astype(np.uint64)
-            low += unit * below.astype(np.uint64)
-            span = unit * own.astype(np.uint64)
-            guesses.learn(ids)
-            full = np.flatnonzero(span < _LEAST)
-            while len(full):
-                words[count[full], full] = low[full] >> np.uint64(32)  # may exceed 16 bits: a carry
-                count[full] += 1
-                low[full] = (low[full] & np.uint64(0xFFFFFFFF)) << _SHIFT
-                span[full] <<= _SHIFT
-                full = full[span[full] < _LEAST]
+        begins, sizes = _shares(start)
+        for ids, share, begin, own, bits in _Counts(blocks[:, :start]).strips(blocks[:, start:stop]):
+            if count.max() + 4 * _STRIP > len(words):  # an id takes three words at most
+                words = np.concatenate([words, np.zeros((size // 4 + 4 * _STRIP, lanes), dtype=np.uint32)])
+            states, named = np.empty(ids.shape, dtype=np.int64), np.empty((len(ids), 2, lanes), dtype=bool)
+            for i, row in enumerate(ids):
+                states[i] = guesses.next()
+                named[i] = guesses.learn(row)
+            share = np.where(named[:, 0], _TWO, np.where(named[:, 1], _ONE, share))
+            guessed, place = share < _COUNTS, states * 4 + share
+            begin[guessed], own[guessed], bits[guessed] = 0, 1, 0
+            for first, part, begin, own, bits in zip(begins.take(place), sizes.take(place), begin, own, bits):
+                unit = span >> _UNIT
+                low += unit * first
+                span = unit * part
+                unit = span >> bits
+                low += unit * begin
+                span = unit * own
+                full = np.flatnonzero(span < _LEAST)
+                while len(full):
+                    now, at = low[full], count[full]
+                    words[at, full] = now >> np.uint64(32)  # may exceed 16 bits: a carry
+                    count[full] = at + 1
+                    low[full] = (now & np.uint64(0xFFFFFFFF)) << _SHIFT
+                    span[full] = rest = span[full] << _SHIFT
+                    full = full[rest < _LEAST]
     for shift in (32, 16, 0):
         words[count, np.arange(lanes)] = (low >> np.uint64(shift)) & np.uint64(0xFFFFFFFF if shift == 32 else 0xFFFF)
         count += 1
@@ -186,33 +187,52 @@ def _decode_lanes(words: list[np.ndarray], size: int) -> np.ndarray:
     """Ids of blocks of one size from their code words."""
     lanes = len(words)
     starts = np.cumsum([0, *map(len, words)])[:-1]
-    stream = np.concatenate([*words, np.zeros(4, dtype="<u2")]).astype(np.uint64)
-    code = stream[starts] << np.uint64(32) | stream[starts + 1] << _SHIFT | stream[starts + 2]
+    stream = np.concatenate([*words, np.zeros(4, dtype="<u2")])
+    code = np.zeros(lanes, dtype=np.uint64)
+    for k in range(3):
+        code = code << _SHIFT | stream[starts + k]
     at, span = starts + 3, np.full(lanes, _FULL)
-    out, guesses = np.zeros((size, lanes), dtype=np.int32), _Guesses(lanes)
+    out, guesses = np.zeros((size, lanes), dtype=np.uint16), _Guesses(lanes)
+
+    def place_of(which: np.ndarray, bits: np.uint64, offset: np.ndarray | int) -> np.ndarray:
+        """Where order 0 has the ids of some lanes."""
+        place = code[which] / (span[which] >> bits)  # below 2**53, so exact
+        return np.minimum(place, (1 << int(bits)) - 1).astype(np.int64) + offset
+
+    def settle(which: np.ndarray, bits: np.uint64, found: np.ndarray, entries: np.ndarray) -> None:
+        """Take the ids of some lanes and narrow their code range to them."""
+        unit = span[which] >> bits
+        ids[which] = found
+        code[which] -= unit * (entries & _FIRST)
+        span[which] = unit * (entries >> _SIZE)
+
     for start, stop in _stages(size):
+        begins, sizes = _shares(start)
+        ends = np.ascontiguousarray(begins.reshape(-1, 4)[:, 1:].T)
         counts = _Counts(out[:start].T)
-        guesses.weigh(counts.total)
         for i in range(start, stop):
-            id2, share2, id1, share1 = guesses.next()
-            guessed = share2 + share1
-            total = guessed + counts.total
-            unit = span // total.astype(np.uint64)
-            value = np.minimum(code // unit, (total - 1).astype(np.uint64)).astype(np.int64)
-            ids, begin, own = counts.find(np.maximum(value - guessed, 0))
-            by_two, by_guess = value < share2, value < guessed
-            ids = np.where(by_two, id2, np.where(by_guess, id1, ids))
-            below = np.where(by_two, 0, np.where(by_guess, share2, guessed + begin))
-            own = np.where(by_two, share2, np.where(by_guess, share1, own))
-            code -= unit * below.astype(np.uint64)
-            span = unit * own.astype(np.uint64)
+            state = guesses.next()
+            unit = span >> _UNIT
+            passed = [code >= unit * end.take(state, mode="clip") for end in ends]
+            place = state * 4 + passed[0] + passed[1] + passed[2]
+            code -= unit * begins.take(place, mode="clip")
+            span = unit * sizes.take(place, mode="clip")
+            ids = np.where(passed[0], guesses.ids[1], guesses.ids[0])
+            if start:
+                which = np.flatnonzero(passed[1] > passed[2])
+                entry = place_of(which, counts.bits, which * start)
+                settle(which, counts.bits, counts.ids[entry], counts.entries[entry])
+            which = np.flatnonzero(passed[2])
+            found = _ID_AT[place_of(which, np.uint64(_CURVE_BITS), 0)]
+            settle(which, np.uint64(_CURVE_BITS), found, _CURVE_ENTRIES[found])
             guesses.learn(ids)
             full = np.flatnonzero(span < _LEAST)
             while len(full):
-                code[full] = code[full] << _SHIFT | stream[np.minimum(at[full], len(stream) - 1)]
-                at[full] += 1
-                span[full] <<= _SHIFT
-                full = full[span[full] < _LEAST]
+                next_word = at[full]
+                code[full] = code[full] << _SHIFT | stream.take(next_word, mode="clip")
+                at[full] = next_word + 1
+                span[full] = rest = span[full] << _SHIFT
+                full = full[rest < _LEAST]
             out[i] = ids
     return out.T
 

@@ -11,11 +11,14 @@ rows are all kept, next to each other.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +31,8 @@ from edgeworks.llm.token_coder import BLOCK, LANES, decode_ids, encode_ids
 END_ID = 2
 #: Ids after which a segment is closed; a document is never split.
 SEGMENT_IDS = BLOCK * LANES
-#: Pieces an encoder remembers before it starts afresh.
-CACHED_PIECES = 200_000
+#: Pieces an encoder remembers before it forgets those that came up once.
+CACHED_PIECES = 400_000
 _IS_LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
 _IS_SIGN = np.array([0x20 < b < 0x7F for b in range(256)]) & ~_IS_LETTER
 #: White space beyond ASCII as UTF-8 bytes, by their number.
@@ -53,9 +56,11 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         self._tokenizer = Tokenizer.from_str(definition)
         self._names = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._met_again = np.zeros(0, dtype=bool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``END_ID``, and how many each text has."""
@@ -64,24 +69,46 @@ class Encoder:
         limits = pa.py_buffer(np.append(cuts, len(batch.data)).astype(np.int64))
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts), [None, limits, pa.py_buffer(batch.data)])
         distinct = pieces.dictionary_encode()
-        ids = pa.array(self._ids(distinct.dictionary.to_pylist()), pa.large_binary()).take(distinct.indices)
+        ids = self._ids_of(distinct.dictionary).take(distinct.indices)
         _, offsets, data = ids.buffers()
         ends = np.frombuffer(offsets, np.int64)[: len(ids) + 1] // 4
         flat = np.frombuffer(data, "<u4")[: ends[-1]] if ends[-1] else np.zeros(0, "<u4")
         at = ends[np.searchsorted(cuts, batch.limits)]
         return np.insert(flat, at[1:], END_ID), np.diff(at) + 1
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        known = self._known
-        new = [p for p in pieces if p not in known]
-        if len(known) + len(new) > CACHED_PIECES:
-            known.clear()
-            new = pieces
-        for a in range(0, len(new), 4096):  # an encoding takes about a kilobyte until it is read
-            part = new[a : a + 4096]
-            for piece, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[piece] = array("I", found.ids).tobytes()
-        return [known[p] for p in pieces]
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        places = pc.index_in(pieces, value_set=self._pieces)
+        unknown = places.is_null().to_numpy(zero_copy_only=False)
+        at = places.fill_null(0).to_numpy().copy()
+        self._met_again[at[~unknown]] = True
+        at[unknown] = len(self._pieces) + np.arange(np.count_nonzero(unknown))
+        new = pieces.filter(pa.array(unknown))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, self._encoded(new)])
+        self._met_again = np.append(self._met_again, np.zeros(len(new), dtype=bool))
+        found = self._ids.take(pa.array(at))
+        if len(self._pieces) > CACHED_PIECES:
+            self._forget()
+        return found
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.large_binary())]
+        for a in range(0, len(pieces), 4096):  # an encoding takes about a kilobyte until it is read
+            found = self._tokenizer.encode_batch_fast(pieces[a : a + 4096].to_pylist(), add_special_tokens=False)
+            parts.append(pa.array([array("I", x.ids).tobytes() for x in found], pa.large_binary()))
+        return pa.concat_arrays(parts)
+
+    def _forget(self) -> None:
+        """Keep only pieces met again since the last time, or none if these alone fill half the room."""
+        kept = self._met_again & (np.count_nonzero(self._met_again) <= CACHED_PIECES // 2)
+        self._pieces, self._ids = (x.filter(pa.array(kept)) for x in (self._pieces, self._ids))
+        self._met_again = np.zeros(len(self._pieces), dtype=bool)
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of a definition, which the tasks of a Python process share one after the other."""
+    return Encoder(definition)
 
 
 def piece_starts(batch: TextBatch, names: list[bytes]) -> np.ndarray:
@@ -117,11 +144,12 @@ def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
     ordered = documents.select("doc_id", "text").repartitionByRange(order).sortWithinPartitions(order, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, file, segment = Encoder(shared.value), TaskContext.get().partitionId(), 0
+        tokens, file, segment = encoder(shared.value), TaskContext.get().partitionId(), 0
         doc_ids, lengths, parts, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
             row = {"file": file, "segment": segment, "doc_ids": doc_ids, "lengths": lengths}
+            pa.default_memory_pool().release_unused()  # the coder needs its own room
             return pa.RecordBatch.from_pylist([row | {"blocks": encode_ids(np.concatenate(parts))}], _SEGMENT)
 
         for batch in slices(batches, "text"):
