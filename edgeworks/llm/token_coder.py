@@ -2,280 +2,251 @@
 
 Three models predict the next id, and each gets a share of the code range:
 
-* order 0 knows how often every id came up in the block so far, beside a falling start
-  curve, so it can code any id.  Its counts are renewed when the block has doubled in length.
+* order 0 knows how often every id comes up in the whole sequence.  Its table is written in front of the blocks,
+  with frequencies rounded to a few levels.  A sequence too short to be worth a table goes by a falling curve.
 * order 1 names the id that last followed the id before, order 2 the one that last followed
-  the two ids before.  A context's share grows while its guesses come true and falls when
-  they don't; where both name the same id, their shares add up.
+  the two ids before.  A context's share grows while its guesses come true and starts afresh when
+  one doesn't; where both name the same id, their shares add up.
 
-An id is coded in two steps: first where it is found (order 2, order 1, counts or curve), then, for the
-last two, its place there.
-
-Every block of ``BLOCK`` ids starts with fresh models and has its own header (number of ids,
-CRC-32 of the ids, number of code words), so a damaged block is noticed and costs no other.
-As blocks are independent, up to ``LANES`` of them are coded side by side with numpy, one id of
-each at a time.
+A sequence is cut into blocks of one size, ``BLOCK`` ids at most; the last id is repeated to fill the last block.
+Orders 1 and 2 start afresh in every block, and every block has a CRC-32 of its own, so a damaged block is noticed and
+costs no other.  As blocks are independent, about ``LANES`` of them are coded side by side with numpy, one id of each at a time.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 
 BLOCK, LANES = 2048, 1024
-#: Places of all lanes whose order 0 is looked up at a time.
+#: Steps of all lanes that are prepared at a time.
 _STRIP = 64
 
-#: Where an id is found.
-_TWO, _ONE, _COUNTS, _CURVE = range(4)
-#: Bits of the start curve's sum, and of the sum of the shares.
-_CURVE_BITS, _SHARE_BITS = 19, 16
-#: Length of a block at which its counts weigh as much as the start curve, and the first at which they are used.
-_EVEN, _FIRST_COUNT = 512, 16
+#: Bits of the sum of order 0's frequencies, and of the sum of the shares.
+_TOTAL_BITS, _SHARE_BITS = np.uint64(19), np.uint64(16)
+#: Levels of frequencies: 0, 1, 2, 3, 4, 6, 8, 12, 16 and so on.
+_LEVELS = np.array([0, 1, *(step << k for k in range(31) for step in (2, 3))], dtype=np.int64)
+#: Frequencies without a table: about as 1 / (id + 60), as vocabularies built by merges have them.
+_CURVE = (1 << 24) // (np.arange(1 << 16) + 60)
 #: Contexts that order 1 and order 2 tell apart in a block.
 _CONTEXTS = 2048
 _TOP_BITS = np.uint32(33 - _CONTEXTS.bit_length())
 _MIX = np.array([0x9E3779B1, 0x27D4EB2F, 0x165667B1], dtype=np.uint32)
-#: Shares of order 1 and 2 beside order 0's 1, by how many of the context's last guesses came true.
+#: Shares of order 1 and 2 beside order 0's 1, by how often the context's id came up in a row (3: or oftener).
 _SHARES = (np.array([0, 0.1, 0.5, 1.5]), np.array([0, 0.5, 2.0, 6.0]))
-_HEADER = np.dtype([("ids", "<u4"), ("crc32", "<u4"), ("words", "<u4")])
 
+#: A code range is renewed by a word when it falls below _LEAST.
+_FULL, _LEAST, _WORD = np.uint64((1 << 64) - 1), np.uint64(1 << 32), np.uint64(32)
+_HEADER = np.dtype([("ids", "<u4"), ("table", "<u4"), ("crc32", "<u4")])
+_BLOCK_HEADER = np.dtype([("crc32", "<u4"), ("words", "<u4")])
 
-#: Entries of order 0 hold the first place of an id in their lower 20 bits and its size above.
-_FIRST, _SIZE = np.uint64((1 << 20) - 1), np.uint64(20)
 
+def _share_limits() -> tuple[np.ndarray, np.ndarray]:
+    """Where the shares of order 0, 2 and 1 begin, and how long they are: a column for each state of :class:`_Guesses`."""
+    trust2, trust1, agreed = np.unravel_index(np.arange(32), (4, 4, 2))
+    one, two = _SHARES[0][trust1], _SHARES[1][trust2]
+    moved = one * (agreed & (trust2 > 0))
+    ends = np.cumsum([np.ones(32), two + moved, one - moved], axis=0) / (1 + one + two)
+    limits = np.concatenate([np.zeros((1, 32)), ends * (1 << int(_SHARE_BITS))]).astype(np.uint64)
+    return limits[:3].copy(), np.diff(limits, axis=0)
 
-def _start_curve() -> np.ndarray:
-    """Cumulative frequencies before any id: about as 1 / (id + 60), as vocabularies built by merges have them."""
-    mass = np.cumsum(1 / (np.arange(1 << 16) + 60.0))
-    own = (mass / mass[-1] * ((1 << _CURVE_BITS) - (1 << 16))).astype(np.int64) + np.arange(1, (1 << 16) + 1)
-    return np.concatenate([[0], own]).astype(np.uint32)
 
+_BEGINS, _SIZES = _share_limits()
 
-_BELOW = _start_curve()
-_WIDTH = np.diff(_BELOW)
-_ID_AT = np.repeat(np.arange(1 << 16, dtype=np.uint16), _WIDTH)
-_CURVE_ENTRIES = _WIDTH.astype(np.uint64) << _SIZE | _BELOW[:-1]
 
+class _Frequencies:
+    """Order 0: the first place and the size of every id, about in proportion to its weight."""
 
-def _shares(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the shares of a block of ``n`` ids begin and how long they are: four for each state of :class:`_Guesses`."""
-    trust2, trust1, agreed = np.unravel_index(np.arange(32), (4, 4, 2))
-    one, two = _SHARES[0][trust1], _SHARES[1][trust2]
-    moved = one * (agreed & (trust2 > 0))
-    counts = np.full(32, n / (n + _EVEN))
-    parts = np.stack([two + moved, one - moved, counts, 1 - counts], axis=1) / (1 + one + two)[:, None]
-    limits = np.zeros((32, 5), dtype=np.uint64)
-    limits[:, 1:4] = np.cumsum(parts[:, :3], axis=1) * (1 << _SHARE_BITS)
-    limits[:, 4] = 1 << _SHARE_BITS
-    return np.ascontiguousarray(limits[:, :4]).reshape(-1), np.diff(limits, axis=1).reshape(-1)
-
-
-class _Counts:
-    """The ids that every block had when it was ``n`` ids long, in order, each with its entry."""
-
-    def __init__(self, seen: np.ndarray):
-        lanes, self.n = seen.shape
-        self.bits = np.uint64(max(self.n, 1).bit_length() - 1)
-        ids = np.sort(seen.astype(np.uint16), axis=1)
-        new = np.ones(ids.shape, dtype=bool)
-        new[:, 1:] = ids[:, 1:] != ids[:, :-1]
-        heads = np.flatnonzero(new)
-        sizes = np.diff(np.append(heads, ids.size))
-        self.ids = ids.reshape(-1)
-        self.entries = np.repeat(sizes.astype(np.uint64) << _SIZE | (heads % max(self.n, 1)).astype(np.uint64), sizes)
-
-    def strips(self, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The next places of all blocks, a row for each: ids, where order 0 finds them, and first place, size and bits there."""
-        found = np.full(blocks.shape, -1, dtype=np.int32)
-        entry = np.full(1 << 16, -1, dtype=np.int32)
-        for k in range(len(blocks) if self.n else 0):
-            own = self.ids[k * self.n : (k + 1) * self.n]
-            entry[own] = np.arange(k * self.n, (k + 1) * self.n)
-            found[k] = entry[blocks[k]]
-            entry[own] = -1
-        for a in range(0, blocks.shape[1], _STRIP):
-            ids, at = (np.ascontiguousarray(x[:, a : a + _STRIP].T) for x in (blocks, found))
-            entries, known = _CURVE_ENTRIES.take(ids), at >= 0
-            entries[known] = self.entries[at[known]]
-            bits = np.where(known, self.bits, np.uint64(_CURVE_BITS))
-            yield ids, np.where(known, _COUNTS, _CURVE), entries & _FIRST, entries >> _SIZE, bits
+    def __init__(self, weights: np.ndarray):
+        total = 1 << int(_TOTAL_BITS)
+        sizes = np.maximum(weights * (total - np.count_nonzero(weights)) // weights.sum(), weights > 0)
+        sizes += sizes * (total - sizes.sum()) // sizes.sum()
+        self.sizes = sizes.astype(np.uint64)
+        self.firsts = (np.cumsum(sizes) - sizes).astype(np.uint64)
 
+    def cost(self, counts: np.ndarray) -> float:
+        """Bytes that ids with these counts take."""
+        seen = np.flatnonzero(counts)
+        return counts[seen] @ (int(_TOTAL_BITS) - np.log2(self.sizes[seen])) / 8
 
-class _Guesses:
-    """Orders 1 and 2 of every block: the id that last followed a context, and how far to trust it."""
+    def ids(self) -> np.ndarray:
+        """The id at every place."""
+        return np.repeat(np.arange(len(self.sizes), dtype=np.uint16), self.sizes.astype(np.int64))
 
-    def __init__(self, lanes: int):
-        self.table = np.zeros(2 * lanes * _CONTEXTS, dtype=np.int32)  # id * 4 + trust, order 2 first
-        self.base = np.arange(2 * lanes).reshape(2, lanes) * _CONTEXTS
-        self.one = self.two = np.zeros(lanes, dtype=np.uint32)
 
-    def next(self) -> np.ndarray:
-        """Look up ``ids`` and ``trust``, order 2 first; returns the state: trust in both and whether they agree."""
-        second = (self.one * _MIX[1] + self.two * _MIX[2]) >> _TOP_BITS
-        self.at = self.base + np.stack([second, (self.one * _MIX[0]) >> _TOP_BITS])
-        self.found = self.table.take(self.at, mode="clip")
-        self.ids, self.trust = self.found >> 2, self.found & 3
-        return (self.trust[0] * 8 + self.trust[1] * 2 + (self.ids[0] == self.ids[1])).astype(np.int64)
+def _contexts(ids: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts of order 2 and 1 after ``ids``, which followed ``before``."""
+    return (ids * _MIX[1] + before * _MIX[2]) >> _TOP_BITS, (ids * _MIX[0]) >> _TOP_BITS
 
-    def learn(self, ids: np.ndarray) -> np.ndarray:
-        """Take in the next ids; returns which of them order 2 and order 1 had named."""
-        right = self.ids == ids
-        kept = np.where(self.trust > 1, self.found - 1, ids * 4 + 1)
-        self.table[self.at] = np.where(right, self.found + (self.trust < 3), kept)
-        self.one, self.two = ids.astype(np.uint32), self.one
-        return right & (self.trust > 0)
 
+class _Guesses:
+    """Orders 2 and 1 of every block: the id that last followed a context, and above 16 bits how often in a row."""
+
+    def __init__(self, lanes: int):
+        self.table = np.zeros(2 * lanes * _CONTEXTS, dtype=np.uint32)
+        self.width = 2 * lanes  # blocks share their frequent contexts, so these lie side by side
+        self.base = np.arange(2 * lanes).reshape(2, lanes)
 
-_FULL, _LEAST, _SHIFT = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
-_UNIT = np.uint64(_SHARE_BITS)
+    def swap(self, at: np.ndarray, found: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the next ids, where ``found`` stood in the table."""
+        once = np.uint32(1 << 16)
+        self.table[at] = np.where(found.astype(np.uint16) == ids, found, ids) + once
 
 
-def _stages(size: int) -> list[tuple[int, int]]:
-    """Stretches of a block that share one order 0; each starts where its counts end."""
-    cuts = [0]
-    while (at := max(_FIRST_COUNT, 2 * cuts[-1])) < size:
-        cuts.append(at)
-    return list(zip(cuts, [*cuts[1:], size]))
+def _states(found: np.ndarray, named: np.ndarray) -> np.ndarray:
+    """Number of the shares that hold for entries of order 2 and 1 and the ids they name."""
+    trust = np.minimum(found >> np.uint32(16), np.uint32(3))
+    return trust[0] * np.uint32(8) + trust[1] * np.uint32(2) + (named[0] == named[1])
 
 
-def _encode_lanes(blocks: np.ndarray) -> list[bytes]:
+def _encode_lanes(blocks: np.ndarray, order0: _Frequencies) -> list[np.ndarray]:
     """Code words of blocks of one size, one block in each row."""
     lanes, size = blocks.shape
     low, span = np.zeros(lanes, dtype=np.uint64), np.full(lanes, _FULL)
-    words, count = np.zeros((size // 2 + 4 * _STRIP, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
-    guesses = _Guesses(lanes)
-    for start, stop in _stages(size):
-        begins, sizes = _shares(start)
-        for ids, share, begin, own, bits in _Counts(blocks[:, :start]).strips(blocks[:, start:stop]):
-            if count.max() + 4 * _STRIP > len(words):  # an id takes three words at most
-                words = np.concatenate([words, np.zeros((size // 4 + 4 * _STRIP, lanes), dtype=np.uint32)])
-            states, named = np.empty(ids.shape, dtype=np.int64), np.empty((len(ids), 2, lanes), dtype=bool)
-            for i, row in enumerate(ids):
-                states[i] = guesses.next()
-                named[i] = guesses.learn(row)
-            share = np.where(named[:, 0], _TWO, np.where(named[:, 1], _ONE, share))
-            guessed, place = share < _COUNTS, states * 4 + share
-            begin[guessed], own[guessed], bits[guessed] = 0, 1, 0
-            for first, part, begin, own, bits in zip(begins.take(place), sizes.take(place), begin, own, bits):
-                unit = span >> _UNIT
-                low += unit * first
-                span = unit * part
-                unit = span >> bits
-                low += unit * begin
-                span = unit * own
-                full = np.flatnonzero(span < _LEAST)
-                while len(full):
-                    now, at = low[full], count[full]
-                    words[at, full] = now >> np.uint64(32)  # may exceed 16 bits: a carry
-                    count[full] = at + 1
-                    low[full] = (now & np.uint64(0xFFFFFFFF)) << _SHIFT
-                    span[full] = rest = span[full] << _SHIFT
-                    full = full[rest < _LEAST]
-    for shift in (32, 16, 0):
-        words[count, np.arange(lanes)] = (low >> np.uint64(shift)) & np.uint64(0xFFFFFFFF if shift == 32 else 0xFFFF)
-        count += 1
-    for j in range(int(count.max()) - 1, 0, -1):
-        words[j - 1] += words[j] >> 16
-    plain = np.ascontiguousarray(words[: count.max()].astype("<u2").T)
-    return [plain[k, : count[k]].tobytes() for k in range(lanes)]
-
-
-def _decode_lanes(words: list[np.ndarray], size: int) -> np.ndarray:
-    """Ids of blocks of one size from their code words."""
-    lanes = len(words)
-    starts = np.cumsum([0, *map(len, words)])[:-1]
-    stream = np.concatenate([*words, np.zeros(4, dtype="<u2")])
-    code = np.zeros(lanes, dtype=np.uint64)
-    for k in range(3):
-        code = code << _SHIFT | stream[starts + k]
-    at, span = starts + 3, np.full(lanes, _FULL)
-    out, guesses = np.zeros((size, lanes), dtype=np.uint16), _Guesses(lanes)
-
-    def place_of(which: np.ndarray, bits: np.uint64, offset: np.ndarray | int) -> np.ndarray:
-        """Where order 0 has the ids of some lanes."""
-        place = code[which] / (span[which] >> bits)  # below 2**53, so exact
-        return np.minimum(place, (1 << int(bits)) - 1).astype(np.int64) + offset
-
-    def settle(which: np.ndarray, bits: np.uint64, found: np.ndarray, entries: np.ndarray) -> None:
-        """Take the ids of some lanes and narrow their code range to them."""
-        unit = span[which] >> bits
-        ids[which] = found
-        code[which] -= unit * (entries & _FIRST)
-        span[which] = unit * (entries >> _SIZE)
-
-    for start, stop in _stages(size):
-        begins, sizes = _shares(start)
-        ends = np.ascontiguousarray(begins.reshape(-1, 4)[:, 1:].T)
-        counts = _Counts(out[:start].T)
-        for i in range(start, stop):
-            state = guesses.next()
-            unit = span >> _UNIT
-            passed = [code >= unit * end.take(state, mode="clip") for end in ends]
-            place = state * 4 + passed[0] + passed[1] + passed[2]
-            code -= unit * begins.take(place, mode="clip")
-            span = unit * sizes.take(place, mode="clip")
-            ids = np.where(passed[0], guesses.ids[1], guesses.ids[0])
-            if start:
-                which = np.flatnonzero(passed[1] > passed[2])
-                entry = place_of(which, counts.bits, which * start)
-                settle(which, counts.bits, counts.ids[entry], counts.entries[entry])
-            which = np.flatnonzero(passed[2])
-            found = _ID_AT[place_of(which, np.uint64(_CURVE_BITS), 0)]
-            settle(which, np.uint64(_CURVE_BITS), found, _CURVE_ENTRIES[found])
-            guesses.learn(ids)
-            full = np.flatnonzero(span < _LEAST)
-            while len(full):
-                next_word = at[full]
-                code[full] = code[full] << _SHIFT | stream.take(next_word, mode="clip")
-                at[full] = next_word + 1
-                span[full] = rest = span[full] << _SHIFT
-                full = full[rest < _LEAST]
-            out[i] = ids
-    return out.T
-
-
-def _groups(sizes: np.ndarray) -> list[np.ndarray]:
-    """Blocks to code side by side: of one size, ``LANES`` at most."""
-    out = []
-    for size in np.unique(sizes):
-        same = np.flatnonzero(sizes == size)
-        out += [same[a : a + LANES] for a in range(0, len(same), LANES)]
-    return out
+    words, count = np.zeros((size // 3 + 2 * _STRIP, lanes), dtype=np.uint32), np.zeros(lanes, dtype=np.int64)
+    guesses, columns = _Guesses(lanes), np.arange(lanes)
+    last = np.zeros((2, lanes), dtype=np.uint32)
+
+    def carry(row: np.ndarray, lane: np.ndarray) -> None:
+        while len(row):
+            words[row, lane] += np.uint32(1)
+            over = words[row, lane] == 0
+            row, lane = row[over] - 1, lane[over]
+
+    for start in range(0, size, _STRIP):
+        if count.max() + 2 * _STRIP > len(words):  # an id takes one word at most
+            words = np.concatenate([words, np.zeros((size // 3 + 2 * _STRIP, lanes), dtype=np.uint32)])
+        strip = blocks[:, start : start + _STRIP].copy().T.astype(np.uint32, order="C")
+        past = np.concatenate([last, strip])
+        last = past[-2:]
+        at = np.stack(_contexts(past[1:-1], past[:-2]), axis=1) * guesses.width + guesses.base
+        found = np.empty(at.shape, dtype=np.uint32)
+        for here, entries, ids in zip(at, found, strip):
+            guesses.table.take(here, out=entries, mode="clip")
+            guesses.swap(here, entries, ids)
+        found = found.transpose(1, 0, 2)
+        named = found.astype(np.uint16)
+        states = _states(found, named)
+        right = (named == strip) & (found > 0xFFFF)
+        share = np.where(right[0], 1, np.where(right[1], 2, 0))
+        place, guessed = share * 32 + states, share > 0
+        firsts, sizes = order0.firsts.take(strip), order0.sizes.take(strip)
+        firsts[guessed], sizes[guessed] = 0, 1
+        bits = np.where(guessed, np.uint64(0), _TOTAL_BITS)
+        lows, added, full = np.empty_like(firsts), np.empty_like(firsts), np.empty(firsts.shape, dtype=bool)
+        steps = zip(_BEGINS.take(place), _SIZES.take(place), bits, firsts, sizes, lows, added, full)
+        for begin, part, bit, first, own, sums, more, short in steps:
+            unit = span >> _SHARE_BITS
+            inner = (unit * part) >> bit
+            np.add(unit * begin, inner * first, out=more)
+            np.add(low, more, out=sums)
+            span = inner * own
+            np.less(span, _LEAST, out=short)
+            shift = short * _WORD
+            span <<= shift
+            low = sums << shift
+        row = np.cumsum(full, axis=0) + count
+        step, lane = np.nonzero(full)
+        words[row[step, lane] - 1, lane] = lows[step, lane] >> _WORD
+        step, lane = np.nonzero(lows < added)
+        carry(row[step, lane] - full[step, lane] - 1, lane)
+        count = row[-1]
+    end = low + (_LEAST - np.uint64(1))  # its upper word alone, with zeros behind it, lies in the last range
+    words[count, columns] = end >> _WORD
+    over = np.flatnonzero(end < low)
+    carry(count[over] - 1, over)
+    plain = np.ascontiguousarray(words[: count.max() + 1].T).astype("<u4", copy=False)
+    return [row[: n + 1] for row, n in zip(plain, count)]
+
+
+def _decode_lanes(words: list[np.ndarray], size: int, order0: _Frequencies, id_at: np.ndarray) -> np.ndarray:
+    """Ids of blocks of ``size`` ids from their code words."""
+    lanes, zeros = len(words), np.zeros(2, dtype="<u4")
+    stream = np.concatenate([part for own in words for part in (own, zeros)]).astype(np.uint64)
+    at = np.cumsum([0, *(len(own) + 2 for own in words)])[:-1]
+    code, span = stream[at] << _WORD | stream[at + 1], np.full(lanes, _FULL)
+    at += 2
+    out, guesses = np.zeros((size + 2, lanes), dtype=np.uint32), _Guesses(lanes)
+    here = np.empty((2, lanes), dtype=np.int64)
+    for i in range(2, size + 2):
+        here[0], here[1] = _contexts(out[i - 1], out[i - 2])
+        here *= guesses.width
+        here += guesses.base
+        found = guesses.table.take(here, mode="clip")
+        named = found.astype(np.uint16)
+        state = _states(found, named).astype(np.int64)
+        unit = span >> _SHARE_BITS
+        limit = unit * _SIZES[0].take(state, mode="clip")
+        inner = limit >> _TOTAL_BITS
+        ids = id_at.take((code // inner).view(np.int64), mode="clip")
+        which = np.flatnonzero(code >= limit)
+        own, unit, state = code[which], unit[which], state[which]
+        span = inner * order0.sizes.take(ids, mode="clip")
+        code -= inner * order0.firsts.take(ids, mode="clip")
+        order1 = own >= unit * _BEGINS[2].take(state)
+        share = (order1 + 1) * 32 + state
+        code[which] = own - unit * _BEGINS.take(share)
+        span[which] = unit * _SIZES.take(share)
+        ids[which] = named[order1.view(np.int8), which]
+        out[i] = ids
+        guesses.swap(here, found, out[i])
+        which = np.flatnonzero(span < _LEAST)
+        place = at[which]
+        code[which] = code[which] << _WORD | stream.take(place, mode="clip")
+        span[which] <<= _WORD
+        at[which] = place + 1
+    return out[2:].T
+
+
+def _passes(blocks: int) -> list[np.ndarray]:
+    """Blocks to code side by side: about ``LANES``."""
+    return np.array_split(np.arange(blocks), max(1, round(blocks / LANES)))
+
+
+def _layout(n: int) -> tuple[int, int]:
+    """Number of blocks for ``n`` ids, and their size."""
+    blocks = -(-n // BLOCK)
+    return blocks, -(-n // blocks)
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """Blocks with headers for a sequence of ids below 65536."""
-    ids = np.asarray(ids, dtype="<u4")
-    parts = [ids[a : a + BLOCK] for a in range(0, len(ids), BLOCK)]
-    sizes, coded = np.array([len(p) for p in parts], dtype=np.int64), [b""] * len(parts)
-    for group in _groups(sizes):
-        block = np.stack([parts[k] for k in group]).astype(np.int32)
-        for k, words in zip(group, _encode_lanes(block)):
-            coded[k] = words
-    out = []
-    for part, words in zip(parts, coded):
-        header = np.array([(len(part), zlib.crc32(part.tobytes()), len(words) // 2)], dtype=_HEADER)
-        out += [header.tobytes(), words]
-    return b"".join(out)
+    """A sequence of ids below 65536 as a header with order 0's table, the blocks' headers and the blocks."""
+    ids = np.asarray(ids)
+    if not len(ids):
+        return b""
+    blocks, size = _layout(len(ids))
+    counts = np.bincount(ids, minlength=1 << 16)
+    levels = np.searchsorted(_LEVELS, counts).astype(np.uint8)
+    table, order0, curve = zlib.compress(levels), _Frequencies(_LEVELS[levels]), _Frequencies(_CURVE)
+    if curve.cost(counts) < len(table) + order0.cost(counts):
+        table, order0 = b"", curve
+    rows = np.append(ids.astype("<u2"), np.full(blocks * size - len(ids), ids[-1], dtype="<u2")).reshape(blocks, size)
+    words = [own for part in _passes(blocks) for own in _encode_lanes(rows[part], order0)]
+    headers = np.array([(zlib.crc32(row), len(own)) for row, own in zip(rows, words)], dtype=_BLOCK_HEADER)
+    front = table + headers.tobytes()
+    return b"".join([np.array((len(ids), len(table), zlib.crc32(front, len(ids))), dtype=_HEADER).tobytes(), front, *words])
 
 
 def decode_ids(data: bytes) -> np.ndarray:
-    """The ids of :func:`encode_ids`; raises ``ValueError`` for a block that is damaged."""
-    headers, words, at = [], [], 0
-    while at < len(data):
-        header = np.frombuffer(data, _HEADER, 1, at)[0]
-        at += _HEADER.itemsize
-        words.append(np.frombuffer(data, "<u2", int(header["words"]), at))
-        headers.append(header)
-        at += 2 * int(header["words"])
-    sizes, out = np.array([int(h["ids"]) for h in headers], dtype=np.int64), [np.zeros(0, "<u4")] * len(headers)
-    for group in _groups(sizes):
-        for k, row in zip(group, _decode_lanes([words[k] for k in group], int(sizes[group[0]]))):
-            out[k] = row.astype("<u4")
-    for k, (header, part) in enumerate(zip(headers, out)):
-        if zlib.crc32(part.tobytes()) != header["crc32"]:
+    """The ids of :func:`encode_ids`; raises ``ValueError`` for a header or block that is damaged."""
+    if not data:
+        return np.zeros(0, "<u4")
+    n, table, crc32 = np.frombuffer(data, _HEADER, 1)[0].tolist()
+    blocks, size = _layout(max(n, 1))
+    at = _HEADER.itemsize + table
+    end = at + blocks * _BLOCK_HEADER.itemsize
+    if zlib.crc32(data[_HEADER.itemsize : end], n) != crc32:
+        raise ValueError("the header is damaged")
+    headers = np.frombuffer(data, _BLOCK_HEADER, blocks, at)
+    levels = np.frombuffer(zlib.decompress(data[_HEADER.itemsize : at]), np.uint8) if table else None
+    order0 = _Frequencies(_LEVELS[levels] if table else _CURVE)
+    words = np.split(np.frombuffer(data, "<u4", int(headers["words"].sum()), end), np.cumsum(headers["words"])[:-1])
+    id_at, out = order0.ids(), np.empty((blocks, size), dtype="<u2")
+    for part in _passes(blocks):
+        with np.errstate(divide="ignore"):  # the code range of a damaged block may vanish
+            out[part] = _decode_lanes([words[k] for k in part], size, order0, id_at)
+    for k, row in enumerate(out):
+        if zlib.crc32(row) != headers["crc32"][k]:
             raise ValueError(f"block {k} is damaged")
-    return np.concatenate(out) if out else np.zeros(0, "<u4")
+    return out.reshape(-1)[:n].astype("<u4")

@@ -22,13 +22,15 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from edgeworks.llm.bpe import WIDE_SPACES
 from edgeworks.llm.textbatch import IS_SEPARATOR, TextBatch, slices
 from edgeworks.llm.token_coder import BLOCK, LANES, decode_ids, encode_ids
 
 END_ID = 2
+#: Text bytes encoded at once: remembered pieces are looked up once for each such part.
+TEXT_BYTES = 6 << 20
 #: Ids after which a segment is closed; a document is never split.
 SEGMENT_IDS = BLOCK * LANES
 #: Pieces an encoder remembers before it forgets those that came up once.
@@ -37,6 +39,11 @@ _IS_LETTER = np.array([chr(b).isalpha() and b < 0x80 for b in range(256)])
 _IS_SIGN = np.array([0x20 < b < 0x7F for b in range(256)]) & ~_IS_LETTER
 #: White space beyond ASCII as UTF-8 bytes, by their number.
 _WIDE_SPACES = {n: [int.from_bytes(c.encode()) for c in WIDE_SPACES if len(c.encode()) == n] for n in (2, 3)}
+#: A word with one space before it and no other white space.  The split pattern never joins it to another one.
+_PLAIN_WORD = rf"^ [^\s\x0b{WIDE_SPACES}]+$"
+
+#: Bytes of words joined to one text; its encoding takes far more room than the text until it is read.
+_JOINED_BYTES = 1 << 16
 
 _SEGMENT = pa.schema(
     [
@@ -59,6 +66,9 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # every core has a task of its own
         self._tokenizer = Tokenizer.from_str(definition)
         self._names = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)  # bytes of every id, each written as a character
+        self._widths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
         self._met_again = np.zeros(0, dtype=bool)
 
@@ -92,11 +102,27 @@ class Encoder:
         return found
 
     def _encoded(self, pieces: pa.Array) -> pa.Array:
+        """The ids of every piece; plain words are joined, as a text costs more than its words."""
+        plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for name in self._names:
+            plain = plain & ~pc.match_substring(pieces, name.decode()).to_numpy(zero_copy_only=False)
+        words, others = pieces.filter(pa.array(plain)), pieces.filter(pa.array(~plain))
         parts = [pa.array([], pa.large_binary())]
-        for a in range(0, len(pieces), 4096):  # an encoding takes about a kilobyte until it is read
-            found = self._tokenizer.encode_batch_fast(pieces[a : a + 4096].to_pylist(), add_special_tokens=False)
+        data, limits = memoryview(words.buffers()[2] or b""), np.append(0, np.cumsum(pc.binary_length(words)))
+        cuts = np.unique(np.append(np.searchsorted(limits, np.arange(0, limits[-1], _JOINED_BYTES)), len(words)))
+        for a, b in zip(cuts, cuts[1:]):
+            own = limits[a : b + 1]
+            ids = np.array(self._encode([str(data[own[0] : own[-1]], "utf-8")])[0].ids, dtype="<u4")
+            ends = np.searchsorted(np.cumsum(self._widths[ids]), own - own[0]) + 1
+            ends[0] = 0
+            parts.append(pa.Array.from_buffers(pa.large_binary(), len(own) - 1, [None, pa.py_buffer(ends * 4), pa.py_buffer(ids)]))
+        for a in range(0, len(others), 4096):  # an encoding takes about a kilobyte until it is read
+            found = self._encode(others[a : a + 4096].to_pylist())
             parts.append(pa.array([array("I", x.ids).tobytes() for x in found], pa.large_binary()))
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays(parts).take(pa.array(np.argsort(np.argsort(~plain, kind="stable"))))
+
+    def _encode(self, texts: list[str]) -> list[Encoding]:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _forget(self) -> None:
         """Keep only pieces met again since the last time, or none if these alone fill half the room."""
@@ -152,7 +178,7 @@ def write_token_files(documents: DataFrame, path: str, definition: str) -> None:
             pa.default_memory_pool().release_unused()  # the coder needs its own room
             return pa.RecordBatch.from_pylist([row | {"blocks": encode_ids(np.concatenate(parts))}], _SEGMENT)
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_BYTES):
             ids, counts = tokens.encode(batch.column(1))
             doc_ids += batch.column(0).to_pylist()
             lengths += counts.tolist()
